@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aerolag.functions.flights import CATEGORY_COLUMNS, CLASS_EDGES
 from aerolag.models.categories import CategoryIndexes
 from aerolag.models.inputs import INPUTS, feature_array, request_inputs, slot_column, with_delay_class
-from aerolag.operators.ranking import count_copies, expand_copies
+from aerolag.session import materialize
 from aerolag.sources import files
 
 FEATURES_COLUMN = "features"
@@ -24,6 +24,7 @@ PREDICTION_COLUMN = "prediction"
 _MIN_BINS = 32
 _MIN_PARTITIONS = 8
 _ROWS_PER_PARTITION = 500_000
+_COPIES_PER_CHUNK = 20_000
 
 
 @dataclass(frozen=True)
@@ -47,18 +48,14 @@ class TrainingSet:
 
     @classmethod
     def encode(cls, rows: DataFrame) -> Self:
-        """Fit category indexes on usable rows and encode the rows with them.
-
-        The bootstrap draws follow the partition and order of rows. Both are made to depend on the values
-        alone, so the same rows give the same forest on any cluster and after the loss of an executor.
-        """
+        """Fit category indexes on usable rows and encode the rows with them, once for all of MLlib's passes."""
         indexes = CategoryIndexes.fit(rows, CATEGORY_COLUMNS)
         row_count = indexes.vocabularies["route"].rows
         if not row_count:
             raise ValueError("There are no usable training rows")
         numbers = with_delay_class(indexes.apply(rows)).select(LABEL_COLUMN, *map(slot_column, INPUTS))
         partitions = max(_MIN_PARTITIONS, math.ceil(row_count / _ROWS_PER_PARTITION))
-        arranged = expand_copies(count_copies(numbers), partitions)
+        arranged = materialize(_arranged_by_value(numbers, partitions))
         vectors = arranged.select(LABEL_COLUMN, array_to_vector(feature_array()).alias(FEATURES_COLUMN))
         return cls(vectors, indexes, row_count)
 
@@ -137,6 +134,23 @@ class DelayClassifier:
         return cls(indexes, RandomForestClassificationModel.load(f"{path}/forest"))
 
 
+def _arranged_by_value(rows: DataFrame, partitions: int) -> DataFrame:
+    """The same rows, in partitions and an order that follow from their values alone.
+
+    Bootstrap draws go by partition and order, so this makes equal data give an equal forest on any cluster.
+    Copies travel as counts, in chunks that spread a much repeated row over many partitions.
+    """
+    copies, first = F.col("_copies"), F.col("_first")
+    chunks = (
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
+    )
+    arranged = chunks.repartition(partitions, *chunks.columns).sortWithinPartitions(chunks.columns)
+    numbers = F.sequence(first, F.least(first + (_COPIES_PER_CHUNK - 1), copies))
+    return arranged.withColumn("_copy", F.explode(numbers)).select(rows.columns)
+
+
 def _manifest() -> dict[str, Sequence]:
     return {"class_edges": list(CLASS_EDGES), "inputs": list(INPUTS)}
 

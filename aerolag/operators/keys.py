@@ -33,4 +33,6 @@ def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], chosen: Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(chosen.alias("_chosen")).select(*keys, "_chosen.*").select(rows.columns)
+    # Spark sorts to aggregate whole rows, and compares fastest when the first column tells keys apart.
+    grouping = [F.xxhash64(*keys), *keys] if len(keys) > 1 else keys
+    return rows.groupBy(*grouping).agg(chosen.alias("_chosen")).select(*keys, "_chosen.*").select(rows.columns)

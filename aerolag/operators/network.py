@@ -1,6 +1,9 @@
 """The route network as a graph. Flights are scanned once; the iterations work on routes alone."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolag.functions.flights import ROUTE_KEY
@@ -8,7 +11,8 @@ from aerolag.operators.distances import route_distances
 from aerolag.operators.joins import broadcast_if_small
 from aerolag.session import materialize
 
-_STEPS_PER_CHECKPOINT = 8
+# PageRank steps between two checkpoints.
+_STEPS = 10
 
 
 def _between_airports(flights: DataFrame) -> DataFrame:
@@ -49,34 +53,31 @@ def shortest_connections(flights: DataFrame) -> DataFrame:
 def hub_rank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The PageRank of every airport, with routes weighted by their flights.
 
-    An airport without departures passes its score evenly to all. The iteration ends when the scores move
-    by less than ``tolerance`` in total between two checkpoints.
+    An airport without departures passes its score evenly to all. That only rescales the fixed point, so the
+    iteration leaves it out and the scores are divided by their sum at the end. It stops when a step moves
+    them by less than ``tolerance`` of that sum.
     """
     links = materialize(_links(flights))
-    airports = links.where(F.col("origin") == F.col("dest")).select(F.col("origin").alias("airport"), "departures")
-    airport_count = airports.count()
-    scores = airports.withColumn("score", F.lit(1 / max(airport_count, 1)))
-    outgoing = broadcast_if_small(links.select(F.col("origin").alias("airport"), "dest", "share"))
-    stranded, change = 0.0, float("inf")
-    while airport_count and change >= tolerance:
-        base = (1 - damping + damping * stranded) / airport_count
-        scores = scores.withColumn("previous", F.col("score"))
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = _pass_scores(scores, outgoing, base, damping)
-        scores = materialize(scores)
-        total, stranded, change = scores.agg(
-            F.sum("score"),
-            F.sum(F.when(F.col("departures") == 0, F.col("score")).otherwise(0)) / F.sum("score"),
-            F.sum(F.abs(F.col("score") - F.col("previous"))),
-        ).first()
-        scores = scores.withColumn("score", F.col("score") / total)
-    return scores.select("airport", "departures", F.col("score").alias("hub_score"))
+    airports = links.where(F.col("origin") == F.col("dest")).selectExpr("origin AS airport", "departures")
+    outgoing = broadcast_if_small(links.selectExpr("origin AS airport", "dest", "share"))
+    scores = airports.select("airport", F.lit(1 / (1 - damping)).alias("score"))
+    accelerate, expected_change = True, math.inf
+    while True:
+        trails = materialize(_iterate(scores, outgoing, damping))
+        total, change, products = _progress(trails)
+        if not total or change < tolerance * total:
+            break
+        # Plain steps are sure to shrink the change by the damping. Extrapolation must keep up with that.
+        accelerate = accelerate and change <= expected_change
+        expected_change = change * damping**_STEPS
+        scores = trails.select("airport", (_extrapolated(products) if accelerate else _score(_STEPS)).alias("score"))
+    return airports.join(trails.select("airport", (_score(_STEPS) / total).alias("hub_score")), "airport")
 
 
 def _links(flights: DataFrame) -> DataFrame:
     """Each route's share of its origin's departures, and a link of share 0 from every airport to itself.
 
-    The self-links keep airports that nobody flies to, and carry an airport's own values through a step.
+    The self-links keep airports that nobody flies to, and carry an airport's earlier scores through a step.
     """
     routes = _between_airports(flights).groupBy(ROUTE_KEY).count()
     with_self_links = routes.selectExpr(
@@ -87,14 +88,34 @@ def _links(flights: DataFrame) -> DataFrame:
     return with_self_links.select(*ROUTE_KEY, departures.alias("departures"), share.alias("share"))
 
 
-def _pass_scores(scores: DataFrame, outgoing: DataFrame, base: float, damping: float) -> DataFrame:
-    own = F.col("airport") == F.col("dest")
-    return (
-        scores.join(outgoing, "airport")
-        .groupBy("dest")
-        .agg(
-            (base + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
-            *(F.max(F.when(own, F.col(name))).alias(name) for name in ("departures", "previous")),
-        )
-        .withColumnRenamed("dest", "airport")
-    )
+def _iterate(scores: DataFrame, outgoing: DataFrame, damping: float) -> DataFrame:
+    """Each airport's ``trail``: its starting score and its score after each of the next steps."""
+    so_far = F.first(F.when(F.col("airport") == F.col("dest"), F.col("trail")), ignorenulls=True)
+    extended = F.array_append(so_far, 1 + damping * F.sum(F.element_at("trail", -1) * F.col("share")))
+    receiver, trail = F.col("dest").alias("airport"), extended.alias("trail")
+    trails = scores.select("airport", F.array("score").alias("trail"))
+    for _ in range(_STEPS):
+        trails = trails.join(outgoing, "airport").groupBy(receiver).agg(trail)
+    return trails
+
+
+def _score(step: int) -> Column:
+    return F.get("trail", step)
+
+
+def _progress(trails: DataFrame) -> tuple[float | None, float | None, list[list[float]]]:
+    """The sum of the last scores, how far the last step moved them, and the dot products of all steps."""
+    moves = [f"(trail[{step + 1}] - trail[{step}])" for step in range(_STEPS)]
+    rows = [", ".join(f"sum({move} * {other})" for other in moves) for move in moves]
+    products = ", ".join(f"array({row})" for row in rows)
+    return trails.selectExpr(f"sum(trail[{_STEPS}])", f"sum(abs({moves[-1]}))", f"array({products})").first()
+
+
+def _extrapolated(products: list[list[float]]) -> Column:
+    """The weighted mean of a trail's scores whose moves cancel best (reduced rank extrapolation).
+
+    Where groups of airports exchange few flights, plain steps need about four times as many shuffles.
+    """
+    lengths = np.sqrt(np.diag(products))
+    weights = np.linalg.lstsq(products / np.outer(lengths, lengths), 1 / lengths, rcond=None)[0] / lengths
+    return sum(_score(step) * weight for step, weight in enumerate((weights / weights.sum()).tolist(), 1))

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from aerolag.operators.joins import attach
 from aerolag.session import materialize, max_group_rows
 
-_COPIES_PER_CHUNK = 50_000
-_MAX_TOP_ROWS = 1_000
-
 Order = Sequence[Column | str]
 
 
@@ -19,8 +16,8 @@ def with_positions(
 ) -> DataFrame:
     """Add ``position``, counted from 1 in ``order``, and ``group_size``.
 
-    Only exact copies may tie in ``order``; they take consecutive positions. Ordinary groups go through a
-    window, and oversized ones are split among tasks. A caller that already knows each ``group_size`` can
+    Rows that tie take consecutive positions. Ordinary groups go through a window,
+    and oversized ones are split among tasks. A caller that already knows each ``group_size`` can
     save a pass by giving ``sizes``.
     """
     if sizes is None:
@@ -30,9 +27,12 @@ def with_positions(
         return _positions_by_window(rows, group, order)
     flagged = attach(rows, oversized.select(*group, "group_size"), group)
     ordinary = _positions_by_window(flagged.where(F.col("group_size").isNull()), group, order)
-    return ordinary.unionByName(
-        _positions_by_slice(flagged.where(F.col("group_size").isNotNull()), group, order)
-    )
+    return ordinary.unionByName(_positions_by_slice(flagged.where(F.col("group_size").isNotNull()), group, order))
+
+
+def with_global_positions(rows: DataFrame, order: Order) -> DataFrame:
+    """Add ``position`` among all rows, without moving them to one task as a window would."""
+    return _positions_by_slice(rows, [], order)
 
 
 def _positions_by_window(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
@@ -44,48 +44,46 @@ def _positions_by_window(rows: DataFrame, group: Sequence[str], order: Order) ->
 
 
 def _positions_by_slice(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    """Cut the sorted groups into slices, number each slice, and add the sizes of the slices before it.
+    """Sort the groups across tasks, count within each task's slice, and add the sizes of earlier slices.
 
-    No cut can fall between equal rows, so copies travel as one row with a count. The cuts come from a
-    sample, and the slices are materialized so that both of their uses see the same ones.
+    Generated row numbers and sampled cuts could differ if a lost task were run again, so each is
+    materialized before anything relies on it.
     """
-    ranges = count_copies(rows).repartitionByRange(*group, *order)
-    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    offsets = (
+    # No cut can fall between equal rows, so copies get a number that sets them apart.
+    distinct = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    ordered = distinct.orderBy(*group, *order, "_row")
+    sliced = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    shifts = (
         sliced.groupBy(*group, "_slice")
-        .agg(F.sum("_copies").alias("_copies"))
-        .select(*group, "_slice", sum_before("_copies", group, ["_slice"]).alias("_offset"))
+        .agg(F.count("*").alias("size"), F.min("_row").alias("first_row"))
+        .select(*group, "_slice", (sum_before("size", group, ["_slice"]) + 1 - F.col("first_row")).alias("_shift"))
     )
-    first_position = F.col("_offset") + sum_before("_copies", [*group, "_slice"], order) + 1
-    placed = attach(sliced, offsets, [*group, "_slice"]).withColumn("position", first_position)
-    return expand_copies(placed).select(*rows.columns, (F.col("position") + F.col("_copy")).alias("position"))
+    position = (F.col("_row") + F.col("_shift")).alias("position")
+    return attach(sliced, shifts, [*group, "_slice"]).select(*rows.columns, position)
 
 
-def sum_before(column: str, group: Sequence[str], order: Order) -> Column:
-    """The sum of a column over the earlier rows of the group."""
-    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(column).over(so_far) - F.col(column)
+def first_positions(
+    rows: DataFrame, group: Sequence[str], order: Order, count: int, sizes: DataFrame | None = None
+) -> DataFrame:
+    """The first ``count`` rows of each group with their ``position``.
 
+    For a small count, Spark has each task discard all but its own first rows before the shuffle.
+    """
+    if count <= _max_top_rows(rows):
+        ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    else:
+        ranked = with_positions(rows, group, order, sizes)
+    return ranked.where(F.col("position") <= count).select(*rows.columns, F.col("position").cast("long"))
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """The distinct rows, each with its number of ``_copies``."""
-    return rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
 
+def _max_top_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
 
-def expand_copies(counted: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Undo :func:`count_copies`, numbering each ``_copy`` from 0 and sharing large counts among tasks.
 
-    Given ``partitions``, the partition and order of every row follow from the rows' values alone.
-    """
-    chunk, copies = F.col("_chunk"), F.col("_copies")
-    chunks = counted.withColumn("_chunk", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))))
-    if partitions:
-        chunks = chunks.repartition(partitions, *chunks.columns).sortWithinPartitions(chunks.columns)
-    else:
-        # Chunks are tiny before they are expanded; a fixed count stops Spark from merging their partitions.
-        chunks = chunks.repartition(counted.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
-    numbers = F.sequence(chunk, F.least(chunk + _COPIES_PER_CHUNK, copies) - 1)
-    return chunks.withColumn("_copy", F.explode(numbers)).drop("_chunk", "_copies")
+def sum_before(column: str, group: Sequence[str], order: Order) -> Column:
+    """The sum of a column over the earlier rows of the group."""
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(column).over(so_far) - F.col(column)
 
 
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
@@ -106,12 +104,10 @@ def page_of(hits: DataFrame, order: Order, start: int, size: int) -> DataFrame:
     if end <= start:
         blanks = {name: F.lit(None).cast(kind) for name, kind in [*hits.dtypes, ("position", "long")]}
         page = hits.sparkSession.range(1).withColumns(blanks)
-    elif end <= _MAX_TOP_ROWS:
+    elif end <= _max_top_rows(hits):
         page = top_rows(hits, order, end).where(F.col("position") > start)
     else:
-        sizes = hits.sparkSession.range(1).select(F.lit(0).alias("_search"), total_hits.alias("group_size"))
-        ranked = with_positions(hits.withColumn("_search", F.lit(0)), ["_search"], order, sizes)
-        page = ranked.where(F.col("position").between(start + 1, end))
+        page = with_global_positions(hits, order).where(F.col("position").between(start + 1, end))
     return page.select(
         F.col("position").cast("long").alias("hit_position"), total_hits.alias("total_hits"), *hits.columns
     )

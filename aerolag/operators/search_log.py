@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aerolag.functions.values import all_of
 from aerolag.operators.joins import attach, row_bytes
-from aerolag.operators.ranking import sum_before, with_positions
+from aerolag.operators.ranking import first_positions, sum_before
 from aerolag.operators.search import FLIGHT_ORDER, FLIGHT_PAGE_SIZE, FLIGHT_TERMS, ascending
 from aerolag.session import materialize, max_broadcast_bytes
 
@@ -32,12 +32,14 @@ def answer_searches(searches: DataFrame, flights: DataFrame, size: int = FLIGHT_
         F.greatest("start_at", F.lit(0)).cast("long").alias("start"),
     )
     queries = materialize(_queries(asked, size))
-    shape_bytes = dict(queries.groupBy("shape").agg(F.sum(row_bytes(queries))).collect())
+    shapes = queries.groupBy("shape").agg(F.sum(row_bytes(queries)), F.max("depth")).collect()
+    shape_bytes = {shape: size_bytes for shape, size_bytes, _ in shapes}
+    deepest = max((depth for *_, depth in shapes), default=size)
 
     reach = materialize(_reach(_hits(flights, queries, shape_bytes)).join(queries, "query_id"))
     within_reach = F.col("last_date").isNull() | (F.col("flight_date") <= F.col("last_date"))
     candidates = _hits(flights, reach, shape_bytes).where(within_reach).select("query_id", *FLIGHT_ORDER)
-    ranked = with_positions(candidates, ["query_id"], ascending(FLIGHT_ORDER), sizes=reach)
+    ranked = first_positions(candidates, ["query_id"], ascending(FLIGHT_ORDER), deepest, sizes=reach)
 
     pages = asked.select(*_TERMS, "start").distinct().join(reach, _TERMS)
     return attach(asked, _fill_pages(pages, ranked, size), [*_TERMS, "start"]).select(
@@ -61,7 +63,7 @@ def _queries(asked: DataFrame, size: int) -> DataFrame:
 def _join_key(shape: Column, hashes: Sequence[Column]) -> Column:
     """One number made of a shape and the hashes of the fields that it uses."""
     used = (value * F.getbit(shape, F.lit(bit)) for bit, value in enumerate(hashes))
-    return F.shiftleft(F.xxhash64(*used), len(hashes)).bitwiseOR(shape)
+    return F.shiftleft(functools.reduce(Column.bitwiseXOR, used), len(hashes)).bitwiseOR(shape)
 
 
 def _hits(flights: DataFrame, queries: DataFrame, shape_bytes: Mapping[int, int]) -> DataFrame:

@@ -14,7 +14,7 @@ from aerolag.models.inputs import usable_rows
 from aerolag.models.regressor import regression_rows
 from aerolag.models.store import classifier_store, regressor_store
 from aerolag.operators.requests import scorable
-from aerolag.session import materialize
+from aerolag.session import materialize, spread
 from aerolag.sources.catalog import register_table
 from aerolag.sources.inputs import input_path, read_input, read_json_input
 from aerolag.sources.tables import literal_rows
@@ -89,7 +89,7 @@ def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved classifier's accuracy on the whole flight history, month by month."""
-    flights = read_input(spark, data_dir, "flights")
+    flights = spread(read_input(spark, data_dir, "flights"))
     return evaluation.monthly_backtest(_saved_classifier(spark, data_dir), flights)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolag.jobs.site import SiteSummaries
 from aerolag.operators import delays, fleets, listings, search, search_log
+from aerolag.session import spread
 from aerolag.sources.inputs import read_input
 from aerolag.workspace import Workspace
 
@@ -45,9 +46,8 @@ def search_airplanes_page(
 
 def answer_flight_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit count and the page of every logged flight search."""
-    return search_log.answer_searches(
-        read_input(spark, data_dir, "flight_searches"), read_input(spark, data_dir, "flights")
-    )
+    flights = spread(read_input(spark, data_dir, "flights"))
+    return search_log.answer_searches(read_input(spark, data_dir, "flight_searches"), flights)
 
 
 def flights_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,12 @@ def build_session(
     app_name: str = "aerolag", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Sizing is left to ``spark-submit`` and to ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every expression costs a micro-batch more than building it does.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

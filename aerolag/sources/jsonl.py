@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aerolag.functions.json_records import WRITE_OPTIONS, Layout
 from aerolag.functions.times import utc_date
 from aerolag.functions.values import is_blank
+from aerolag.operators.ranking import with_global_positions
 from aerolag.sources import files
 from aerolag.sources.tables import no_rows
 
@@ -59,6 +60,19 @@ def read_delivered_jsonl(spark: SparkSession, path: str, layout: Layout) -> Data
     return decode_lines(spark.read.text(path).toDF("line_text"), layout).select(layout.columns)
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no`` and ``line_text`` of a file, or of a folder's files in the order of their names."""
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line_text"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        # A task reads each split from front to back, so the number rises within a split.
+        F.monotonically_increasing_id().alias("in_split"),
+    )
+    numbered = with_global_positions(lines, ["file_path", "file_block_start", "in_split"])
+    return numbered.select(F.col("position").alias("line_no"), "line_text")
+
+
 def decode_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Decode every ``line_text`` that is not blank."""
     return layout.decode(lines.where(~is_blank(F.col("line_text"))), "line_text")

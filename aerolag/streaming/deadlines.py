@@ -21,6 +21,7 @@ class DeadlineWatch(StreamJob):
     """
 
     name = "deadlines"
+    inputs = ("request_messages", "response_messages")
 
     def __init__(self, workspace: Workspace, seconds: int = DEADLINE_SECONDS) -> None:
         super().__init__(workspace)

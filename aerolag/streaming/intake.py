@@ -17,6 +17,7 @@ class FormEnricher(StreamJob):
     """Types and enriches forms. Each batch reads the distance table anew, so refreshes need no restart."""
 
     name = "enrich"
+    inputs = ("request_forms",)
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
@@ -36,6 +37,7 @@ class MessageScreen(StreamJob):
     """Sorts request messages into those that can be scored and those that cannot, with the reason."""
 
     name = "screen"
+    inputs = ("request_messages",)
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
@@ -57,6 +59,7 @@ class RequestArchiver(StreamJob):
     """
 
     name = "archive"
+    inputs = ("request_messages",)
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)

@@ -18,13 +18,15 @@ class StreamJob(ABC):
     """A stream that is transformed once per micro-batch and then written to any number of outputs.
 
     The outputs share the query, so it ends as soon as one of them fails. The checkpoint and the outputs lie
-    together in the workspace, under the job's ``name``.
+    together in the workspace, under the job's ``name``. ``inputs`` names the streams that it takes, in order.
     """
 
     name: ClassVar[str]
+    inputs: ClassVar[tuple[str, ...]]
 
     def __init__(self, workspace: Workspace) -> None:
         self.workspace = workspace
+        self._keyed_tables: list[KeyedTable] = []
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -48,6 +50,11 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
+    def compact(self) -> None:
+        """Fold the logs of the job's keyed tables. The job must not be running."""
+        for table in self._keyed_tables:
+            table.compact()
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # Counting, unlike peeking at one row, runs every partition, which a stateful plan depends on.
@@ -61,4 +68,6 @@ class StreamJob(ABC):
         return AppendLog(self.workspace.spark, self.path(name), schema)
 
     def keyed_table(self, name: str, schema: str, keys: Sequence[str], version: str | None = None) -> KeyedTable:
-        return KeyedTable(self.workspace.spark, self.path(name), schema, keys, version)
+        table = KeyedTable(self.workspace.spark, self.path(name), schema, keys, version)
+        self._keyed_tables.append(table)
+        return table

@@ -16,6 +16,7 @@ class LatestResponses(StreamJob):
     """Keeps the last message of every request id, for clients that poll by id. Ids never expire."""
 
     name = "latest-responses"
+    inputs = ("response_messages",)
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
@@ -34,6 +35,7 @@ class ResponseTableBuilder(StreamJob):
     """Rebuilds the keyed response table from the response topic."""
 
     name = "response-table"
+    inputs = ("response_messages",)
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
@@ -55,6 +57,7 @@ class PredictionMix(StreamJob):
     """
 
     name = "prediction-mix"
+    inputs = ("response_messages",)
 
     _CELL = ("request_day", "prediction")
 

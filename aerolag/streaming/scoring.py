@@ -58,6 +58,7 @@ class RequestScorer(Responder):
     """Scores the request topic, and diverts the messages that cannot be scored."""
 
     name = "score"
+    inputs = ("request_messages",)
     position = "msg_id"
 
     def __init__(self, workspace: Workspace, responses: Topic | None = None, echo: bool = False) -> None:
@@ -80,6 +81,7 @@ class FormScorer(Responder):
     """
 
     name = "answer"
+    inputs = ("request_forms",)
     position = "form_id"
 
     def __init__(self, workspace: Workspace, responses: Topic | None = None, echo: bool = False) -> None:
@@ -110,6 +112,7 @@ class ConsoleMonitor(StreamJob):
     """Prints each batch of scored requests without answering any, and keeps a ``tally`` of what it saw."""
 
     name = "monitor"
+    inputs = ("request_messages",)
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)

@@ -15,6 +15,7 @@ class HourlyDemand(StreamJob):
     """Counts requests per hour and origin airport. Each batch upserts the cells that it changed."""
 
     name = "hourly-demand"
+    inputs = ("request_messages",)
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
@@ -38,6 +39,7 @@ class RunningDistances(StreamJob):
     """Keeps the mean distance of every route current as flight reports arrive."""
 
     name = "route-distances"
+    inputs = ("flights",)
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
