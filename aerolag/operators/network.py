@@ -117,5 +117,7 @@ def _extrapolated(products: list[list[float]]) -> Column:
     Where groups of airports exchange few flights, plain steps need about four times as many shuffles.
     """
     lengths = np.sqrt(np.diag(products))
-    weights = np.linalg.lstsq(products / np.outer(lengths, lengths), 1 / lengths, rcond=None)[0] / lengths
+    # The tiny ridge keeps the system solvable when some moves cancel exactly.
+    cosines = products / np.outer(lengths, lengths) + 1e-14 * np.eye(_STEPS)
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
     return sum(_score(step) * weight for step, weight in enumerate((weights / weights.sum()).tolist(), 1))
