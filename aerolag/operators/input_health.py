@@ -71,7 +71,8 @@ def feature_drift(
     totals = histogram.agg(F.array(*per_feature).alias("features")).select(F.inline("features"))
     gap = F.abs(F.try_divide("trained", "training_count") - F.try_divide("requested", "request_count"))
     # The totals have one row per model input, whatever the size of the data.
-    drift = histogram.join(F.broadcast(totals), "feature_name").groupBy("feature_name").agg(F.sum(gap / 2).alias("drift"))
+    shares = histogram.join(F.broadcast(totals), "feature_name")
+    drift = shares.groupBy("feature_name").agg((F.sum(gap) / 2).alias("drift"))
     return totals.join(drift, "feature_name", "left")
 
 

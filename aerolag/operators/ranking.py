@@ -52,7 +52,8 @@ def _positions_by_slice(rows: DataFrame, group: Sequence[str], order: Order) ->
     # No cut can fall between equal rows, so copies get a number that sets them apart.
     distinct = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
     ordered = distinct.orderBy(*group, *order, "_row")
-    sliced = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    place = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    sliced = materialize(ordered.withColumns(place))
     shifts = (
         sliced.groupBy(*group, "_slice")
         .agg(F.count("*").alias("size"), F.min("_row").alias("first_row"))

@@ -15,30 +15,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.values import all_of
-from aerolag.operators.joins import attach, row_bytes
+from aerolag.operators.joins import attach, broadcast_if_small, row_bytes
 from aerolag.operators.ranking import first_positions, sum_before
 from aerolag.operators.search import FLIGHT_ORDER, FLIGHT_PAGE_SIZE, FLIGHT_TERMS, ascending
 from aerolag.session import materialize, max_broadcast_bytes
 
 # The lower-cased terms of a query, with empty text for a field that it does not use.
 _TERMS = [f"term_{field}" for field in FLIGHT_TERMS]
+_BIT = {field: bit for bit, field in enumerate(FLIGHT_TERMS)}
+# These fields have so many values that each value is searched for in few shapes, if in any.
+_SELECTIVE_FIELDS = ("tail_num", "flight_num")
 
 
 def answer_searches(searches: DataFrame, flights: DataFrame, size: int = FLIGHT_PAGE_SIZE) -> DataFrame:
     """``total_hits`` and the flight ids on the requested page, ``page_ids``, of every search."""
     asked = searches.select(
         "search_id",
-        *(F.coalesce(F.lower(field), F.lit("")).alias(term) for field, term in zip(FLIGHT_TERMS, _TERMS)),
+        *(F.coalesce(F.lower(field), F.lit("")).alias(f"term_{field}") for field in FLIGHT_TERMS),
         F.greatest("start_at", F.lit(0)).cast("long").alias("start"),
     )
     queries = materialize(_queries(asked, size))
     shapes = queries.groupBy("shape").agg(F.sum(row_bytes(queries)), F.max("depth")).collect()
     shape_bytes = {shape: size_bytes for shape, size_bytes, _ in shapes}
     deepest = max((depth for *_, depth in shapes), default=size)
+    searchable = _searchable(flights, queries)
 
-    reach = materialize(_reach(_hits(flights, queries, shape_bytes)).join(queries, "query_id"))
+    reach = materialize(_reach(_hits(searchable, queries, shape_bytes)).join(queries, "query_id"))
     within_reach = F.col("last_date").isNull() | (F.col("flight_date") <= F.col("last_date"))
-    candidates = _hits(flights, reach, shape_bytes).where(within_reach).select("query_id", *FLIGHT_ORDER)
+    candidates = _hits(searchable, reach, shape_bytes).where(within_reach).select("query_id", *FLIGHT_ORDER)
     ranked = first_positions(candidates, ["query_id"], ascending(FLIGHT_ORDER), deepest, sizes=reach)
 
     pages = asked.select(*_TERMS, "start").distinct().join(reach, _TERMS)
@@ -51,49 +55,67 @@ def answer_searches(searches: DataFrame, flights: DataFrame, size: int = FLIGHT_
 
 def _queries(asked: DataFrame, size: int) -> DataFrame:
     """The distinct queries with their shape, join key and ``depth``, the last position that is asked for."""
-    shape = sum((F.col(term) != "").cast("int") * 2**bit for bit, term in enumerate(_TERMS))
+    shape = sum((F.col(f"term_{field}") != "").cast("int") * 2**bit for field, bit in _BIT.items())
     return (
         asked.groupBy(_TERMS)
         .agg((F.max("start") + size).alias("depth"))
         .withColumns({"query_id": F.monotonically_increasing_id(), "shape": shape})
-        .withColumn("query_key", _join_key(F.col("shape"), [F.xxhash64(term) for term in _TERMS]))
+        .withColumn("query_key", _join_key("shape", [_hash(field, f"term_{field}") for field in FLIGHT_TERMS]))
     )
 
 
-def _join_key(shape: Column, hashes: Sequence[Column]) -> Column:
+def _hash(field: str, value: str) -> Column:
+    return F.xxhash64(F.lit(_BIT[field]), value)
+
+
+def _join_key(shape: str, hashes: Sequence[Column]) -> Column:
     """One number made of a shape and the hashes of the fields that it uses."""
     used = (value * F.getbit(shape, F.lit(bit)) for bit, value in enumerate(hashes))
-    return F.shiftleft(functools.reduce(Column.bitwiseXOR, used), len(hashes)).bitwiseOR(shape)
+    return F.shiftleft(functools.reduce(lambda a, b: a.bitwiseXOR(b), used), len(hashes)).bitwiseOR(F.col(shape))
+
+
+def _searchable(flights: DataFrame, queries: DataFrame) -> DataFrame:
+    """Add each field's lower-cased value and hash, and for selective fields a bit per shape that asks for it."""
+    rows = flights.withColumns({f"value_{field}": F.lower(field) for field in FLIGHT_TERMS})
+    rows = rows.withColumns({f"hash_{field}": _hash(field, f"value_{field}") for field in FLIGHT_TERMS})
+    asked_for = F.explode(F.array(*(_hash(field, f"term_{field}") for field in _SELECTIVE_FIELDS)))
+    shapes_by_value = broadcast_if_small(
+        queries.select(asked_for.alias("hash"), "shape").groupBy("hash").agg(F.expr("bit_or(shiftleft(1L, shape))"))
+    )
+    for field in _SELECTIVE_FIELDS:
+        rows = rows.join(shapes_by_value.toDF(f"hash_{field}", f"shapes_{field}"), f"hash_{field}", "left")
+    return rows
 
 
-def _hits(flights: DataFrame, queries: DataFrame, shape_bytes: Mapping[int, int]) -> DataFrame:
+def _hits(searchable: DataFrame, queries: DataFrame, shape_bytes: Mapping[int, int]) -> DataFrame:
     """Every flight with every query that it hits.
 
     Shapes are broadcast, smallest first, for as long as they fit. The broad queries that match a large part
     of the flights belong to shapes with few values, so those go first. Other shapes are joined by shuffle.
     """
-    budget = max_broadcast_bytes(flights.sparkSession)
+    budget = max_broadcast_bytes(searchable.sparkSession)
     small, large = [], []
     for shape in sorted(shape_bytes, key=shape_bytes.get):
         budget -= shape_bytes[shape]
         (small if budget >= 0 else large).append(shape)
-    hits = _probe(flights, F.broadcast(queries.where(F.col("shape").isin(small))), small)
+    hits = _probe(searchable, F.broadcast(queries.where(F.col("shape").isin(small))), small)
     if large:
-        hits = hits.unionByName(_probe(flights, queries.where(F.col("shape").isin(large)), large))
+        hits = hits.unionByName(_probe(searchable, queries.where(F.col("shape").isin(large)), large))
     return hits
 
 
-def _probe(flights: DataFrame, queries: DataFrame, shapes: Sequence[int]) -> DataFrame:
-    values = [f"value_{field}" for field in FLIGHT_TERMS]
-    hashes = [f"hash_{field}" for field in FLIGHT_TERMS]
+def _probe(searchable: DataFrame, queries: DataFrame, shapes: Sequence[int]) -> DataFrame:
+    worth_probing = all_of(
+        (F.getbit("probed", F.lit(_BIT[field])) == 0) | (F.getbit(f"shapes_{field}", "probed") == 1)
+        for field in _SELECTIVE_FIELDS
+    )
     probes = (
-        flights.withColumns({value: F.lower(field) for field, value in zip(FLIGHT_TERMS, values)})
-        .withColumns({name: F.xxhash64(value) for value, name in zip(values, hashes)})
-        .withColumn("probed_shape", F.explode(F.lit(list(shapes)).cast("array<int>")))
-        .withColumn("flight_key", _join_key(F.col("probed_shape"), [F.col(name) for name in hashes]))
+        searchable.withColumn("probed", F.explode(F.lit(list(shapes)).cast("array<int>")))
+        .where(worth_probing)
+        .withColumn("flight_key", _join_key("probed", [F.col(f"hash_{field}") for field in FLIGHT_TERMS]))
     )
     # Hashes can collide, so the terms themselves have the last word.
-    matches = all_of((F.col(term) == "") | (F.col(term) == F.col(value)) for term, value in zip(_TERMS, values))
+    matches = all_of(F.expr(f"term_{field} = '' OR term_{field} = value_{field}") for field in FLIGHT_TERMS)
     return probes.join(queries, (F.col("flight_key") == F.col("query_key")) & matches)
 
 

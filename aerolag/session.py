@@ -19,6 +19,8 @@ def build_session(
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Streams checkpoint small lookup tables in every batch; Spark drops them once they are out of use.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every expression costs a micro-batch more than building it does.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -26,9 +26,12 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob."""
+    """The paths that match a pattern with wildcards."""
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    # The paths cross over from the JVM as one text, because fetching them one by one is slow.
+    jvm = spark._jvm
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
+    return jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

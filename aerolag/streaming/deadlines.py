@@ -1,23 +1,40 @@
 """Watching the request and response topics together for requests that are not answered in time."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.times import MICROS_PER_SECOND
 from aerolag.operators.messages import identified_requests, identified_responses
 from aerolag.operators.service_health import DEADLINE_SECONDS, judge_deadlines
+from aerolag.sources import files
 from aerolag.streaming.job import StreamJob
 from aerolag.workspace import Workspace
 
 _REQUEST = ["msg_id", "uuid", "sent_at"]
 
 
+class _Span(NamedTuple):
+    """The times, in microseconds, that the messages of one batch can be matched with."""
+
+    first: int
+    last: int
+
+    def overlaps(self, other: "_Span") -> bool:
+        return self.first <= other.last and other.first <= self.last
+
+    def holds(self, column: str) -> Column:
+        return F.col(column).between(F.timestamp_micros(F.lit(self.first)), F.timestamp_micros(F.lit(self.last)))
+
+
 class DeadlineWatch(StreamJob):
     """Flags each request message that has no response within the deadline.
 
     A watermarked join would drop the rows of a topic that falls behind and never judge the last requests.
     Here a request is flagged as soon as it is seen without a timely response, and the flag is withdrawn if
-    one turns up later. A batch consults only the stored rows within a deadline of its own time span.
+    one turns up later. A batch reads only those earlier batches that are close to it in time.
     """
 
     name = "deadlines"
@@ -27,8 +44,7 @@ class DeadlineWatch(StreamJob):
         super().__init__(workspace)
         self.seconds = seconds
         self._answers = self.append_log("answers", "uuid string, answered_at timestamp")
-        schema = "msg_id bigint, uuid string, sent_at timestamp, on_time boolean"
-        self._flags = self.keyed_table("flags", schema, ["sent_at", "uuid", "msg_id"])
+        self._flags = self.append_log("flags", "msg_id bigint, uuid string, sent_at timestamp, on_time boolean")
 
     def transform(self, request_messages: DataFrame, response_messages: DataFrame) -> DataFrame:
         sent = identified_requests(request_messages).select("msg_id", "uuid", F.col("broker_ts").alias("sent_at"))
@@ -36,26 +52,38 @@ class DeadlineWatch(StreamJob):
         return sent.unionByName(answered, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._answers.append(batch.where(F.col("answered_at").isNotNull()), batch_id)
-        earliest, latest = self._span(batch)
-        answers = self._answers.read().where(F.col("answered_at").between(earliest, latest))
-        flagged = self.overdue().where(F.col("sent_at").between(earliest, latest))
-        fresh = batch.where(F.col("sent_at").isNotNull()).select(_REQUEST)
-        open_requests = flagged.withColumn("flagged", F.lit(True)).unionByName(fresh.withColumn("flagged", F.lit(False)))
-        judged = judge_deadlines(open_requests, answers, self.seconds)
-        # Only changes are stored: new requests that are late, and flagged ones that proved to be on time.
-        self._flags.upsert(judged.where(F.col("on_time") == F.col("flagged")), batch_id)
+        span = self._record_span(batch, batch_id)
+        nearby = [number for number, other in self._spans().items() if number < batch_id and other.overlaps(span)]
+        self._answers.append(batch.dropna(subset="answered_at"), batch_id)
+        answers = self._answers.read([*nearby, batch_id]).where(span.holds("answered_at"))
 
-    def _span(self, batch: DataFrame) -> tuple[Column, Column]:
-        """The times that a message of this batch can be matched with."""
-        time = F.unix_micros(F.coalesce("sent_at", "answered_at"))
-        first, last = batch.agg(F.min(time), F.max(time)).first()
-        margin = self.seconds * MICROS_PER_SECOND
-        return F.timestamp_micros(F.lit(first - margin)), F.timestamp_micros(F.lit(last + margin))
+        flagged = self._flagged(nearby).where(span.holds("sent_at")).withColumn("flagged", F.lit(True))
+        fresh = batch.dropna(subset="sent_at").select(*_REQUEST, F.lit(False).alias("flagged"))
+        judged = judge_deadlines(flagged.unionByName(fresh), answers, self.seconds)
+        # Only changes are stored: new requests that are late, and flagged ones that proved to be on time.
+        self._flags.append(judged.where(F.col("on_time") == F.col("flagged")), batch_id)
 
     def overdue(self, as_of: Column | None = None) -> DataFrame:
         """The flagged requests. On a live stream, ``as_of`` leaves out those whose deadline is still ahead."""
-        flagged = self._flags.read().where(~F.col("on_time")).select(_REQUEST)
+        flagged = self._flagged(self._flags.batches.numbers())
         if as_of is None:
             return flagged
         return flagged.where(F.unix_micros("sent_at") + self.seconds * MICROS_PER_SECOND < F.unix_micros(as_of))
+
+    def _flagged(self, batch_ids: Sequence[int]) -> DataFrame:
+        changes = self._flags.read(batch_ids).groupBy(_REQUEST).agg(F.bool_or("on_time").alias("withdrawn"))
+        return changes.where(~F.col("withdrawn")).select(_REQUEST)
+
+    def _record_span(self, batch: DataFrame, batch_id: int) -> _Span:
+        """Note the span in the name of an empty file, so that one listing finds those of all batches."""
+        time = F.unix_micros(F.coalesce("sent_at", "answered_at"))
+        first, last = batch.agg(F.min(time), F.max(time)).first()
+        margin = self.seconds * MICROS_PER_SECOND
+        span = _Span(first - margin, last + margin)
+        files.write_text(self.workspace.spark, self.path(f"spans/{batch_id}_{span.first}_{span.last}"), "")
+        return span
+
+    def _spans(self) -> dict[int, _Span]:
+        names = (path.rpartition("/")[2] for path in files.matching(self.workspace.spark, self.path("spans/[0-9]*")))
+        numbers = ([int(part) for part in name.split("_")] for name in names)
+        return {batch_id: _Span(first, last) for batch_id, first, last in numbers}

@@ -11,6 +11,8 @@ from aerolag.jobs.distances import distance_table
 from aerolag.jobs.requests import RECORDED_REQUEST_SCHEMA
 from aerolag.models.store import classifier_store
 from aerolag.operators import messages, requests
+from aerolag.operators.keys import latest_per_key
+from aerolag.sources.tables import AppendLog, Collection
 from aerolag.sources.topics import FolderTopic, Topic
 from aerolag.streaming.job import StreamJob
 from aerolag.workspace import Workspace
@@ -28,20 +30,27 @@ class Responder(StreamJob):
     """A job that answers requests in three places.
 
     ``results`` keeps every answer with the version of the model that gave it, ``responses`` is the topic on
-    which answers are published, and ``table`` has the latest answer per request id. To swap models, publish
-    a new one and restart the job: it goes on from its checkpoint.
+    which answers are published, and ``table`` has the latest answer per request id. The table's rows can also
+    be sent, at least once, to a ``mirror`` in a database whose primary key is ``uuid``.
+
+    To swap models, publish a new one and restart the job: it goes on from its checkpoint.
     """
 
     position: ClassVar[str]
+    reject_schema: ClassVar[str]
 
-    def __init__(self, workspace: Workspace, responses: Topic | None = None, echo: bool = False) -> None:
+    def __init__(
+        self, workspace: Workspace, responses: Topic | None = None, echo: bool = False, mirror: Collection | None = None
+    ) -> None:
         super().__init__(workspace)
         self.classifier = classifier_store(workspace).load()
         result_schema = f"{self.position} bigint, model_version int, {layouts.RESPONSE_MESSAGE.schema}"
         self.results = self.append_log("results", result_schema)
         self.responses = responses or FolderTopic(workspace.spark, self.path("responses"))
         self.table = self.keyed_table("table", messages.RESPONSE_TABLE_SCHEMA, ["uuid"], version="position")
+        self.rejects = self.append_log("rejects", self.reject_schema)
         self.echo = echo
+        self.mirror = mirror
 
     def respond(self, complete_requests: DataFrame, batch_id: int) -> None:
         scored = self.classifier.model.score_requests(complete_requests)
@@ -49,7 +58,10 @@ class Responder(StreamJob):
         # Answering from the stored results keeps the outputs alike when a new model finishes a stopped batch.
         answers = self.results.read([batch_id])
         self.responses.publish(messages.encode_messages(answers, layouts.RESPONSE_MESSAGE, self.position), batch_id)
-        self.table.upsert(messages.to_response_rows(answers, self.position), batch_id)
+        rows = messages.to_response_rows(answers, self.position)
+        self.table.upsert(rows, batch_id)
+        if self.mirror:
+            self.mirror.append(latest_per_key(rows, ["uuid"], "position"))
         if self.echo:
             print_batch(answers, batch_id)
 
@@ -60,10 +72,7 @@ class RequestScorer(Responder):
     name = "score"
     inputs = ("request_messages",)
     position = "msg_id"
-
-    def __init__(self, workspace: Workspace, responses: Topic | None = None, echo: bool = False) -> None:
-        super().__init__(workspace, responses, echo)
-        self.rejects = self.append_log("rejects", messages.REJECTED_MESSAGE_SCHEMA)
+    reject_schema = messages.REJECTED_MESSAGE_SCHEMA
 
     def transform(self, request_messages: DataFrame) -> DataFrame:
         return messages.check_messages(request_messages)
@@ -83,12 +92,12 @@ class FormScorer(Responder):
     name = "answer"
     inputs = ("request_forms",)
     position = "form_id"
+    reject_schema = requests.REJECTED_FORM_SCHEMA
 
-    def __init__(self, workspace: Workspace, responses: Topic | None = None, echo: bool = False) -> None:
-        super().__init__(workspace, responses, echo)
+    @property
+    def record(self) -> AppendLog:
         as_typed = "submitted_at timestamp, typed_dep_delay string, typed_flight_date string"
-        self.record = self.append_log("requests", f"{RECORDED_REQUEST_SCHEMA}, {as_typed}, reason string")
-        self.rejects = self.append_log("rejects", requests.REJECTED_FORM_SCHEMA)
+        return self.append_log("requests", f"{RECORDED_REQUEST_SCHEMA}, {as_typed}, reason string")
 
     def transform(self, forms: DataFrame) -> DataFrame:
         return requests.with_request_id(requests.type_requests(forms))

@@ -7,6 +7,7 @@ from aerolag import layouts
 from aerolag.functions.flights import ROUTE_KEY
 from aerolag.functions.times import utc_hour
 from aerolag.functions.values import all_present
+from aerolag.jobs.distances import distance_table
 from aerolag.streaming.job import StreamJob
 from aerolag.workspace import Workspace
 
@@ -36,7 +37,11 @@ class HourlyDemand(StreamJob):
 
 
 class RunningDistances(StreamJob):
-    """Keeps the mean distance of every route current as flight reports arrive."""
+    """Keeps the mean distance of every route current as flight reports arrive.
+
+    Changed routes go to ``table``, with their flight counts, and to the workspace's distance table, from which
+    requests are enriched. No other job may write to that one while this runs.
+    """
 
     name = "route-distances"
     inputs = ("flights",)
@@ -55,3 +60,4 @@ class RunningDistances(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id)
+        distance_table(self.workspace).upsert(batch)

@@ -3,7 +3,7 @@ import pytest
 
 from aerolag.operators import network
 from aerolag.plans.distances import airport_hub_rank, shortest_route_distances
-from tests.support import flights, rows_of, sql_rows
+from tests.support import flights, rows_of, sql_rows, table
 
 
 def as_matrix(routes, missing):
@@ -43,7 +43,7 @@ def test_shortest_connections_equal_floyd_warshall(spark, small_dir):
 
 def test_the_shortest_connection_need_not_have_the_fewest_legs(spark):
     routes = [("A", "B", 1.0), ("B", "C", 1.0), ("C", "D", 1.0), ("A", "D", 9.0), ("D", "D", 1.0), ("D", "A", 0.0)]
-    found = rows_of(network.shortest_connections(flights(spark, [dict(zip(("origin", "dest", "distance"), r)) for r in routes])))
+    found = rows_of(network.shortest_connections(table(spark, "origin string, dest string, distance double", routes)))
     assert ("A", "D", 3.0, 1, 9.0) in found
     assert ["".join(row[:2]) for row in found] == ["AB", "AC", "AD", "BC", "BD", "CD"]
 

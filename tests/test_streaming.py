@@ -10,11 +10,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from aerolag.jobs import daily
-from aerolag.jobs.distances import load_distances
+from aerolag.jobs.distances import distance_table, load_distances
 from aerolag.models.store import classifier_store
 from aerolag.operators.service_health import judge_deadlines
 from aerolag.sources.inputs import stream_parquet
-from aerolag.sources.tables import AppendLog
+from aerolag.sources.tables import AppendLog, Collection
 from aerolag.streaming.deadlines import DeadlineWatch
 from aerolag.streaming.intake import FormEnricher, MessageScreen, RequestArchiver
 from aerolag.streaming.responses import LatestResponses, PredictionMix, ResponseTableBuilder
@@ -111,7 +111,8 @@ def test_the_scorer_survives_a_failed_output_and_a_model_swap(
         RequestScorer(trained_workspace).catch_up(deliver(first))
     classifier_store(trained_workspace).publish(classifier)
     job = RequestScorer(trained_workspace, echo=True)
-    job.catch_up(deliver(messages(spark, message(1, request("a", DepDelay=-10)), message(4, request("b", DepDelay=90)))))
+    second = messages(spark, message(1, request("a", DepDelay=-10)), message(4, request("b", DepDelay=90)))
+    job.catch_up(deliver(second))
 
     assert rows_of(job.results.read(), "msg_id", "model_version") == [(1, 2), (2, 1), (4, 2)]
     assert rows_of(job.table.read(), "uuid", "dep_delay", "prediction") == [("a", 200.0, 3.0), ("b", 90.0, 3.0)]
@@ -127,6 +128,13 @@ def test_the_scorer_survives_a_failed_output_and_a_model_swap(
     assert rows_of(rebuilt.table.read()) == rows_of(job.table.read())
 
 
+def test_the_response_table_can_be_mirrored(spark, trained_workspace, deliver):
+    mirror = Collection(spark, trained_workspace.path("mirror"), "uuid string, prediction double", format="json")
+    asked = messages(spark, message(1, request("a", DepDelay=-10)), message(2, request("a", DepDelay=200)))
+    RequestScorer(trained_workspace, mirror=mirror).catch_up(deliver(asked))
+    assert rows_of(mirror.read()) == [("a", 3.0)]
+
+
 def test_all_outputs_agree_on_a_form_after_a_restart(spark, trained_workspace, deliver, failing_output):
     load_distances(trained_workspace, distance_lines(spark, ("QAV", "ZEK", 592)))
     submitted = forms(spark, [{}, {}, {"dest": "NEW"}, {"flight_date": ""}, {"dep_delay": "soon"}])
@@ -195,21 +203,21 @@ def test_every_flight_weighs_the_same_whichever_batch_brings_it(spark, workspace
     for miles in ([100.0, 100.0, 100.0, None], [200.0]):
         job.catch_up(deliver(flights(spark, [{"origin": "A", "dest": "B", "distance": m} for m in miles])))
     assert rows_of(job.table.read()) == [("A", "B", 4, 125.0)]
+    assert rows_of(distance_table(workspace).read()) == [("A", "B", 125.0)]
 
 
 def test_deadlines_are_judged_as_by_comparing_all_pairs(spark):
     dice = random.Random(4)
 
-    def moments(count):
-        offsets = (dt.timedelta(seconds=dice.randrange(-300, 300, 5), microseconds=dice.choice([0, 1])) for _ in range(count))
-        return [(dice.choice("abc"), instant("1970-01-01") + offset) for offset in offsets]
+    def event():
+        offset = dt.timedelta(seconds=dice.randrange(-300, 300, 5), microseconds=dice.choice([0, 1]))
+        return dice.choice("abc"), instant("1970-01-01") + offset
 
-    sent, answered = moments(300), moments(100)
+    sent, answered = [event() for _ in range(300)], [event() for _ in range(100)]
     deadline = dt.timedelta(seconds=10)
     expected = [(uuid, at, any(u == uuid and at <= t <= at + deadline for u, t in answered)) for uuid, at in sent]
-    judged = judge_deadlines(
-        table(spark, "uuid string, sent_at timestamp", sent), table(spark, "uuid string, answered_at timestamp", answered)
-    )
+    answers = table(spark, "uuid string, answered_at timestamp", answered)
+    judged = judge_deadlines(table(spark, "uuid string, sent_at timestamp", sent), answers)
     assert sorted(rows_of(judged)) == sorted(expected)
 
 
