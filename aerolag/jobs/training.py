@@ -66,8 +66,9 @@ def train(
     workspace: Workspace, features: DataFrame, source: str, settings: ForestSettings = ForestSettings()
 ) -> TrainingRun:
     """Publish a new classifier, evaluate it as the scorers will load it, and record the run."""
-    published = classifier_store(workspace).load(publish_classifier(workspace, features, settings))
-    confusion = Confusion.of(score_labelled(published.model, usable_rows(features)))
+    store, training = classifier_store(workspace), TrainingSet.encode(usable_rows(features))
+    published = store.load(store.publish(DelayClassifier.fit(training, settings)))
+    confusion = Confusion.of(published.model.score_vectors(training.vectors))
     source_rows = features.count()
     run_id = _record_run(workspace, published, source, source_rows, confusion)
     log.info("Trained on %d rows of %s and left out %d", confusion.rows, source, source_rows - confusion.rows)
@@ -176,9 +177,10 @@ def evaluate_holdout(
     """Fit up to a day of the year and return the later rows, scored. Nothing is published."""
     rows = usable_rows(features)
     earlier = F.col("day_of_year") <= last_training_day
-    model = DelayClassifier.fit(TrainingSet.encode(rows.where(earlier)), settings)
+    training = TrainingSet.encode(rows.where(earlier))
+    model = DelayClassifier.fit(training, settings)
     held_out = score_labelled(model, rows.where(~earlier))
-    trained, tested = Confusion.of(score_labelled(model, rows.where(earlier))), Confusion.of(held_out)
+    trained, tested = Confusion.of(model.score_vectors(training.vectors)), Confusion.of(held_out)
     log.info("Training accuracy is %s and holdout accuracy %s", trained.accuracy, tested.accuracy)
     log.info("Holdout rows per true and predicted class: %s", tested.counts)
     return held_out

@@ -8,7 +8,7 @@ from typing import Self
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.flights import CATEGORY_COLUMNS, CLASS_EDGES
@@ -55,9 +55,9 @@ class TrainingSet:
             raise ValueError("There are no usable training rows")
         numbers = with_delay_class(indexes.apply(rows)).select(LABEL_COLUMN, *map(slot_column, INPUTS))
         partitions = max(_MIN_PARTITIONS, math.ceil(row_count / _ROWS_PER_PARTITION))
-        arranged = materialize(_arranged_by_value(numbers, partitions))
+        arranged = _arranged_by_value(numbers, partitions)
         vectors = arranged.select(LABEL_COLUMN, array_to_vector(feature_array()).alias(FEATURES_COLUMN))
-        return cls(vectors, indexes, row_count)
+        return cls(materialize(vectors), indexes, row_count)
 
 
 @dataclass(frozen=True)
@@ -100,13 +100,15 @@ class DelayClassifier:
         No index, vector or raw score is left behind.
         """
         encoded = self.indexes.apply(rows).withColumn(FEATURES_COLUMN, array_to_vector(feature_array()))
-        unwanted = {self.forest.rawPredictionCol: ""}
-        added: list[Column | str] = [PREDICTION_COLUMN]
-        if probabilities:
-            added.append(vector_to_array(F.col(self.forest.getProbabilityCol())).alias("probabilities"))
-        else:
-            unwanted[self.forest.probabilityCol] = ""
-        return self.forest.transform(encoded, unwanted).select(*rows.columns, *added)
+        scored = self.score_vectors(encoded, probabilities)
+        return scored.drop(FEATURES_COLUMN, *map(slot_column, CATEGORY_COLUMNS))
+
+    def score_vectors(self, vectors: DataFrame, probabilities: bool = False) -> DataFrame:
+        """Score rows that are already encoded, such as those of the model's :class:`TrainingSet`."""
+        # MLlib does not compute an output whose column name is empty.
+        chances = "probabilities" if probabilities else ""
+        scored = self.forest.transform(vectors, {self.forest.rawPredictionCol: "", self.forest.probabilityCol: chances})
+        return scored.withColumn(chances, vector_to_array(F.col(chances))) if probabilities else scored
 
     def score_requests(self, requests: DataFrame, probabilities: bool = False) -> DataFrame:
         """Score complete requests by their ``flight_date``. They gain ``route`` and are otherwise unchanged."""

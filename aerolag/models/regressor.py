@@ -50,6 +50,7 @@ class DelayRegressor:
             regParam=_PRIOR_ROWS * spread / count,
             standardization=False,
             solver="l-bfgs",
+            tol=1e-4,
         )
         return cls(tuple(inputs), estimator.fit(_encode(rows, inputs, _HASH_SLOTS)))
 

@@ -31,7 +31,7 @@ def train_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     table = register_table(workspace, TRAINING_TABLE, input_path(data_dir, "training_features"))
     run = training.train_from_table(workspace, table)
-    scored = evaluation.score_labelled(run.model, usable_rows(spark.table(table)))
+    scored = evaluation.score_labelled(run.model, usable_rows(spread(spark.table(table))))
     return scored.select("feature_id", "delay_class", "prediction")
 
 
@@ -95,7 +95,7 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of each delay class for every complete waiting request."""
-    tasks = scorable(read_input(spark, data_dir, "prediction_tasks"))
+    tasks = scorable(spread(read_input(spark, data_dir, "prediction_tasks")))
     scored = _saved_classifier(spark, data_dir).score_requests(tasks, probabilities=True)
     return scored.select("task_id", "dep_delay", "probabilities", "prediction")
 
@@ -113,7 +113,7 @@ def train_delay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     features = read_input(spark, data_dir, "training_features")
     training.train_regressor(workspace, features)
-    predicted = regressor_store(workspace).load().model.predict(regression_rows(features))
+    predicted = regressor_store(workspace).load().model.predict(regression_rows(spread(features)))
     return predicted.select("feature_id", "arr_delay", "predicted_delay")
 
 
