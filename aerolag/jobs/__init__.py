@@ -1 +1 @@
-"""Batch jobs. Each takes a workspace and its inputs, stores its results there and can be run again."""
+"""Batch jobs. Each takes a workspace and its inputs, and stores its results in the workspace."""

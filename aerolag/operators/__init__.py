@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know no paths and store no results."""
+"""Transformations from DataFrames to DataFrames. They know no paths and write nothing but checkpoints."""

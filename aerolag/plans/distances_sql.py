@@ -36,3 +36,7 @@ SELECT *, (SELECT distance FROM published p WHERE p.origin = g.dest AND p.dest =
        (SELECT distance FROM flown f WHERE f.origin = g.origin AND f.dest = g.dest) AS flown_distance
 FROM gaps g
 """
+
+# The weighted routes on which the shortest connections and the hub scores are defined.
+ROUTE_LENGTHS = "SELECT origin, dest, avg(distance) FROM flights WHERE origin <> dest AND distance > 0 GROUP BY ALL"
+ROUTE_TRAFFIC = "SELECT origin, dest, count(*) FROM flights WHERE origin <> dest GROUP BY ALL"

@@ -76,6 +76,5 @@ WITH {_INDEXES}
 SELECT task_id, [dep_delay, distance, day(flight_date), isodow(flight_date), dayofyear(flight_date),
                  {_INDEX_SLOTS}] AS features
 FROM (SELECT *, origin || '-' || dest AS route FROM prediction_tasks) r
-WHERE isfinite(dep_delay) AND isfinite(distance)
-  AND carrier IS NOT NULL AND route IS NOT NULL AND flight_date IS NOT NULL
+WHERE {sql.IS_SCORABLE}
 """

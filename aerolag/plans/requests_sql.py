@@ -8,11 +8,19 @@ _TASK_COLUMNS = f"""{sql.utc("requested_at")} AS requested_at, carrier, day_of_m
 # The published requests without their generated id and payload.
 ACCEPTED_FORMS = f"WITH {sql.TYPED_FORMS} SELECT form_id, {sql.form_request_columns(0)} FROM accepted_forms"
 
+ACCEPTED_FORM_DISTANCES = f"SELECT form_id, distance FROM ({ACCEPTED_FORMS})"
+
 # The tasks that get a prediction, without it.
 SCORABLE_TASKS = f"""
 SELECT task_id, {_TASK_COLUMNS}, origin || '-' || dest AS route FROM prediction_tasks
-WHERE isfinite(dep_delay) AND isfinite(distance)
-  AND carrier IS NOT NULL AND route IS NOT NULL AND flight_date IS NOT NULL
+WHERE {sql.IS_SCORABLE}
+"""
+
+EXAMPLE_DAY_SCORABLE_TASKS = f"SELECT * FROM ({SCORABLE_TASKS}) WHERE requested_at::DATE = DATE '2024-12-20'"
+
+BACKFILLED_TASKS = f"""
+SELECT task_id, requested_at::DATE AS request_day, carrier, route, flight_date, dep_delay, distance
+FROM ({SCORABLE_TASKS})
 """
 
 REQUEST_QUEUE = f"""

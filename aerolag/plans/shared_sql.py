@@ -126,13 +126,15 @@ typed_forms AS (
 ),
 accepted_forms AS (SELECT * FROM typed_forms WHERE distance IS NOT NULL AND day IS NOT NULL)"""
 
-USABLE_ROWS = """
-usable AS (
-    SELECT *, origin || '-' || dest AS route FROM training_features
-    WHERE isfinite(arr_delay) AND isfinite(dep_delay) AND isfinite(distance)
-      AND day_of_month IS NOT NULL AND day_of_week IS NOT NULL AND day_of_year IS NOT NULL
-      AND carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL
-)"""
+_HAS_INPUTS = """isfinite(dep_delay) AND isfinite(distance)
+    AND carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL"""
+
+IS_SCORABLE = f"{_HAS_INPUTS} AND flight_date IS NOT NULL"
+
+IS_USABLE = f"""{_HAS_INPUTS} AND isfinite(arr_delay)
+    AND day_of_month IS NOT NULL AND day_of_week IS NOT NULL AND day_of_year IS NOT NULL"""
+
+USABLE_ROWS = f"usable AS (SELECT *, origin || '-' || dest AS route FROM training_features WHERE {IS_USABLE})"
 
 
 def form_request_columns(monday: int) -> str:

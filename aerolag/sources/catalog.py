@@ -27,9 +27,11 @@ def register_table(workspace: Workspace, table: str, path: str) -> str:
 
 
 def _in_namespace(workspace: Workspace, table: str) -> str:
-    location = files.absolute(workspace.spark, workspace.path("catalog"))
-    workspace.spark.sql(
-        "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :location",
-        {"namespace": workspace.namespace, "location": location},
-    )
+    """The table's full name, after creating the namespace if it is missing."""
+    statement = "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace)"
+    arguments = {"namespace": workspace.namespace}
+    if workspace.table_format in _FILE_FORMATS:
+        statement += " LOCATION :location"
+        arguments["location"] = files.absolute(workspace.spark, workspace.path("catalog"))
+    workspace.spark.sql(statement, arguments)
     return f"{workspace.namespace}.{table}"

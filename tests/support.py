@@ -127,20 +127,17 @@ def connect(data_dir):
 
 
 def sql_rows(data_dir, sql):
-    """The column names and rows of a query, whose timestamps are in UTC."""
+    """The rows of a query, whose timestamps are in UTC."""
     with connect(data_dir) as connection:
-        result = connection.sql(sql)
-        zoned = (
-            [value.replace(tzinfo=dt.UTC) if isinstance(value, dt.datetime) else value for value in row]
-            for row in result.fetchall()
-        )
-        return result.columns, sorted(map(plain, zoned), key=_sort_key)
+        rows = connection.sql(sql).fetchall()
+    zoned = ([v.replace(tzinfo=dt.UTC) if isinstance(v, dt.datetime) else v for v in row] for row in rows)
+    return sorted(map(plain, zoned), key=_sort_key)
 
 
 def assert_matches_sql(frame, data_dir, sql):
-    columns, expected = sql_rows(data_dir, sql)
-    actual = rows_of(frame)
-    assert frame.columns == columns
+    with connect(data_dir) as connection:
+        assert frame.columns == connection.sql(sql).columns, f"Unexpected columns {frame.columns}"
+    actual, expected = rows_of(frame), sql_rows(data_dir, sql)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         if got != wanted:

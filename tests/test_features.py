@@ -25,11 +25,11 @@ def assert_about_a_tenth(sampled, eligible):
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_the_sample_is_a_tenth_of_every_carrier_and_of_every_group_of_copies(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    columns, eligible = sql_rows(data_dir, ALL_FEATURES)
-    sample = rows_of(extract_features_sampled(spark, data_dir))
+    result = extract_features_sampled(spark, data_dir)
+    sample, eligible = rows_of(result), sql_rows(data_dir, ALL_FEATURES)
     assert not Counter(sample) - Counter(eligible)
     assert_about_a_tenth(len(sample), len(eligible))
-    for column in (columns.index("carrier"), columns.index("flight_id")):
+    for column in map(result.columns.index, ["carrier", "flight_id"]):
         sampled = Counter(row[column] for row in sample)
         for value, count in Counter(row[column] for row in eligible).items():
             assert_about_a_tenth(sampled[value], count)

@@ -57,7 +57,7 @@ def test_days_without_flights_use_up_the_trailing_week(spark):
 
 
 def test_airplane_estimates_are_exact_for_small_fleets(spark, odd_dir):
-    assert rows_of(approx_airport_airplanes(spark, odd_dir)) == sql_rows(odd_dir, EXACT_AIRPORT_AIRPLANES)[1]
+    assert rows_of(approx_airport_airplanes(spark, odd_dir)) == sql_rows(odd_dir, EXACT_AIRPORT_AIRPLANES)
 
 
 def test_airplane_estimates_are_close_for_large_fleets_and_ignore_copies(spark):

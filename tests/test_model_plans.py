@@ -7,26 +7,19 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from aerolag.plans import models, requests, requests_sql, shared_sql, streams, streams_sql
-from aerolag.plans.features_sql import ALL_FEATURES, IMPORTED_FEATURES, TRAINING_VECTORS
+from aerolag.plans import models, models_sql, requests, requests_sql, streams, streams_sql
 from aerolag.sources.inputs import read_input
 from tests.support import assert_matches_sql, rows_of, sql_rows, values_of
 
-COMPLETE = """isfinite(arr_delay) AND isfinite(dep_delay) AND isfinite(distance) AND day_of_year IS NOT NULL
-              AND carrier || origin || dest IS NOT NULL"""
-USABLE = f"{COMPLETE} AND day_of_month + day_of_week IS NOT NULL"
-LABELS = f"SELECT feature_id, delay_class FROM ({TRAINING_VECTORS})"
 
-
-def class_counts(features_sql):
-    label = shared_sql.delay_class("arr_delay")
-    return f"SELECT {label} AS delay_class, count(*) AS actual_rows FROM ({features_sql}) WHERE {USABLE} GROUP BY ALL"
+def majority_share(labels):
+    return max(Counter(labels).values()) / len(labels)
 
 
 def gain_over_majority(scored):
     pairs = rows_of(scored, "delay_class", "prediction")
-    commonest = max(Counter(actual for actual, _ in pairs).values())
-    return (sum(actual == predicted for actual, predicted in pairs) - commonest) / len(pairs)
+    accuracy = statistics.fmean(actual == predicted for actual, predicted in pairs)
+    return accuracy - majority_share([actual for actual, _ in pairs])
 
 
 def assert_sensible(scored, column="prediction"):
@@ -44,61 +37,53 @@ def assert_scored_as_in_batch(scored, classifier):
 
 def test_training_from_the_catalog(spark, data_dir):
     scored = models.train_delay_classifier(spark, data_dir)
-    assert_matches_sql(scored.drop("prediction"), data_dir, LABELS)
+    assert_matches_sql(scored.drop("prediction"), data_dir, models_sql.TRAINING_LABELS)
     assert gain_over_majority(scored) >= 0.15
 
 
 @pytest.mark.parametrize(
-    ("plan", "features_sql"),
+    ("plan", "classes_sql"),
     [
-        pytest.param(models.train_classifier_from_file, IMPORTED_FEATURES, id="feature file"),
-        pytest.param(models.train_from_raw_flights, ALL_FEATURES, id="raw flights"),
+        pytest.param(models.train_classifier_from_file, models_sql.FEATURE_FILE_CLASSES, id="feature file"),
+        pytest.param(models.train_from_raw_flights, models_sql.RAW_FLIGHT_CLASSES, id="raw flights"),
     ],
 )
-def test_class_reports(spark, odd_dir, plan, features_sql):
+def test_class_reports(spark, odd_dir, plan, classes_sql):
     report = plan(spark, odd_dir)
-    assert_matches_sql(report.select("delay_class", "actual_rows"), odd_dir, class_counts(features_sql))
+    assert_matches_sql(report.select("delay_class", "actual_rows"), odd_dir, classes_sql)
     _, actual, predicted, correct = zip(*rows_of(report))
     assert sum(actual) == sum(predicted)
     assert (sum(correct) - max(actual)) / sum(actual) >= 0.15
 
 
 def test_one_run_is_recorded(spark, data_dir):
-    (run,) = models.retrain_and_record_run(spark, data_dir).collect()
-    per_class = [count for _, count in sql_rows(data_dir, class_counts(IMPORTED_FEATURES))[1]]
-    assert (run.num_trees, run.max_depth, run.training_rows) == (20, 5, sum(per_class))
-    assert run.imported_rows == len(sql_rows(data_dir, IMPORTED_FEATURES)[1])
-    assert run.accuracy - 0.15 >= run.majority_share == max(per_class) / sum(per_class)
+    runs = models.retrain_and_record_run(spark, data_dir)
+    figures = runs.drop("run_id", "training_source", "model_path", "accuracy")
+    assert_matches_sql(figures, data_dir, models_sql.RECORDED_RUN)
+    run = runs.first()
+    assert run.accuracy >= run.majority_share + 0.15
     assert run.run_id and run.training_source and run.model_path
 
 
 def test_the_forest_beats_the_majority_on_later_flights(spark, data_dir):
     scored = models.holdout_evaluation(spark, data_dir)
-    assert_matches_sql(scored.drop("prediction"), data_dir, f"{LABELS} WHERE features[5] > 292")
+    assert_matches_sql(scored.drop("prediction"), data_dir, models_sql.HOLDOUT_LABELS)
     assert gain_over_majority(scored) >= 0.1
 
 
 def test_cross_validation(spark, data_dir):
-    fits = models.tune_delay_classifier(spark, data_dir).collect()
-    usable = sql_rows(data_dir, f"SELECT features[5] % 3, delay_class FROM ({TRAINING_VECTORS})")[1]
-    folds, classes = (Counter(column) for column in zip(*usable))
-    assert sorted(fit[:4] for fit in fits) == [
-        (depth, fold, len(usable) - folds[fold], folds[fold]) for depth in (3, 5, 7) for fold in range(3)
-    ]
+    result = models.tune_delay_classifier(spark, data_dir)
+    assert_matches_sql(result.drop("accuracy", "chosen"), data_dir, models_sql.FOLD_SIZES)
+    fits = result.collect()
     means = {depth: statistics.fmean(fit.accuracy for fit in fits if fit.max_depth == depth) for depth in (3, 5, 7)}
     assert [fit.max_depth for fit in fits if fit.chosen] == [max(means, key=means.get)] * 3
-    assert max(means.values()) >= max(classes.values()) / len(usable) + 0.1
+    labels = [label for _, label in sql_rows(data_dir, models_sql.TRAINING_LABELS)]
+    assert max(means.values()) >= majority_share(labels) + 0.1
 
 
 def test_the_backtest_beats_the_majority_in_every_month(spark, data_dir):
     months = models.monthly_backtest(spark, data_dir)
-    expected = f"""
-        SELECT month_start, sum(flights)::BIGINT AS flight_count, max(flights) / sum(flights) AS majority_share
-        FROM (
-            SELECT date_trunc('month', flight_date)::DATE AS month_start, count(*) AS flights
-            FROM ({ALL_FEATURES}) WHERE {COMPLETE} GROUP BY month_start, {shared_sql.delay_class("arr_delay")}
-        ) GROUP BY month_start"""
-    assert_matches_sql(months.drop("accuracy"), data_dir, expected)
+    assert_matches_sql(months.drop("accuracy"), data_dir, models_sql.BACKTEST_MONTHS)
     assert all(month.accuracy >= month.majority_share + 0.1 for month in months.collect())
 
 
@@ -111,13 +96,12 @@ def test_departure_delay_matters_most(spark, small_dir):
 
 def test_the_preview_shows_usable_rows(spark, small_dir):
     shown = rows_of(models.prediction_preview(spark, small_dir), "feature_id", "delay_class")
-    assert len(shown) == 6 and set(shown) <= set(sql_rows(small_dir, LABELS)[1])
+    assert len(shown) == 6 and set(shown) <= set(sql_rows(small_dir, models_sql.TRAINING_LABELS))
 
 
 def test_class_probabilities(spark, data_dir):
     scored = models.request_class_probabilities(spark, data_dir)
-    expected = f"SELECT task_id, dep_delay FROM ({requests_sql.SCORABLE_TASKS})"
-    assert_matches_sql(scored.select("task_id", "dep_delay"), data_dir, expected)
+    assert_matches_sql(scored.select("task_id", "dep_delay"), data_dir, models_sql.SCORABLE_TASK_DELAYS)
     assert_sensible(scored)
     for chances, predicted in rows_of(scored, "probabilities", "prediction"):
         assert len(chances) == 4 and sum(chances) == pytest.approx(1) and chances.index(max(chances)) == predicted
@@ -125,16 +109,13 @@ def test_class_probabilities(spark, data_dir):
 
 def test_daily_scoring(spark, data_dir, classifier):
     results = requests.score_daily_requests(spark, data_dir)
-    expected = f"SELECT * FROM ({requests_sql.SCORABLE_TASKS}) WHERE requested_at::DATE = DATE '2024-12-20'"
-    assert_matches_sql(results.drop("prediction"), data_dir, expected)
+    assert_matches_sql(results.drop("prediction"), data_dir, requests_sql.EXAMPLE_DAY_SCORABLE_TASKS)
     assert_scored_as_in_batch(results, classifier)
 
 
 def test_backfill(spark, data_dir, classifier):
     results = requests.backfill_daily_scoring(spark, data_dir)
-    expected = f"""SELECT task_id, requested_at::DATE AS request_day, carrier, route, flight_date, dep_delay, distance
-                   FROM ({requests_sql.SCORABLE_TASKS})"""
-    assert_matches_sql(results.drop("prediction"), data_dir, expected)
+    assert_matches_sql(results.drop("prediction"), data_dir, requests_sql.BACKFILLED_TASKS)
     airports = read_input(spark, data_dir, "prediction_tasks").select("task_id", "origin", "dest")
     assert_scored_as_in_batch(results.join(airports, "task_id"), classifier)
 
@@ -156,17 +137,14 @@ def test_every_form_has_an_outcome(spark, data_dir):
 
 def test_the_monitor_prints_what_it_tallies(spark, small_dir, capsys):
     seen = sum(values_of(streams.stream_console_monitor(spark, small_dir), "request_count"))
-    diverted = len(sql_rows(small_dir, streams_sql.REJECTED_MESSAGES)[1])
+    diverted = len(sql_rows(small_dir, streams_sql.REJECTED_MESSAGES))
     assert seen == read_input(spark, small_dir, "request_messages").count() - diverted
     assert f"Batch 0: {seen} scored requests" in capsys.readouterr().out
 
 
 def test_rescoring(spark, data_dir):
     rescored = models.rescore_served_requests(spark, data_dir)
-    expected = f"""WITH {shared_sql.IDENTIFIED_RESPONSES}
-        SELECT uuid, dep_delay, prediction AS served_prediction FROM latest_responses
-        WHERE carrier || origin || dest IS NOT NULL AND flight_date IS NOT NULL AND dep_delay + distance IS NOT NULL"""
-    assert_matches_sql(rescored.drop("new_prediction", "changed"), data_dir, expected)
+    assert_matches_sql(rescored.drop("new_prediction", "changed"), data_dir, models_sql.RESCORED_RESPONSES)
     assert_sensible(rescored, "new_prediction")
     assert all(row.changed == (row.served_prediction != row.new_prediction) for row in rescored.collect())
 
@@ -175,10 +153,7 @@ def test_rescoring(spark, data_dir):
 def test_the_regressor_is_unbiased_and_beats_the_mean(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     fitted = models.train_delay_regressor(spark, data_dir)
-    expected = """SELECT feature_id, arr_delay FROM training_features
-        WHERE isfinite(arr_delay) AND isfinite(distance) AND origin || dest IS NOT NULL
-          AND day_of_month + day_of_week + day_of_year IS NOT NULL"""
-    assert_matches_sql(fitted.drop("predicted_delay"), data_dir, expected)
+    assert_matches_sql(fitted.drop("predicted_delay"), data_dir, models_sql.REGRESSION_LABELS)
     pairs = rows_of(fitted, "arr_delay", "predicted_delay")
     errors = [predicted - actual for actual, predicted in pairs]
     assert abs(statistics.fmean(errors)) < 1
@@ -187,11 +162,10 @@ def test_the_regressor_is_unbiased_and_beats_the_mean(spark, request, folder):
 
 def test_estimates_depend_only_on_route_number_and_date(spark, data_dir):
     estimates = requests.regress_request_delays(spark, data_dir)
-    expected = f"SELECT form_id, distance FROM ({requests_sql.ACCEPTED_FORMS})"
-    assert_matches_sql(estimates.drop("predicted_delay"), data_dir, expected)
+    assert_matches_sql(estimates.drop("predicted_delay"), data_dir, requests_sql.ACCEPTED_FORM_DISTANCES)
     asked = estimates.join(read_input(spark, data_dir, "request_forms"), "form_id")
     answers = set(rows_of(asked, "origin", "dest", "flight_num", "flight_date", "predicted_delay"))
     assert len(answers) == len({answer[:4] for answer in answers})
     minutes = values_of(estimates, "predicted_delay")
-    ((mean_delay,),) = sql_rows(data_dir, "SELECT avg(arr_delay) FROM training_features WHERE isfinite(arr_delay)")[1]
+    mean_delay = statistics.fmean(delay for _, delay in sql_rows(data_dir, models_sql.REGRESSION_LABELS))
     assert len(set(minutes)) > 1 and abs(statistics.median(minutes) - mean_delay) < 15

@@ -3,6 +3,7 @@ import pytest
 
 from aerolag.operators import network
 from aerolag.plans.distances import airport_hub_rank, shortest_route_distances
+from aerolag.plans.distances_sql import ROUTE_LENGTHS, ROUTE_TRAFFIC
 from tests.support import flights, rows_of, sql_rows, table
 
 
@@ -31,8 +32,7 @@ def assert_is_page_rank(result, routes):
 
 
 def test_shortest_connections_equal_floyd_warshall(spark, small_dir):
-    query = "SELECT origin, dest, avg(distance) FROM flights WHERE origin <> dest AND distance > 0 GROUP BY ALL"
-    airports, direct = as_matrix(sql_rows(small_dir, query)[1], np.inf)
+    airports, direct = as_matrix(sql_rows(small_dir, ROUTE_LENGTHS), np.inf)
     miles, legs = floyd_warshall(direct), floyd_warshall(np.where(np.isfinite(direct), 1, np.inf))
     pairs = [(i, j) for i, j in np.argwhere(np.isfinite(miles)) if i != j]
     found = sorted(rows_of(shortest_route_distances(spark, small_dir)))
@@ -49,8 +49,7 @@ def test_the_shortest_connection_need_not_have_the_fewest_legs(spark):
 
 
 def test_hub_scores_solve_the_page_rank_equations(spark, odd_dir):
-    routes = sql_rows(odd_dir, "SELECT origin, dest, count(*) FROM flights WHERE origin <> dest GROUP BY ALL")[1]
-    assert_is_page_rank(airport_hub_rank(spark, odd_dir), routes)
+    assert_is_page_rank(airport_hub_rank(spark, odd_dir), sql_rows(odd_dir, ROUTE_TRAFFIC))
 
 
 @pytest.mark.parametrize(
