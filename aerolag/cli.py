@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from aerolag.jobs import daily, distances, features, legs, requests, training
 from aerolag.jobs.site import SiteSummaries
 from aerolag.models.regressor import REGRESSION_INPUTS
-from aerolag.models.shipped import ShippedModel
+from aerolag.models.shipped import ShippedModel, ship
+from aerolag.models.store import classifier_store
 from aerolag.operators import search
 from aerolag.plans import distances as distance_plans
 from aerolag.plans import features as feature_plans
@@ -123,6 +124,11 @@ def train_regressor(workspace: Workspace, args: Arguments) -> None:
     training.train_regressor(workspace, _input(workspace, args, "training_features"), args.inputs)
 
 
+def ship_model(workspace: Workspace, args: Arguments) -> None:
+    """Save the current classifier as plain MLlib stages."""
+    ship(classifier_store(workspace).load().model, args.folder)
+
+
 def publish_forms(workspace: Workspace, args: Arguments) -> None:
     """Publish submitted forms as request messages."""
     forms, known = _input(workspace, args, "request_forms"), distances.distance_table(workspace).read()
@@ -250,6 +256,7 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--from-flights", action="store_true", help="extract the features of all flights first")
     command(tune).add_argument("--depths", type=int, nargs="+", default=training.TUNED_DEPTHS)
     command(train_regressor).add_argument("--inputs", nargs="+", default=REGRESSION_INPUTS)
+    command(ship_model).add_argument("folder", help="a new folder for the stages")
 
     loading = command(load_distances)
     loading.add_argument("--file", help="a JSON Lines file")

@@ -36,7 +36,7 @@ def export_distances(workspace: Workspace, flights: DataFrame) -> DataFrame:
     """
     path = distance_export_path(workspace)
     routes = distances.route_distances(flights)
-    write_jsonl(routes, path, layouts.DISTANCE, order=["distance", *ROUTE_KEY], single_file=True)
+    write_jsonl(routes, path, layouts.DISTANCE, order=["distance", *ROUTE_KEY], file_count=1)
     return read_jsonl(workspace.spark, path, layouts.DISTANCE)
 
 

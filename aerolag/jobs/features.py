@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aerolag import layouts
 from aerolag.operators.features import FEATURE_ORDER, sample_rows, select_features, with_known_delays
+from aerolag.session import task_count
 from aerolag.sources.catalog import replace_table
 from aerolag.sources.inputs import with_row_key
 from aerolag.sources.jsonl import read_delivered_jsonl, read_jsonl, write_jsonl
@@ -55,8 +56,8 @@ def build_features(
         layouts.FEATURES,
         # The row key lets the sort split a much repeated leg among tasks.
         order=[*FEATURE_ORDER, "row_key"],
+        file_count=1 if single_file else task_count(flights),
         compression="bzip2",
-        single_file=single_file,
     )
     return features.drop("row_key")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aerolag.functions.values import stacked
 from aerolag.operators.joins import attach, row_bytes
 from aerolag.operators.ranking import with_positions
-from aerolag.session import materialize
+from aerolag.session import materialize, max_broadcast_bytes
 from aerolag.sources import files
 
 _SCHEMA = "column_name string, category string, row_count bigint, category_index double"
@@ -59,6 +59,13 @@ class CategoryIndexes:
             rows = attach(rows, known, [name], vocabulary.size_bytes).withColumn(index, F.coalesce(index, unseen))
         return rows
 
+    def labels(self, column: str) -> list[str]:
+        """A column's values in index order, provided that they are few enough to be held in one process."""
+        if self.vocabularies[column].size_bytes > max_broadcast_bytes(self.table.sparkSession):
+            raise ValueError(f"{column} has too many values to list: {self.vocabularies[column].categories}")
+        known = self.table.where(F.col("column_name") == column).select("category_index", "category")
+        return [category for _, category in sorted(known.collect())]
+
     def save(self, path: str) -> None:
         self.table.write.parquet(f"{path}/indexes", mode="overwrite")
         sizes = {name: vocabulary._asdict() for name, vocabulary in self.vocabularies.items()}

@@ -1,16 +1,19 @@
-"""Scoring with a model that was trained elsewhere and shipped as separately saved MLlib stages."""
+"""Exchanging models with other systems as plain MLlib stages, each saved in its own folder."""
 
 import json
+import math
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import Bucketizer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag import layouts
+from aerolag.functions.flights import CATEGORY_COLUMNS, CLASS_EDGES
+from aerolag.models.classifier import FEATURES_COLUMN, LABEL_COLUMN, DelayClassifier
 from aerolag.models.inputs import INPUTS, request_inputs
 from aerolag.sources import files
 
@@ -51,3 +54,20 @@ class ShippedModel:
         )
         prediction = F.col(self.stages.stages[-1].getPredictionCol()).alias("prediction")
         return self.stages.transform(inputs).select("_request.*", F.col("Route").alias("route"), prediction)
+
+
+def ship(model: DelayClassifier, folder: str) -> None:
+    """Save a classifier into a new folder as stages that any Spark application can load without this library."""
+    names = {field.column: field.name for field in (*layouts.FEATURES.fields, *layouts.RESPONSE_MESSAGE.fields)}
+    slots = {column: f"{names[column]}_index" if column in CATEGORY_COLUMNS else names[column] for column in INPUTS}
+    splits = [-math.inf, *CLASS_EDGES, math.inf]
+    stages = {
+        "bucketizer": Bucketizer(splits=splits, inputCol=names["arr_delay"], outputCol=LABEL_COLUMN),
+        "assembler": VectorAssembler(inputCols=list(slots.values()), outputCol=FEATURES_COLUMN),
+        "forest": model.forest,
+    }
+    for column in CATEGORY_COLUMNS:
+        labels = model.indexes.labels(column)
+        stages[f"{column}_indexer"] = StringIndexerModel.from_labels(labels, names[column], slots[column], "keep")
+    for name, stage in stages.items():
+        stage.save(f"{folder}/{name}")

@@ -57,6 +57,8 @@ def hub_rank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
     iteration leaves it out and the scores are divided by their sum at the end. It stops when a step moves
     them by less than ``tolerance`` of that sum.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("PageRank converges only with a damping below 1 and a positive tolerance")
     links = materialize(_links(flights))
     airports = links.where(F.col("origin") == F.col("dest")).selectExpr("origin AS airport", "departures")
     outgoing = broadcast_if_small(links.selectExpr("origin AS airport", "dest", "share"))

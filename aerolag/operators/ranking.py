@@ -11,14 +11,11 @@ from aerolag.session import materialize, max_group_rows
 Order = Sequence[Column | str]
 
 
-def with_positions(
-    rows: DataFrame, group: Sequence[str], order: Order, sizes: DataFrame | None = None
-) -> DataFrame:
+def with_positions(rows: DataFrame, group: Sequence[str], order: Order, sizes: DataFrame | None = None) -> DataFrame:
     """Add ``position``, counted from 1 in ``order``, and ``group_size``.
 
-    Rows that tie take consecutive positions. Ordinary groups go through a window,
-    and oversized ones are split among tasks. A caller that already knows each ``group_size`` can
-    save a pass by giving ``sizes``.
+    Rows that tie take consecutive positions. Ordinary groups go through a window, and oversized ones are split
+    among tasks. A caller that already knows each ``group_size`` can save a pass by giving ``sizes``.
     """
     if sizes is None:
         sizes = rows.groupBy(*group).agg(F.count("*").alias("group_size"))

@@ -75,6 +75,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def task_count(scan: DataFrame) -> int:
+    """A number of tasks that keeps every core busy and grows with the size of a scan."""
+    return max(scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions())
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan with few splits out to all cores ahead of costly per-row work.
 

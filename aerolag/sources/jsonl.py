@@ -16,33 +16,17 @@ from aerolag.sources.tables import no_rows
 
 
 def write_jsonl(
-    rows: DataFrame,
-    path: str,
-    layout: Layout,
-    *,
-    order: Sequence[Column | str] = (),
-    compression: str = "none",
-    single_file: bool = False,
+    rows: DataFrame, path: str, layout: Layout, *, order: Sequence[str], file_count: int, compression: str = "none"
 ) -> None:
-    """Replace an export. Its part files, taken by name, hold the rows in ``order``.
+    """Replace an export with up to ``file_count`` files that, taken by name, hold the rows in ``order``.
 
-    ``single_file`` sends all rows through one task, so it suits only exports of modest size.
+    Each file is written by one task, so a single file suits only exports of modest size.
     """
-    if single_file:
-        rows = rows.repartition(1)
-    elif order:
-        # A fixed count stops Spark from merging partitions that are small but slow to compress.
-        rows = rows.repartitionByRange(_write_tasks(rows.sparkSession), *order)
-    if order:
-        rows = rows.sortWithinPartitions(*order)
-    writer = rows.select(layout.under_json_names()).write.options(**WRITE_OPTIONS)
+    ordered = rows.repartitionByRange(file_count, *order).sortWithinPartitions(*order)
+    writer = ordered.select(layout.under_json_names()).write.options(**WRITE_OPTIONS)
     writer.json(path, mode="overwrite", compression=compression)
 
 
-def _write_tasks(spark: SparkSession) -> int:
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def read_jsonl(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read back what :func:`write_jsonl` wrote, NaN and microseconds included."""
     return _reader(spark, layout.json_schema).json(path).toDF(*layout.columns)
@@ -110,7 +94,7 @@ class DayFolders:
             stale -= {row.day for row in filled.collect()}
         self._replace_partitions(rows)
         for day in stale:
-            write_jsonl(no_rows(self.spark, self.layout.schema), self.path(day), self.layout)
+            no_rows(self.spark, self.layout.json_schema).write.json(self.path(day), mode="overwrite")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch in a subfolder of each of its days. A replay rewrites only that subfolder."""

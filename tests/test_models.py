@@ -16,8 +16,9 @@ from aerolag.models.classifier import DelayClassifier, ForestSettings, TrainingS
 from aerolag.models.evaluation import Confusion, FoldResult, best_depth, preview, score_labelled
 from aerolag.models.inputs import usable_rows
 from aerolag.models.regressor import DelayRegressor, regression_rows
-from aerolag.models.shipped import ShippedModel
+from aerolag.models.shipped import ShippedModel, ship
 from aerolag.models.store import classifier_store, regressor_store
+from aerolag.operators.requests import scorable
 from aerolag.sources.inputs import read_input
 from tests.support import queued, rows_of, table, values_of
 
@@ -169,3 +170,15 @@ def test_shipped_stages_score_as_their_pipeline_does(spark, tmp_path):
     expected = rows_of(fitted.transform(trained_on), "DepDelay", "Route", "Answer")
     assert rows_of(shipped.score_requests(asked), "dep_delay", "route", "prediction") == expected
     assert values_of(shipped.score_requests(queued(spark, [{"carrier": "unseen"}])), "prediction") == [2.0]
+
+
+def test_a_classifier_predicts_the_same_after_shipping(spark, odd_dir, tmp_path, classifier):
+    tasks = scorable(read_input(spark, odd_dir, "prediction_tasks"))
+    ship(classifier, str(tmp_path))
+    shipped = ShippedModel.load(spark, str(tmp_path))
+    assert rows_of(shipped.score_requests(tasks)) == rows_of(classifier.score_requests(tasks))
+
+
+def test_an_oversized_vocabulary_is_not_shipped(tmp_path, classifier, as_if_huge):
+    with pytest.raises(ValueError, match="too many values"):
+        ship(classifier, str(tmp_path))
