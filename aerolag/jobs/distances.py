@@ -10,14 +10,15 @@ from aerolag.operators import distances
 from aerolag.operators.requests import accepted, rejected
 from aerolag.session import cached
 from aerolag.sources.jsonl import read_jsonl, write_jsonl
-from aerolag.sources.tables import AppendLog, KeyedTable
+from aerolag.sources.tables import SHORT_LOG, AppendLog, KeyedTable
 from aerolag.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
 def distance_table(workspace: Workspace) -> KeyedTable:
-    return KeyedTable(workspace.spark, workspace.path("distances", "table"), layouts.DISTANCE.schema, ROUTE_KEY)
+    path = workspace.path("distances", "table")
+    return KeyedTable(workspace.spark, path, layouts.DISTANCE.schema, ROUTE_KEY, max_batches=SHORT_LOG)
 
 
 def bad_distance_lines(workspace: Workspace) -> AppendLog:

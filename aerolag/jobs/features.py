@@ -10,6 +10,7 @@ from aerolag import layouts
 from aerolag.operators.features import FEATURE_ORDER, sample_rows, select_features, with_known_delays
 from aerolag.session import task_count
 from aerolag.sources.catalog import replace_table
+from aerolag.sources.files import replaceable
 from aerolag.sources.inputs import with_row_key
 from aerolag.sources.jsonl import read_delivered_jsonl, read_jsonl, write_jsonl
 from aerolag.workspace import Workspace
@@ -36,7 +37,7 @@ def read_feature_export(workspace: Workspace) -> DataFrame:
 
 
 def extract_features(flights: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
-    """The features of a seeded sample of a Parquet scan of raw flights, with ``flight_id`` and ``row_key``."""
+    """The features of a seeded sample of raw flights, with ``flight_id`` and ``row_key``."""
     sample = sample_rows(with_row_key(flights), fraction, seed, key=["flight_id", "row_key"])
     return select_features(with_known_delays(sample), keep=["flight_id", "row_key"])
 
@@ -64,7 +65,7 @@ def build_features(
 
 def land_feature_file(workspace: Workspace, lines: DataFrame) -> str:
     """Keep a delivery that came as a table of ``line_text`` as compressed files, and return their path."""
-    path = workspace.path("features", "delivery")
+    path = replaceable(workspace.spark, workspace.path("features", "delivery"))
     lines.select("line_text").write.mode("overwrite").text(path, compression="bzip2")
     return path
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from aerolag.operators import delays, fleets
 from aerolag.operators.keys import lookup
+from aerolag.sources.files import replaceable
 from aerolag.workspace import Workspace
 
 
@@ -53,7 +54,8 @@ class SiteSummaries:
         return fleets.airline_profiles(lookup(airlines, carrier_code=carrier), self.fleet(carrier))
 
     def _replace(self, name: str, rows: DataFrame, *key: str) -> None:
-        rows.sortWithinPartitions(*key).write.parquet(self.workspace.path("site", name), mode="overwrite")
+        path = replaceable(self.workspace.spark, self.workspace.path("site", name))
+        rows.sortWithinPartitions(*key).write.parquet(path, mode="overwrite")
 
     def _read(self, name: str) -> DataFrame:
         return self.workspace.spark.read.parquet(self.workspace.path("site", name))

@@ -20,7 +20,7 @@ from aerolag.models.regressor import REGRESSION_INPUTS, DelayRegressor, regressi
 from aerolag.models.store import Published, classifier_store, regressor_store
 from aerolag.operators.features import null_profile
 from aerolag.session import cached
-from aerolag.sources.files import Marker
+from aerolag.sources.files import Marker, replaceable
 from aerolag.sources.jsonl import read_delivered_jsonl
 from aerolag.sources.tables import AppendLog, column_names, literal_rows
 from aerolag.workspace import Workspace
@@ -136,7 +136,7 @@ def train_from_flights(
     if waiting.get() != extraction:
         waiting.clear()
         features = extract_features(flights, fraction, seed).select(layouts.FEATURES.columns)
-        features.write.parquet(path, mode="overwrite")
+        features.write.parquet(replaceable(workspace.spark, path), mode="overwrite")
         waiting.set(extraction)
     run = train(workspace, workspace.spark.read.schema(layouts.FEATURES.schema).parquet(path), path, settings)
     waiting.clear()

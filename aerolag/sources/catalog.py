@@ -13,7 +13,8 @@ def replace_table(workspace: Workspace, table: str, rows: DataFrame) -> str:
     name = _in_namespace(workspace, table)
     if workspace.table_format in _FILE_FORMATS:
         location = files.absolute(workspace.spark, workspace.path("catalog", table))
-        rows.write.saveAsTable(name, format=workspace.table_format, mode="overwrite", path=location)
+        writer = rows.write.option("path", files.replaceable(workspace.spark, location))
+        writer.saveAsTable(name, format=workspace.table_format, mode="overwrite")
     else:
         rows.writeTo(name).using(workspace.table_format).createOrReplace()
     return name

@@ -34,6 +34,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """The path, after checking that writing over it would lose nothing but an earlier output of Spark."""
+    file_system, location = _locate(spark, path)
+    names = (entry.rpartition("/")[2] for entry in matching(spark, f"{path}/*"))
+    if file_system.isFile(location) or any(not name.startswith(("part-", "_", ".")) for name in names):
+        raise FileExistsError(f"{path} holds files that no job wrote, so it is not replaced")
+    return path
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -1,5 +1,6 @@
 """The service's input tables: one Parquet file or folder per table in a data folder."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +38,14 @@ def stream_parquet(spark: SparkSession, path: str, bytes_per_batch: int = 64 * 1
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
-def with_row_key(scan: DataFrame) -> DataFrame:
-    """Add ``row_key`` to a Parquet scan: a hash of where each row is stored.
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """Add ``row_key``, a hash that is the same however the rows are split among tasks.
 
-    It tells exact copies apart, and it is the same however the files are split among tasks.
+    A Parquet scan hashes where each row is stored, which tells exact copies apart. Other sources do not say
+    where that is, so their rows' values are hashed.
     """
-    stored_at = scan.metadataColumn("_metadata")
-    return scan.withColumn("row_key", F.xxhash64(stored_at["file_name"], stored_at["row_index"]))
+    try:
+        stored_at = rows.metadataColumn("_metadata")
+        return rows.withColumn("row_key", F.xxhash64(stored_at["file_name"], stored_at["row_index"]))
+    except AnalysisException:
+        return rows.withColumn("row_key", F.xxhash64(*rows.columns))

@@ -24,7 +24,7 @@ def write_jsonl(
     """
     ordered = rows.repartitionByRange(file_count, *order).sortWithinPartitions(*order)
     writer = ordered.select(layout.under_json_names()).write.options(**WRITE_OPTIONS)
-    writer.json(path, mode="overwrite", compression=compression)
+    writer.json(files.replaceable(rows.sparkSession, path), mode="overwrite", compression=compression)
 
 
 def read_jsonl(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -94,7 +94,8 @@ class DayFolders:
             stale -= {row.day for row in filled.collect()}
         self._replace_partitions(rows)
         for day in stale:
-            no_rows(self.spark, self.layout.json_schema).write.json(self.path(day), mode="overwrite")
+            folder = files.replaceable(self.spark, self.path(day))
+            no_rows(self.spark, self.layout.json_schema).write.json(folder, mode="overwrite")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch in a subfolder of each of its days. A replay rewrites only that subfolder."""

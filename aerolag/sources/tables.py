@@ -12,6 +12,9 @@ from aerolag.operators.keys import latest_per_key, lookup
 from aerolag.sources import files
 from aerolag.sources.files import FolderSeries
 
+# How long the log of a small keyed table gets before it is folded.
+SHORT_LOG = 50
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     # The limit lets the optimizer see that there is nothing to scan.
@@ -88,7 +91,8 @@ class KeyedTable:
 
     The row with the highest ``version`` column wins, whenever it was written; without such a column the
     latest upsert wins. An upsert costs only the size of its own rows. :meth:`compact` folds the log into a
-    new generation, and earlier generations are left for the storage's retention rules to expire.
+    new generation, and earlier generations are left for the storage's retention rules to expire. A table
+    whose keys are few can set ``max_batches`` to do that by itself whenever its log gets longer.
     """
 
     spark: SparkSession
@@ -96,6 +100,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     version: str | None = None
+    max_batches: int | None = None
 
     def upsert(self, updates: DataFrame, batch_id: int | None = None) -> None:
         """Apply updates, creating the table if it is missing.
@@ -110,6 +115,8 @@ class KeyedTable:
         if self.version:
             rows = latest_per_key(rows, self.keys, self.version)
         self._append(log, rows, batch_id)
+        if self.max_batches and len(log.batches.numbers()) > self.max_batches:
+            self.compact()
 
     def read(self) -> DataFrame:
         log = self._log()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolag.session import cached
-from aerolag.sources.tables import AppendLog, KeyedTable
+from aerolag.sources.tables import SHORT_LOG, AppendLog, KeyedTable
 from aerolag.workspace import Workspace
 
 DEFAULT_PERIOD = "10 seconds"
@@ -26,7 +26,7 @@ class StreamJob(ABC):
 
     def __init__(self, workspace: Workspace) -> None:
         self.workspace = workspace
-        self._keyed_tables: list[KeyedTable] = []
+        self._tables_by_id: list[KeyedTable] = []
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -51,8 +51,8 @@ class StreamJob(ABC):
             query.stop()
 
     def compact(self) -> None:
-        """Fold the logs of the job's keyed tables. The job must not be running."""
-        for table in self._keyed_tables:
+        """Fold the logs of the job's tables by request id. The job must not be running."""
+        for table in self._tables_by_id:
             table.compact()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -67,7 +67,12 @@ class StreamJob(ABC):
     def append_log(self, name: str, schema: str) -> AppendLog:
         return AppendLog(self.workspace.spark, self.path(name), schema)
 
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str], version: str | None = None) -> KeyedTable:
-        table = KeyedTable(self.workspace.spark, self.path(name), schema, keys, version)
-        self._keyed_tables.append(table)
+    def totals_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+        """A table of aggregates, which is small enough to compact itself while the job runs."""
+        return KeyedTable(self.workspace.spark, self.path(name), schema, keys, max_batches=SHORT_LOG)
+
+    def table_by_id(self, name: str, schema: str, version: str) -> KeyedTable:
+        """A table with a row per request id. It keeps growing, so it is compacted only on request."""
+        table = KeyedTable(self.workspace.spark, self.path(name), schema, ["uuid"], version)
+        self._tables_by_id.append(table)
         return table

@@ -21,7 +21,7 @@ class LatestResponses(StreamJob):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         schema = "uuid string, msg_id bigint, prediction double, payload string"
-        self.table = self.keyed_table("table", schema, ["uuid"], version="msg_id")
+        self.table = self.table_by_id("table", schema, version="msg_id")
 
     def transform(self, response_messages: DataFrame) -> DataFrame:
         responses = messages.identified_responses(response_messages, layouts.RESPONSE_MESSAGE.only("prediction"))
@@ -39,7 +39,7 @@ class ResponseTableBuilder(StreamJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.table = self.keyed_table("table", messages.RESPONSE_TABLE_SCHEMA, ["uuid"], version="position")
+        self.table = self.table_by_id("table", messages.RESPONSE_TABLE_SCHEMA, version="position")
 
     def transform(self, response_messages: DataFrame) -> DataFrame:
         responses = messages.identified_responses(response_messages, messages.RESPONSE_ROW)
@@ -64,8 +64,8 @@ class PredictionMix(StreamJob):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         cell = "request_day date, prediction double"
-        self._ids = self.keyed_table("ids", f"uuid string, msg_id bigint, {cell}", ["uuid"], version="msg_id")
-        self._cells = self.keyed_table("counts", f"{cell}, response_count bigint", self._CELL)
+        self._ids = self.table_by_id("ids", f"uuid string, msg_id bigint, {cell}", version="msg_id")
+        self._cells = self.totals_table("counts", f"{cell}, response_count bigint", self._CELL)
 
     def transform(self, response_messages: DataFrame) -> DataFrame:
         fields = layouts.RESPONSE_MESSAGE.only("requested_at", "prediction")

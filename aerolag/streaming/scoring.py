@@ -47,7 +47,7 @@ class Responder(StreamJob):
         result_schema = f"{self.position} bigint, model_version int, {layouts.RESPONSE_MESSAGE.schema}"
         self.results = self.append_log("results", result_schema)
         self.responses = responses or FolderTopic(workspace.spark, self.path("responses"))
-        self.table = self.keyed_table("table", messages.RESPONSE_TABLE_SCHEMA, ["uuid"], version="position")
+        self.table = self.table_by_id("table", messages.RESPONSE_TABLE_SCHEMA, version="position")
         self.rejects = self.append_log("rejects", self.reject_schema)
         self.echo = echo
         self.mirror = mirror

@@ -21,7 +21,7 @@ class HourlyDemand(StreamJob):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         schema = "hour_start timestamp, origin string, request_count bigint, mean_dep_delay double"
-        self.table = self.keyed_table("table", schema, ["hour_start", "origin"])
+        self.table = self.totals_table("table", schema, ["hour_start", "origin"])
 
     def transform(self, request_messages: DataFrame) -> DataFrame:
         return (
@@ -49,7 +49,7 @@ class RunningDistances(StreamJob):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         schema = "origin string, dest string, flight_count bigint, distance double"
-        self.table = self.keyed_table("table", schema, ROUTE_KEY)
+        self.table = self.totals_table("table", schema, ROUTE_KEY)
 
     def transform(self, flights: DataFrame) -> DataFrame:
         return (

@@ -13,7 +13,7 @@ from aerolag.operators.features import class_totals, null_profile, sample_rows
 from aerolag.plans.features import extract_features_sampled
 from aerolag.plans.features_sql import ALL_FEATURES
 from aerolag.sources.inputs import read_input
-from tests.support import lines, rows_of, sql_rows, table
+from tests.support import flights, lines, rows_of, sql_rows, table
 
 SORT_FIELDS = ("DayOfYear", "Carrier", "Origin", "Dest", "FlightNum", "CRSDepTime", "CRSArrTime")
 
@@ -44,6 +44,13 @@ def test_the_sample_depends_on_the_seed_but_not_on_the_splits(spark, configure,
     assert sample(27) == first != sample(28)
 
 
+def test_flights_need_not_come_from_parquet(spark):
+    legs = flights(spark, [{"dep_delay": 1.0, "arr_delay": 2.0}] * 2_000)
+    sample = rows_of(features.extract_features(legs))
+    assert_about_a_tenth(len(sample), 2_000)
+    assert rows_of(features.extract_features(legs.repartition(3))) == sample
+
+
 def test_sampling_without_a_key(spark):
     assert_about_a_tenth(sample_rows(spark.range(10_000), 0.1, seed=27).count(), 10_000)
     with pytest.raises(ValueError, match="fraction"):
@@ -52,9 +59,9 @@ def test_sampling_without_a_key(spark):
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_the_export_is_sorted_compressed_and_replaced(spark, workspace, odd_dir, single_file):
-    flights = read_input(spark, odd_dir, "flights")
-    features.build_features(workspace, flights)
-    returned = features.build_features(workspace, flights, fraction=1.0, single_file=single_file)
+    reports = read_input(spark, odd_dir, "flights")
+    features.build_features(workspace, reports)
+    returned = features.build_features(workspace, reports, fraction=1.0, single_file=single_file)
 
     parts = sorted(Path(features.feature_export_path(workspace)).glob("part-*.bz2"))
     records = [json.loads(line) for part in parts for line in bz2.decompress(part.read_bytes()).splitlines()]

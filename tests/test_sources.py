@@ -9,7 +9,7 @@ from aerolag.session import shared_folder, spread
 from aerolag.sources.catalog import replace_table
 from aerolag.sources.files import FolderSeries
 from aerolag.sources.inputs import read_input
-from aerolag.sources.jsonl import DayFolders, read_numbered_lines
+from aerolag.sources.jsonl import DayFolders, read_numbered_lines, write_jsonl
 from aerolag.sources.tables import AppendLog, Collection, KeyedTable
 from aerolag.sources.topics import from_kafka_records, to_kafka_records
 from tests.support import instant, physical_plan, queued, rows_of, table
@@ -74,6 +74,23 @@ def test_a_keyed_table_keeps_one_row_per_key_across_compaction(spark, tmp_path,
     assert "EqualTo(key,a)" in physical_plan(keyed.fetch(key="a"))
 
 
+def test_a_small_table_folds_its_own_log_and_still_ignores_a_replay(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["key"], max_batches=2)
+    for batch_id, key in [(0, "a"), (1, "b"), (2, "a"), (2, "replayed")]:
+        keyed.upsert(table(spark, SCHEMA, [(key, batch_id, None)]), batch_id)
+    assert rows_of(keyed.read()) == [("a", 2, None), ("b", 1, None)]
+    assert "Exchange" not in physical_plan(keyed.read())
+
+
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_an_export_never_replaces_files_that_no_job_wrote(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    routes = table(spark, layouts.DISTANCE.schema, [])
+    with pytest.raises(FileExistsError):
+        write_jsonl(routes, str(tmp_path / target), layouts.DISTANCE, order=["distance"], file_count=1)
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
 def test_a_collection_keeps_everything_that_is_appended(spark, tmp_path, file_format):
     collection = Collection(spark, str(tmp_path / "collection"), SCHEMA, format=file_format)
