@@ -17,8 +17,10 @@ from aerolag.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+# The share of raw flights that is trained on by default, and the seed that picks them.
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 27
+
 TRAINING_TABLE = "training_features"
 
 

@@ -11,8 +11,8 @@ from aerolag.functions.values import all_finite, all_present
 from aerolag.models.categories import CategoryIndexes
 from aerolag.operators.requests import scorable
 
-NUMBER_COLUMNS = ("dep_delay", "distance", *DAY_FIELDS)
-INPUTS = (*NUMBER_COLUMNS, *CATEGORY_COLUMNS)
+# The slots of the feature vector, in order.
+INPUTS = ("dep_delay", "distance", *DAY_FIELDS, *CATEGORY_COLUMNS)
 
 
 def usable_rows(features: DataFrame, strict: bool = False) -> DataFrame:

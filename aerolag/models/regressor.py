@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aerolag.functions.flights import DAY_FIELDS
 from aerolag.functions.values import all_finite, all_present
 from aerolag.models.inputs import request_inputs
+from aerolag.session import materialize
 from aerolag.sources import files
 
 REGRESSION_INPUTS = ("distance", *DAY_FIELDS, "origin", "dest", "flight_num")
@@ -40,19 +41,21 @@ class DelayRegressor:
 
     @classmethod
     def fit(cls, rows: DataFrame, inputs: Sequence[str] = REGRESSION_INPUTS) -> Self:
-        count, spread = rows.agg(F.count("*"), F.stddev_pop("arr_delay")).first()
+        count, deviation = rows.agg(F.count("*"), F.stddev_pop("arr_delay")).first()
         if not count:
             raise ValueError("There are no usable training rows")
         estimator = LinearRegression(
             labelCol="arr_delay",
             predictionCol="predicted_delay",
             # MLlib measures the penalty per row and in standard deviations of the label.
-            regParam=_PRIOR_ROWS * spread / count,
+            regParam=_PRIOR_ROWS * deviation / count,
             standardization=False,
             solver="l-bfgs",
             tol=1e-4,
         )
-        return cls(tuple(inputs), estimator.fit(_encode(rows, inputs, _HASH_SLOTS)))
+        # MLlib reads its input three times, and hashing is most of what a pass costs.
+        vectors = materialize(_encode(rows, inputs, _HASH_SLOTS).select("arr_delay", "features"))
+        return cls(tuple(inputs), estimator.fit(vectors))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_delay`` to rows that have the model's inputs."""

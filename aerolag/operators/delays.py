@@ -10,6 +10,7 @@ from aerolag.functions.times import iso_date, minute_of_day, month_day
 from aerolag.functions.values import all_present
 from aerolag.operators.ranking import exact_percentiles
 
+# Minutes at which the bars of the site's weather chart begin.
 WEATHER_DELAY_EDGES = (1, 15, 30, 60, 120, 240)
 
 _CLASS_COUNTS = ("early_count", "slightly_early_count", "slightly_late_count", "very_late_count")

@@ -11,7 +11,9 @@ from aerolag.functions.values import all_of, finite_or_null, is_finite, stacked
 from aerolag.operators.joins import attach
 from aerolag.session import materialize
 
+# How far a stored distance may be from the published one before it counts as stale.
 STALE_MILES = 5
+# Minutes and miles per bin when the distributions of numbers are compared.
 DRIFT_BIN_WIDTHS = {"dep_delay": 15, "distance": 250}
 
 

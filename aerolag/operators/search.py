@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from aerolag.functions.values import all_of, words
 from aerolag.operators.ranking import page_of
 
+# Hits per page of the two searches.
 FLIGHT_PAGE_SIZE = 15
 AIRPLANE_PAGE_SIZE = 5
 
+# The fields that each search accepts.
 FLIGHT_TERMS = ("carrier", "flight_date", "origin", "dest", "tail_num", "flight_num")
 AIRPLANE_TERMS = (
     "tail_num",

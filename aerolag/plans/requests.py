@@ -10,6 +10,7 @@ from aerolag.jobs.training import publish_classifier, train_regressor
 from aerolag.operators import messages
 from aerolag.operators.distances import published_distances
 from aerolag.operators.requests import as_queued
+from aerolag.session import spread
 from aerolag.sources.inputs import read_input, read_json_input
 from aerolag.workspace import Workspace
 
@@ -18,7 +19,8 @@ EXAMPLE_DAY = "2024-12-20"
 
 def publish_realtime_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every acceptable form as a request message with its own id."""
-    return requests.publish_forms(Workspace.scratch(spark), *_forms_and_distances(spark, data_dir))
+    forms, distances = _forms_and_distances(spark, data_dir)
+    return requests.publish_forms(Workspace.scratch(spark), spread(forms), distances)
 
 
 def enqueue_batch_requests(spark: SparkSession, data_dir: str) -> DataFrame:

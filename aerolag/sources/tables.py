@@ -92,7 +92,7 @@ class KeyedTable:
     The row with the highest ``version`` column wins, whenever it was written; without such a column the
     latest upsert wins. An upsert costs only the size of its own rows. :meth:`compact` folds the log into a
     new generation, and earlier generations are left for the storage's retention rules to expire. A table
-    whose keys are few can set ``max_batches`` to do that by itself whenever its log gets longer.
+    whose keys are few can set ``max_batches`` to compact itself whenever its log gets longer.
     """
 
     spark: SparkSession
