@@ -1,15 +1,39 @@
 """Each operator with its production parameters over a whole input table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolag.llm.byte_dedup import remove_repeated_bytes
 from aerolag.llm.corpus import whole_text
 from aerolag.llm.decontamination import find_contamination
 from aerolag.llm.mixing import plan_mix
 from aerolag.llm.sharding import assign_shards
+from aerolag.llm.word_dedup import remove_repeated_words
 from aerolag.sources.inputs import read_input
 
 
+def _removed_length() -> Column:
+    return F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much goes with the 50-byte strings of earlier documents, and a digest of what stays."""
+    return remove_repeated_bytes(read_input(spark, data_dir, "documents"), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        _removed_length().alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much goes with the 13-word windows of earlier documents, and a digest of what stays."""
+    return remove_repeated_words(read_input(spark, data_dir, "documents"), window_words=13).select(
+        "doc_id", "n_words", _removed_length().alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item of which it holds four fifths of the five-word shingles."""
     return find_contamination(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))
