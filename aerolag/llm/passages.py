@@ -103,7 +103,8 @@ def suspect_passages(texts: DataFrame, windows: Windows, buckets: int) -> DataFr
     # Sorting makes a task that is run again choose the same stretch to stand for each anchor.
     stretches = texts.sortWithinPartitions(*KEY).mapInArrow(list_stretches, PACKED_SCHEMA)
     spans = stored(spans_by_document(by_bucket(stretches, keep_shared, PACKED_SCHEMA)), "suspect-spans")
-    return stored(texts.join(spans, KEY).mapInArrow(cut_passages, f"{KEY_SCHEMA}, start int, passage binary"), "passages")
+    passages = texts.join(spans, KEY).mapInArrow(cut_passages, f"{KEY_SCHEMA}, start int, passage binary")
+    return stored(passages, "passages")
 
 
 def _split_repeats(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

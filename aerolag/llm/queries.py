@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from aerolag.llm.byte_dedup import remove_repeated_bytes
 from aerolag.llm.corpus import whole_text
 from aerolag.llm.decontamination import find_contamination
+from aerolag.llm.line_dedup import remove_repeated_lines
 from aerolag.llm.mixing import plan_mix
+from aerolag.llm.near_dedup import near_duplicate_classes
+from aerolag.llm.neighbours import nearest_neighbours
 from aerolag.llm.sharding import assign_shards
+from aerolag.llm.toxicity import ToxicityModel, held_out
 from aerolag.llm.word_dedup import remove_repeated_words
 from aerolag.sources.inputs import read_input
 
@@ -34,6 +38,30 @@ def repeated_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without its later copies of runs of two or more lines."""
+    return remove_repeated_lines(read_input(spark, data_dir, "documents"), min_lines=2)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of texts whose five-word shingles align with a similarity of 0.8 or more."""
+    return near_duplicate_classes(read_input(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that has not seen the labels of the held-out fifth."""
+    docs = read_input(spark, data_dir, "documents")
+    model = ToxicityModel.fit(docs, read_input(spark, data_dir, "labels").where(~held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs, ["doc_id"]).select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product that the search finds."""
+    vectors = read_input(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20).neighbours
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item of which it holds four fifths of the five-word shingles."""
     return find_contamination(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))

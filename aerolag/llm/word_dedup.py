@@ -81,8 +81,8 @@ def _steps(block: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     edge = words.grams(width)[words.offsets[passage] + within].view(np.int64)
     entry = np.where(within > 0, np.roll(edge, 1) * 3 + edge | 1, _BRANCHES)
     position = block["start"].to_numpy()[passage] + within
-    steps = records_of(_EDGE, edge=edge, entry=entry, exit=np.roll(entry, -1), position=position, **keys_at(block, passage))
-    return steps, passage
+    keys = keys_at(block, passage)
+    return records_of(_EDGE, edge=edge, entry=entry, exit=np.roll(entry, -1), position=position, **keys), passage
 
 
 def _distinct_edges(steps: np.ndarray) -> np.ndarray:
