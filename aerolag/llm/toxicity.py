@@ -31,6 +31,7 @@ Lexicon = Mapping[tuple[int, str], float]
 
 _FOLDS = 5
 _BLOCK_BYTES = 4 * 1024**2
+_TREE_SETTINGS = {"maxDepth": 3, "maxBins": 128, "stepSize": 0.3, "seed": 0}
 _FAINT_WEIGHT = 1e-6
 _LEXICON_TERMS = 1000
 # A term needs this log-likelihood ratio, and most of the texts that have it must be toxic.
@@ -63,7 +64,7 @@ class ToxicityModel:
         blank = faint.where("label = 0").withColumn("features", array_to_vector(F.lit([0.0] * len(FEATURES))))
         ends = faint.withColumn("probability", array_to_vector(F.array(1.0 - F.col("label"), F.col("label"))))
 
-        booster = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, weightCol="weight", predictionCol="", seed=0)
+        booster = GBTClassifier(maxIter=trees, weightCol="weight", predictionCol="", **_TREE_SETTINGS)
         boosted = booster.fit(blank.union(described.where(F.col("fold") < _FOLDS - 1).select(blank.columns)))
         held_back = boosted.transform(described.where(F.col("fold") == _FOLDS - 1))
         calibration = IsotonicRegression(featuresCol="probability", featureIndex=1, weightCol="weight")
