@@ -86,13 +86,16 @@ class Layout:
         A record is well formed if it is one whole JSON object; otherwise all its columns are null. A field
         that is missing or does not fit its type is null while the others are kept.
         """
-        # The parser stops after the first value. Inside an array, it has to read the text to its end.
-        enclosed = F.concat(F.lit("["), F.col(source).cast("string"), F.lit(",null]"))
+        # The parser stops after the first value. Inside an array, it has to read the text to its end to reach the
+        # seal, which the text cannot forge because it is the text's own hash.
+        text = F.col(source).cast("string")
+        enclosed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}]"))
         by_name = ", ".join(f"`{field.name}`: {field.type.parsed_as}" for field in self.fields)
         by_column = ", ".join(f"`{field.column}`: {field.type.parsed_as}" for field in self.fields)
-        values = F.from_json(enclosed, f"array<struct<{by_name}>>", {"allowSingleQuotes": "false"})
-        parsed = rows.withColumn("_values", values.cast(f"array<struct<{by_column}>>")).withColumn(
-            "_record", F.when(F.size("_values") == 2, F.get("_values", 0))
+        values = F.from_json(enclosed, f"array<struct<{by_name}, _seal: bigint>>", {"allowSingleQuotes": "false"})
+        sealed = F.get("_values", 1)["_seal"] == F.xxhash64(text)
+        parsed = rows.withColumn("_values", values.cast(f"array<struct<{by_column}, _seal: bigint>>")).withColumn(
+            "_record", F.when(sealed, F.get("_values", 0))
         )
         record = F.col("_record")
         decoded = F.struct(

@@ -12,7 +12,8 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
+_MINUTE = r"[T ][0-9]{2}:[0-9]{2}"
+_TIME = _MINUTE + r":[0-9]{2}(?:\.[0-9]+)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 _CLOCK_DIGITS = r"\A[0-9]{1,4}\z"
 _VALID_CLOCK = r"\A(?:(?:[01]?[0-9]|2[0-3])?[0-5][0-9]|24[0-9]{2}|[0-9])\z"
@@ -25,11 +26,13 @@ def iso_date(text: Column) -> Column:
 
 
 def iso_instant(text: Column) -> Column:
-    """The instant of ISO text, else null. Text without a zone is UTC, and a bare date is its midnight."""
+    """The instant of ISO text, else null. Without a zone it is UTC, and seconds or the whole time may be absent."""
     zoned = (
         F.when(text.rlike(rf"{_DATE}{_TIME}{_ZONE}\z"), text)
         .when(text.rlike(rf"{_DATE}{_TIME}\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(rf"{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.rlike(rf"{_DATE}{_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(rf"{_DATE}{_MINUTE}{_ZONE}\z"), F.regexp_replace(text, _DATE + _MINUTE, "$0:00"))
     )
     return zoned.try_cast("timestamp")
 

@@ -17,6 +17,7 @@ def utc(instant: str) -> str:
 
 def iso_instant(text: str) -> str:
     day, time = "[0-9]{4}-[0-9]{2}-[0-9]{2}", r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
+    text = rf"regexp_replace({text}, '^(.{{11}}[0-9]{{2}}:[0-9]{{2}})($|[Z+-])', '\1:00\2')"
     zone = "(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
     return (
         f"CASE WHEN regexp_full_match({text}, '{day}{time}{zone}') "

@@ -20,6 +20,7 @@ def test_only_one_whole_object_is_well_formed(spark):
     whole = '{"Name": "a"}'
     texts = [None, "", "ping", "null", "5", '"a"', whole[:-1], f"[{whole}]", "{'Name': 'a'}"]
     texts += [whole + " x", whole + whole, f"{whole},{whole}", whole + "]", whole + ",1]", '{"Name": "a", "Count":']
+    texts += [f"{whole},{whole}]", f"{whole},null] junk", whole + ',{"_seal": 0}]']
     assert decode(spark, texts) == [MALFORMED] * len(texts)
     assert decode(spark, ["{}", f" {whole}\t"]) == [(True, None, None, None), (True, "a", None, None)]
 
@@ -77,3 +78,9 @@ def test_filters_do_not_parse_the_text_again(spark):
     texts = spark.range(3).selectExpr("string(id) AS text")
     filtered = SAMPLE.decode(texts, "text").where("well_formed AND name <> '' AND size > count")
     assert physical_plan(filtered).count("from_json") == 1
+
+
+def test_an_instant_may_lack_its_seconds(spark):
+    stamps = ["2024-12-20T10:00", "2024-12-20 10:00Z", "2024-12-20T15:30+05:30"]
+    decoded = decode(spark, [json.dumps({"Timestamp": stamp}) for stamp in stamps], layouts.REQUEST.only("requested_at"))
+    assert decoded == [(True, instant("2024-12-20T10:00"))] * len(stamps)
