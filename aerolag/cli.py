@@ -1,25 +1,28 @@
 """The command line: one subcommand per job, for a scheduler or ``spark-submit`` to call."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from aerolag.jobs import daily, distances, features, legs, requests, training
+from aerolag.jobs import daily, deployment, distances, features, legs, requests, training
 from aerolag.jobs.site import SiteSummaries
 from aerolag.models.regressor import REGRESSION_INPUTS
-from aerolag.models.shipped import ShippedModel, ship
+from aerolag.models.shipped import Scorer, load_shipped, ship
 from aerolag.models.store import classifier_store
 from aerolag.operators import search
+from aerolag.operators.messages import RESPONSE_TABLE_SCHEMA
 from aerolag.plans import distances as distance_plans
 from aerolag.plans import features as feature_plans
-from aerolag.plans import flights, models, monitoring, site, streams
+from aerolag.plans import flights, models, monitoring, shipped, site, streams
 from aerolag.plans import requests as request_plans
-from aerolag.session import build_session
+from aerolag.session import build_session, is_single_machine
 from aerolag.sources.inputs import read_input, stream_input
 from aerolag.sources.jsonl import read_numbered_lines
+from aerolag.sources.tables import Collection
 from aerolag.sources.topics import FolderTopic, KafkaTopic, Topic
 from aerolag.streaming.deadlines import DeadlineWatch
 from aerolag.streaming.intake import FormEnricher, MessageScreen, RequestArchiver
@@ -31,7 +34,7 @@ from aerolag.workspace import Workspace
 
 PLANS = {
     name: function
-    for module in (distance_plans, feature_plans, flights, models, monitoring, request_plans, site, streams)
+    for module in (distance_plans, feature_plans, flights, models, monitoring, request_plans, shipped, site, streams)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -129,6 +132,16 @@ def ship_model(workspace: Workspace, args: Arguments) -> None:
     ship(classifier_store(workspace).load().model, args.folder)
 
 
+def deploy_model(workspace: Workspace, args: Arguments) -> None:
+    """Make shipped stages the deployed model."""
+    deployment.deploy(workspace, args.folder)
+
+
+def challenge_model(workspace: Workspace, args: Arguments) -> None:
+    """Retrain, and deploy the new model if it predicts flown legs better than the deployed one."""
+    deployment.challenge(workspace, _input(workspace, args, "training_features"), _input(workspace, args, "flights"))
+
+
 def publish_forms(workspace: Workspace, args: Arguments) -> None:
     """Publish submitted forms as request messages."""
     forms, known = _input(workspace, args, "request_forms"), distances.distance_table(workspace).read()
@@ -146,23 +159,34 @@ def enqueue(workspace: Workspace, args: Arguments) -> None:
 
 def fetch_days(workspace: Workspace, args: Arguments) -> None:
     """Extract the queued requests of some days into their folders."""
-    daily.fetch_days(workspace, requests.request_queue(workspace).read(), args.days)
+    daily.fetch_days(workspace, _queue(workspace, args), args.days)
 
 
 def score_days(workspace: Workspace, args: Arguments) -> None:
     """Score the request folders of some days."""
-    model = ShippedModel.load(workspace.spark, args.shipped_model) if args.shipped_model else None
-    daily.score_days(workspace, args.days, model, RequestArchiver(workspace).archive if args.archive else None)
+    source = RequestArchiver(workspace).archive if args.archive else None
+    daily.score_days(workspace, args.days, _shipped_model(workspace, args), source)
 
 
 def load_days(workspace: Workspace, args: Arguments) -> None:
     """Append the result folders of some days to the results collection."""
-    daily.load_days(workspace, args.days)
+    daily.load_days(workspace, args.days, _results(workspace, args))
 
 
 def backfill(workspace: Workspace, args: Arguments) -> None:
-    """Fetch, score and load every queued day in a range that is not finished yet."""
-    daily.backfill(workspace, requests.request_queue(workspace).read(), args.first_day, args.last_day)
+    """Fetch, score and load every queued day in a range that is new or has changed."""
+    model, results = _shipped_model(workspace, args), _results(workspace, args)
+    daily.backfill(workspace, _queue(workspace, args), args.first_day, args.last_day, model=model, collection=results)
+
+
+def show_results(workspace: Workspace, args: Arguments) -> None:
+    """Print the top of one day's page of the results collection."""
+    daily.results_page(_results(workspace, args), args.day).show(truncate=False)
+
+
+def status(workspace: Workspace, args: Arguments) -> None:
+    """Print whether a real-time request has been answered, from the table of the latest-responses job."""
+    LatestResponses(workspace).poll(args.request_id).show(truncate=False)
 
 
 def stream(workspace: Workspace, args: Arguments) -> None:
@@ -172,7 +196,11 @@ def stream(workspace: Workspace, args: Arguments) -> None:
         "request_messages": _topic(workspace, args, args.requests),
         "response_messages": _topic(workspace, args, args.responses),
     }
-    job = kind(workspace, topics["response_messages"], args.echo) if issubclass(kind, Responder) else kind(workspace)
+    if issubclass(kind, Responder):
+        mirror = _store(Collection(workspace.spark, None, RESPONSE_TABLE_SCHEMA), args.mirror) if args.mirror else None
+        job = kind(workspace, topics["response_messages"], args.echo, mirror, args.shipped_model)
+    else:
+        job = kind(workspace)
     inputs = [
         topics[name].subscribe() if topics.get(name) else stream_input(workspace.spark, args.data_dir, name)
         for name in kind.inputs
@@ -218,7 +246,30 @@ def _feature_file(workspace: Workspace, args: Arguments) -> str:
 def _topic(workspace: Workspace, args: Arguments, name: str | None) -> Topic | None:
     if name is None:
         return None
-    return KafkaTopic(workspace.spark, args.kafka, name) if args.kafka else FolderTopic(workspace.spark, name)
+    spark, options = workspace.spark, dict(args.topic_options)
+    return KafkaTopic(spark, args.kafka, name, options) if args.kafka else FolderTopic(spark, name, options)
+
+
+def _shipped_model(workspace: Workspace, args: Arguments) -> Scorer | None:
+    return load_shipped(workspace.spark, args.shipped_model, args.strict).model if args.shipped_model else None
+
+
+def _queue(workspace: Workspace, args: Arguments) -> DataFrame:
+    return _store(requests.request_queue(workspace), args.queue).read()
+
+
+def _results(workspace: Workspace, args: Arguments) -> Collection:
+    return _store(daily.result_collection(workspace), args.results)
+
+
+def _store(default: Collection, terms: Sequence[tuple[str, str]]) -> Collection:
+    """The collection as it is, or behind the ``format``, ``path`` and connector options that the terms give."""
+    if not terms:
+        return default
+    options = dict(terms)
+    kind, path = options.pop("format", default.format), options.pop("path", None)
+    partition_by = default.partition_by if path else ()
+    return dataclasses.replace(default, path=path, format=kind, options=options, partition_by=partition_by)
 
 
 def _term(text: str) -> tuple[str, str]:
@@ -230,7 +281,7 @@ def _term(text: str) -> tuple[str, str]:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aerolag", description="Flight-delay analytics and prediction on Spark.")
-    parser.add_argument("--base-path", default="workspace", help="where jobs keep their tables and models")
+    parser.add_argument("--base-path", help="where jobs keep their tables and models; on one machine, ./workspace")
     parser.add_argument("--data-dir", default=".", help="the folder of input tables")
     parser.add_argument("--namespace", default=Workspace.namespace, help="the namespace of catalog tables")
     parser.add_argument("--table-format", default=Workspace.table_format, help="the format of catalog tables")
@@ -241,6 +292,9 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    def settings(of_command: argparse.ArgumentParser, option: str, meaning: str) -> None:
+        of_command.add_argument(option, nargs="+", type=_term, default=(), metavar="NAME=VALUE", help=meaning)
+
     extracting = command(extract_features)
     extracting.add_argument("--fraction", type=float, default=features.SAMPLE_FRACTION)
     extracting.add_argument("--seed", type=int, default=features.SAMPLE_SEED)
@@ -257,33 +311,46 @@ def build_parser() -> argparse.ArgumentParser:
     command(tune).add_argument("--depths", type=int, nargs="+", default=training.TUNED_DEPTHS)
     command(train_regressor).add_argument("--inputs", nargs="+", default=REGRESSION_INPUTS)
     command(ship_model).add_argument("folder", help="a new folder for the stages")
+    command(deploy_model).add_argument("folder", help="a folder of MLlib stages or of stage tables")
 
     loading = command(load_distances)
     loading.add_argument("--file", help="a JSON Lines file")
     loading.add_argument("--strict", action="store_true", help="fail on a bad line")
-    for without_options in (export_distances, refresh_distances, merge_reports, rebuild_site):
+    for without_options in (export_distances, refresh_distances, merge_reports, rebuild_site, challenge_model):
         command(without_options)
 
     command(enqueue).add_argument("source", choices=["forms", "tasks"])
     fetching, scoring, collecting = command(fetch_days), command(score_days), command(load_days)
     for by_day in (fetching, scoring, collecting):
         by_day.add_argument("days", nargs="+", help="ISO dates or timestamps")
-    scoring.add_argument("--shipped-model", help="a folder of MLlib stages to use instead of the current model")
     scoring.add_argument("--archive", action="store_true", help="score the archive of the request topic")
     backfilling = command(backfill)
     backfilling.add_argument("--first-day")
     backfilling.add_argument("--last-day")
+    showing = command(show_results)
+    showing.add_argument("day", help="an ISO date or timestamp")
+    for reading_queue in (fetching, backfilling):
+        settings(reading_queue, "--queue", "format, path and options of the store of queued requests")
+    for using_results in (collecting, backfilling, showing):
+        settings(using_results, "--results", "format, path and options of the results collection")
+    for scoring_days in (scoring, backfilling):
+        scoring_days.add_argument("--strict", action="store_true", help="fail on a value that shipped stages never saw")
 
     publishing, streaming = command(publish_forms), command(stream)
     for with_topics in (publishing, streaming):
         with_topics.add_argument("--requests", help="the request topic: a folder, or a name with --kafka")
         with_topics.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+        settings(with_topics, "--topic-options", "options such as maxOffsetsPerTrigger or startingOffsets")
     publishing.add_argument("--strict", action="store_true", help="fail on an unknown route")
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("--responses", help="the response topic: a folder, or a name with --kafka")
     streaming.add_argument("--every", default=DEFAULT_PERIOD, help="the period of micro-batches")
     streaming.add_argument("--catch-up", action="store_true", help="end after the input that has arrived")
     streaming.add_argument("--echo", action="store_true", help="print each batch of answers")
+    settings(streaming, "--mirror", "format, path and options of a store that also gets the response table")
+    for with_model in (scoring, backfilling, streaming):
+        with_model.add_argument("--shipped-model", help="stages, or their deployment, to use instead of the own model")
+    command(status).add_argument("request_id")
     command(compact).add_argument("job", nargs="?", choices=STREAM_JOBS)
 
     finding = command(find)
@@ -297,7 +364,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("aerolag").setLevel(logging.INFO)
-    args.run(Workspace(build_session(), args.base_path, args.namespace, args.table_format), args)
+    spark = build_session()
+    if not args.base_path and not is_single_machine(spark):
+        parser.error("on a cluster, --base-path must name a folder that all executors share")
+    args.run(Workspace(spark, args.base_path or "workspace", args.namespace, args.table_format), args)

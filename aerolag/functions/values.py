@@ -77,3 +77,9 @@ def name_uuid(name: Column) -> Column:
     """A well-formed UUID that is fixed by a name, so retries and replays assign the same one."""
     groups = r"\A(.{8})(.{4})(.{3})(.{3})(.{12}).*"
     return F.regexp_replace(F.sha2(name, 256), groups, "$1-$2-4$3-a$4-$5")
+
+
+def checksum(columns: Iterable[str]) -> Column:
+    """An aggregate that tells whether a set of rows has changed, in whatever order they come."""
+    values = [part for column in columns for part in (F.col(column), F.col(column).isNull())]
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(28,0)")))

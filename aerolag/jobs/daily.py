@@ -11,20 +11,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag import layouts
+from aerolag.functions.flights import delay_label
 from aerolag.functions.times import parse_day, utc_date, within_days
-from aerolag.models.classifier import DelayClassifier
-from aerolag.models.shipped import ShippedModel
+from aerolag.functions.values import checksum
+from aerolag.models.shipped import Scorer
 from aerolag.models.store import classifier_store
 from aerolag.operators.requests import accepted, check_requests, rejected
 from aerolag.session import cached
 from aerolag.sources.jsonl import DayFolders
-from aerolag.sources.tables import AppendLog, Collection, literal_rows
+from aerolag.sources.tables import Collection, KeyedTable, literal_rows
 from aerolag.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 Day = str | dt.date
 
+RESULT_SCHEMA = f"result_day date, {layouts.DAILY_RESULT.schema}"
+
+_FINISHED_SCHEMA = "day date, checksum string"
+
 
 def request_folders(workspace: Workspace) -> DayFolders:
     return DayFolders(workspace.spark, workspace.path("daily", "requests"), layouts.QUEUED_REQUEST)
@@ -40,12 +45,12 @@ def unscorable_folders(workspace: Workspace) -> DayFolders:
 
 def result_collection(workspace: Workspace) -> Collection:
     """The results that the site reads."""
-    schema = f"result_day date, {layouts.DAILY_RESULT.schema}"
-    return Collection(workspace.spark, workspace.path("daily", "collection"), schema, ["result_day"])
+    return Collection(workspace.spark, workspace.path("daily", "collection"), RESULT_SCHEMA, ["result_day"])
 
 
-def finished_days(workspace: Workspace) -> AppendLog:
-    return AppendLog(workspace.spark, workspace.path("daily", "finished"), "day date")
+def finished_days(workspace: Workspace) -> KeyedTable:
+    """The days that a backfill has loaded, each with a checksum of the requests that it had then."""
+    return KeyedTable(workspace.spark, workspace.path("daily", "checksums"), _FINISHED_SCHEMA, ["day"])
 
 
 def fetch_days(workspace: Workspace, queue: DataFrame, days: Iterable[Day]) -> None:
@@ -59,7 +64,7 @@ def fetch_days(workspace: Workspace, queue: DataFrame, days: Iterable[Day]) -> N
 def score_days(
     workspace: Workspace,
     days: Iterable[Day],
-    model: DelayClassifier | ShippedModel | None = None,
+    model: Scorer | None = None,
     source: DayFolders | None = None,
 ) -> None:
     """Replace the result folders of some days, setting aside the requests that cannot be scored.
@@ -78,32 +83,42 @@ def load_days(workspace: Workspace, days: Iterable[Day], collection: Collection
     (collection or result_collection(workspace)).append(_results(workspace, _parse_days(days)))
 
 
+def results_page(collection: Collection, day: Day) -> DataFrame:
+    """The stored results of the requests made on a UTC day, with their ``delay_label``. Nothing is scored."""
+    results = collection.read().where(F.col("result_day") == parse_day(day))
+    return results.withColumn("delay_label", delay_label(F.col("prediction")))
+
+
 def backfill(
     workspace: Workspace,
     queue: DataFrame,
     first_day: Day | None = None,
     last_day: Day | None = None,
     days_per_pass: int = 62,
+    model: Scorer | None = None,
+    collection: Collection | None = None,
 ) -> list[dt.date]:
-    """Fetch, score and load the request days in a range that are not finished yet, and return them.
+    """Fetch, score and load the request days in a range that are new or have changed, and return them.
 
-    Days are marked finished after each pass. A pass replaces its days everywhere, the collection included,
-    so repeating one that was stopped doubles nothing.
+    Days are marked finished after each pass, but a late request opens its day again. A pass replaces its days
+    everywhere, the collection included, so neither that nor repeating a stopped pass doubles anything.
     """
     queue = queue.where(
         within_days(F.col("requested_at"), first_day and parse_day(first_day), last_day and parse_day(last_day))
     )
-    requested = queue.select(utc_date(F.col("requested_at")).alias("day"))
-    pending = sorted(row.day for row in requested.distinct().subtract(finished_days(workspace).read()).collect())
+    requested = queue.groupBy(utc_date(F.col("requested_at"))).agg(checksum(layouts.QUEUED_REQUEST.columns))
+    checksums = dict(requested.subtract(finished_days(workspace).read()).collect())
+    pending = sorted(checksums)
     if not pending:
         return []
-    model = classifier_store(workspace).load().model
+    model = model or classifier_store(workspace).load().model
     for start in range(0, len(pending), days_per_pass):
         days = pending[start : start + days_per_pass]
         fetch_days(workspace, queue, days)
         score_days(workspace, days, model)
-        result_collection(workspace).replace_partitions(_results(workspace, days))
-        finished_days(workspace).append(literal_rows(workspace.spark, [(day,) for day in days], "day date"))
+        (collection or result_collection(workspace)).replace_partitions(_results(workspace, days))
+        marks = [(day, checksums[day]) for day in days]
+        finished_days(workspace).upsert(literal_rows(workspace.spark, marks, _FINISHED_SCHEMA))
         log.info("Finished %d request days from %s to %s", len(days), days[0], days[-1])
     return pending
 

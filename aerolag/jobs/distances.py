@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from aerolag import layouts
 from aerolag.functions.flights import ROUTE_KEY
 from aerolag.operators import distances
+from aerolag.operators.joins import table_bytes
 from aerolag.operators.requests import accepted, rejected
-from aerolag.session import cached
+from aerolag.session import cached, materialize
 from aerolag.sources.jsonl import read_jsonl, write_jsonl
-from aerolag.sources.tables import SHORT_LOG, AppendLog, KeyedTable
+from aerolag.sources.tables import AppendLog, KeyedTable
 from aerolag.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -18,7 +19,23 @@ log = logging.getLogger(__name__)
 
 def distance_table(workspace: Workspace) -> KeyedTable:
     path = workspace.path("distances", "table")
-    return KeyedTable(workspace.spark, path, layouts.DISTANCE.schema, ROUTE_KEY, max_batches=SHORT_LOG)
+    return KeyedTable(workspace.spark, path, layouts.DISTANCE.schema, ROUTE_KEY)
+
+
+class CurrentDistances:
+    """The distance table for a long-running job, which reads and measures it again only after it has changed."""
+
+    def __init__(self, workspace: Workspace) -> None:
+        self._table = distance_table(workspace)
+        self._measured: dict[tuple[int, int], tuple[DataFrame, int]] = {}
+
+    def get(self) -> tuple[DataFrame, int]:
+        """The rows and their size in bytes."""
+        revision = self._table.revision()
+        if revision not in self._measured:
+            rows = materialize(self._table.read())
+            self._measured = {revision: (rows, table_bytes(rows))}
+        return self._measured[revision]
 
 
 def bad_distance_lines(workspace: Workspace) -> AppendLog:
@@ -37,7 +54,7 @@ def export_distances(workspace: Workspace, flights: DataFrame) -> DataFrame:
     """
     path = distance_export_path(workspace)
     routes = distances.route_distances(flights)
-    write_jsonl(routes, path, layouts.DISTANCE, order=["distance", *ROUTE_KEY], file_count=1)
+    write_jsonl(routes, path, layouts.DISTANCE, order=["distance", *ROUTE_KEY], single_file=True)
     return read_jsonl(workspace.spark, path, layouts.DISTANCE)
 
 

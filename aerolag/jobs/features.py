@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aerolag import layouts
 from aerolag.operators.features import FEATURE_ORDER, sample_rows, select_features, with_known_delays
-from aerolag.session import task_count
+from aerolag.session import materialize
 from aerolag.sources.catalog import replace_table
 from aerolag.sources.files import replaceable
 from aerolag.sources.inputs import with_row_key
@@ -52,14 +52,15 @@ def build_features(
     single_file: bool = False,
 ) -> DataFrame:
     """Replace the sorted, bzip2-compressed feature export, and return its rows with their ``flight_id``."""
-    features = extract_features(flights, fraction, seed)
+    # Sorting reads its input twice and the caller once more, but the raw flights are scanned only here.
+    features = materialize(extract_features(flights, fraction, seed))
     write_jsonl(
         features,
         feature_export_path(workspace),
         layouts.FEATURES,
         # The row key lets the sort split a much repeated leg among tasks.
         order=[*FEATURE_ORDER, "row_key"],
-        file_count=1 if single_file else task_count(flights),
+        single_file=single_file,
         compression="bzip2",
     )
     return features.drop("row_key")

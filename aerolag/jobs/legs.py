@@ -14,7 +14,7 @@ _LEG_SCHEMA = (
 
 
 def leg_table(workspace: Workspace) -> KeyedTable:
-    return KeyedTable(workspace.spark, workspace.path("legs"), _LEG_SCHEMA, LEG_KEY, version="flight_id")
+    return KeyedTable(workspace.spark, workspace.path("legs"), _LEG_SCHEMA, LEG_KEY, version="flight_id", buckets=32)
 
 
 def incomplete_reports(workspace: Workspace) -> AppendLog:

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 
 from aerolag.operators import delays, fleets
 from aerolag.operators.keys import lookup
-from aerolag.sources.files import replaceable
+from aerolag.sources.files import FolderSeries
 from aerolag.workspace import Workspace
 
 
 @dataclass(frozen=True)
 class SiteSummaries:
-    """Each ``rebuild_*`` replaces one summary. Files are sorted by key, so a fetch skips most row groups."""
+    """Each ``rebuild_*`` writes a new version of one summary, and the old one is served until that is whole.
+
+    Files are sorted by key, so a fetch skips most row groups. Lists that grow with the data are stored in pages.
+    """
 
     workspace: Workspace
 
@@ -31,31 +34,44 @@ class SiteSummaries:
     def rebuild_histories(self, flights: DataFrame) -> None:
         self._replace("history_pages", fleets.history_pages(flights), "tail_num", "page")
 
+    def history_pages(self) -> DataFrame:
+        return self._read("history_pages")
+
     def histories(self) -> DataFrame:
-        return fleets.whole_histories(self._read("history_pages"))
+        return fleets.whole_histories(self.history_pages())
 
     def history(self, tail_num: str) -> DataFrame:
         return lookup(self.histories(), tail_num=tail_num)
 
     def history_page(self, tail_num: str, page: int) -> DataFrame:
         """Part of a history, counted from 1, for airplanes whose whole record would be unwieldy."""
-        return lookup(self._read("history_pages"), tail_num=tail_num, page=page)
+        return lookup(self.history_pages(), tail_num=tail_num, page=page)
 
     def rebuild_fleets(self, flights: DataFrame) -> None:
-        self._replace("fleets", fleets.fleets(flights), "carrier")
+        self._replace("fleet_pages", fleets.fleet_pages(flights), "carrier", "page")
+
+    def fleet_pages(self) -> DataFrame:
+        return self._read("fleet_pages")
 
     def fleets(self) -> DataFrame:
-        return self._read("fleets")
+        return fleets.whole_fleets(self.fleet_pages())
 
     def fleet(self, carrier: str) -> DataFrame:
         return lookup(self.fleets(), carrier=carrier)
 
+    def fleet_page(self, carrier: str, page: int) -> DataFrame:
+        return lookup(self.fleet_pages(), carrier=carrier, page=page)
+
     def profile(self, airlines: DataFrame, carrier: str) -> DataFrame:
         return fleets.airline_profiles(lookup(airlines, carrier_code=carrier), self.fleet(carrier))
 
     def _replace(self, name: str, rows: DataFrame, *key: str) -> None:
-        path = replaceable(self.workspace.spark, self.workspace.path("site", name))
-        rows.sortWithinPartitions(*key).write.parquet(path, mode="overwrite")
+        self._versions(name).commit(rows.sortWithinPartitions(*key).write.mode("overwrite").parquet)
 
     def _read(self, name: str) -> DataFrame:
-        return self.workspace.spark.read.parquet(self.workspace.path("site", name))
+        if not (latest := self._versions(name).latest()):
+            raise FileNotFoundError(f"The summary {name} has not been built yet")
+        return self.workspace.spark.read.parquet(latest)
+
+    def _versions(self, name: str) -> FolderSeries:
+        return FolderSeries(self.workspace.spark, self.workspace.path("site", name))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerolag import layouts
 from aerolag.functions.flights import CLASSES
+from aerolag.functions.values import checksum
 from aerolag.jobs.features import SAMPLE_SEED, extract_features, import_features
 from aerolag.models.classifier import DelayClassifier, ForestSettings, TrainingSet
 from aerolag.models.evaluation import Confusion, FoldResult, best_depth, cross_validate, score_labelled
@@ -20,6 +21,7 @@ from aerolag.models.regressor import REGRESSION_INPUTS, DelayRegressor, regressi
 from aerolag.models.store import Published, classifier_store, regressor_store
 from aerolag.operators.features import null_profile
 from aerolag.session import cached
+from aerolag.sources.catalog import read_table
 from aerolag.sources.files import Marker, replaceable
 from aerolag.sources.jsonl import read_delivered_jsonl
 from aerolag.sources.tables import AppendLog, column_names, literal_rows
@@ -107,7 +109,7 @@ def _record_run(
 
 
 def train_from_table(workspace: Workspace, table: str, settings: ForestSettings = ForestSettings()) -> TrainingRun:
-    return train(workspace, workspace.spark.table(table), table, settings)
+    return train(workspace, read_table(workspace, table), table, settings)
 
 
 def train_from_file(workspace: Workspace, path: str, settings: ForestSettings = ForestSettings()) -> TrainingRun:
@@ -127,12 +129,13 @@ def train_from_flights(
 ) -> TrainingRun:
     """Write the features of raw flights and train from what was written.
 
-    The features stay marked as waiting until training succeeds, so a rerun after a failure does not extract
-    them again. They are handed over as Parquet, which both sides handle far faster than the bzip2 export.
+    The features stay marked as waiting until training succeeds, so a rerun after a failure extracts them
+    again only if the flights have changed. They are handed over as Parquet, which both sides handle far faster
+    than the bzip2 export.
     """
     path = workspace.path("features", "extracted")
     waiting = Marker(workspace.spark, workspace.path("features", "awaiting_training"))
-    extraction = f"fraction={float(fraction)} seed={seed}"
+    extraction = f"fraction={float(fraction)} seed={seed} flights={flights.agg(checksum(flights.columns)).first()[0]}"
     if waiting.get() != extraction:
         waiting.clear()
         features = extract_features(flights, fraction, seed).select(layouts.FEATURES.columns)

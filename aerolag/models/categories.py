@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from aerolag.functions.values import stacked
 from aerolag.operators.joins import attach, row_bytes
 from aerolag.operators.ranking import with_positions
-from aerolag.session import materialize, max_broadcast_bytes
+from aerolag.session import materialize
 from aerolag.sources import files
+from aerolag.sources.tables import no_rows
 
 _SCHEMA = "column_name string, category string, row_count bigint, category_index double"
 
@@ -38,13 +39,20 @@ class CategoryIndexes:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         """Number each column's values from 0 by falling frequency, ties by code point, in one scan."""
+        if not columns:
+            return cls(no_rows(rows.sparkSession, _SCHEMA), {})
         values = rows.select(stacked({name: F.col(name) for name in columns}).alias("column_name", "category"))
         counts = materialize(values.dropna().groupBy(values.columns).agg(F.count("*").alias("row_count")))
-        sizes = counts.groupBy("column_name").agg(F.count("*"), F.sum("row_count"), F.sum(row_bytes(counts)))
-        found = {name: Vocabulary(*size) for name, *size in sizes.collect()}
         ranked = with_positions(counts, ["column_name"], [F.desc("row_count"), "category"])
         table = ranked.select(*counts.columns, (F.col("position") - 1).cast("double").alias("category_index"))
-        return cls(materialize(table), {name: found.get(name, Vocabulary()) for name in columns})
+        return cls.of(materialize(table), columns)
+
+    @classmethod
+    def of(cls, table: DataFrame, columns: Sequence[str]) -> Self:
+        """Measure a table of categories that are already numbered."""
+        sizes = table.groupBy("column_name").agg(F.count("*"), F.sum("row_count"), F.sum(row_bytes(table)))
+        found = {name: Vocabulary(*size) for name, *size in sizes.collect()}
+        return cls(table, {name: found.get(name, Vocabulary()) for name in columns})
 
     def apply(self, rows: DataFrame, strict: bool = False) -> DataFrame:
         """Add ``<column>_index``. An unseen value gets the first spare index, or fails the job if strict."""
@@ -59,9 +67,9 @@ class CategoryIndexes:
             rows = attach(rows, known, [name], vocabulary.size_bytes).withColumn(index, F.coalesce(index, unseen))
         return rows
 
-    def labels(self, column: str) -> list[str]:
-        """A column's values in index order, provided that they are few enough to be held in one process."""
-        if self.vocabularies[column].size_bytes > max_broadcast_bytes(self.table.sparkSession):
+    def labels(self, column: str, max_bytes: int) -> list[str]:
+        """A column's values in index order, provided that they take at most ``max_bytes`` in this process."""
+        if self.vocabularies[column].size_bytes > max_bytes:
             raise ValueError(f"{column} has too many values to list: {self.vocabularies[column].categories}")
         known = self.table.where(F.col("column_name") == column).select("category_index", "category")
         return [category for _, category in sorted(known.collect())]

@@ -16,6 +16,7 @@ from aerolag.models.categories import CategoryIndexes
 from aerolag.models.inputs import INPUTS, feature_array, request_inputs, slot_column, with_delay_class
 from aerolag.session import materialize
 from aerolag.sources import files
+from aerolag.sources.inputs import stored_position
 
 FEATURES_COLUMN = "features"
 LABEL_COLUMN = "delay_class"
@@ -29,11 +30,10 @@ _COPIES_PER_CHUNK = 20_000
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``max_bins`` is a ceiling: a fit uses only as many bins as its widest category column needs."""
+    """The number of bins is no setting: a fit uses as many as its widest category column has values."""
 
     num_trees: int = 20
     max_depth: int = 5
-    max_bins: int = 4657
     max_memory_mb: int = 1024
     seed: int = 1
 
@@ -53,9 +53,12 @@ class TrainingSet:
         row_count = indexes.vocabularies["route"].rows
         if not row_count:
             raise ValueError("There are no usable training rows")
-        numbers = with_delay_class(indexes.apply(rows)).select(LABEL_COLUMN, *map(slot_column, INPUTS))
+        # Bootstrap draws go by partition and order, so both follow from a key that no cluster setting changes.
+        # The place in the file spreads a much repeated row over many partitions.
+        keyed = rows.withColumn("_key", F.xxhash64(*rows.columns, F.floor(stored_position(rows) / _COPIES_PER_CHUNK)))
+        numbers = with_delay_class(indexes.apply(keyed)).select("_key", LABEL_COLUMN, *map(slot_column, INPUTS))
         partitions = max(_MIN_PARTITIONS, math.ceil(row_count / _ROWS_PER_PARTITION))
-        arranged = _arranged_by_value(numbers, partitions)
+        arranged = numbers.repartition(partitions, "_key").sortWithinPartitions("_key")
         vectors = arranged.select(LABEL_COLUMN, array_to_vector(feature_array()).alias(FEATURES_COLUMN))
         return cls(materialize(vectors), indexes, row_count)
 
@@ -71,12 +74,10 @@ class DelayClassifier:
     def fit(cls, training: TrainingSet, settings: ForestSettings = ForestSettings()) -> Self:
         """Fit a forest with Gini impurity and bootstrap.
 
-        Trees split a category column into sets of values, which takes one bin per value and one for unseen
-        ones. A column with more values than there can be bins is split on its frequency rank instead.
+        Trees split a category column into sets of values, which takes one bin per value however many there are.
+        The spare index of unseen values needs no bin: it follows the larger set at every split.
         """
-        available = min(settings.max_bins, training.row_count)
-        widths = {name: size.categories + 1 for name, size in training.indexes.vocabularies.items()}
-        nominal = {name: width for name, width in widths.items() if width <= available}
+        nominal = {name: size.categories for name, size in training.indexes.vocabularies.items()}
         vectors = training.vectors.withMetadata(FEATURES_COLUMN, _vector_metadata(nominal)).withMetadata(
             LABEL_COLUMN, {"ml_attr": {"type": "nominal", "num_vals": len(CLASS_EDGES) + 1}}
         )
@@ -136,23 +137,6 @@ class DelayClassifier:
         return cls(indexes, RandomForestClassificationModel.load(f"{path}/forest"))
 
 
-def _arranged_by_value(rows: DataFrame, partitions: int) -> DataFrame:
-    """The same rows, in partitions and an order that follow from their values alone.
-
-    Bootstrap draws go by partition and order, so this makes equal data give an equal forest on any cluster.
-    Copies travel as counts, in chunks that spread a much repeated row over many partitions.
-    """
-    copies, first = F.col("_copies"), F.col("_first")
-    chunks = (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
-    )
-    arranged = chunks.repartition(partitions, *chunks.columns).sortWithinPartitions(chunks.columns)
-    numbers = F.sequence(first, F.least(first + (_COPIES_PER_CHUNK - 1), copies))
-    return arranged.withColumn("_copy", F.explode(numbers)).select(rows.columns)
-
-
 def _manifest() -> dict[str, Sequence]:
     return {"class_edges": list(CLASS_EDGES), "inputs": list(INPUTS)}
 

@@ -49,13 +49,21 @@ class Confusion(NamedTuple):
     def rows(self) -> int:
         return sum(self.counts.values())
 
+    @property
+    def correct_rows(self) -> int:
+        return sum(map(self.correct, CLASSES))
+
+    @property
+    def majority_rows(self) -> int:
+        return max(map(self.actual, CLASSES))
+
     @property
     def accuracy(self) -> float | None:
-        return sum(map(self.correct, CLASSES)) / self.rows if self.rows else None
+        return self.correct_rows / self.rows if self.rows else None
 
     @property
     def majority_share(self) -> float | None:
-        return max(map(self.actual, CLASSES)) / self.rows if self.rows else None
+        return self.majority_rows / self.rows if self.rows else None
 
     def actual(self, number: float) -> int:
         return sum(count for (actual, _), count in self.counts.items() if actual == number)
@@ -110,12 +118,16 @@ def best_depth(results: Sequence[FoldResult]) -> int:
     return max(depths, key=lambda depth: fmean(r.accuracy for r in tested if r.max_depth == depth))
 
 
+def flown_legs(flights: DataFrame) -> DataFrame:
+    """The reports with a known ``arr_delay`` that make a complete request."""
+    flown = flights.where(all_finite("arr_delay")).select(*_REQUEST_COLUMNS, "arr_delay")
+    return scorable(flown.withColumn("flight_date", iso_date(F.col("flight_date"))))
+
+
 def monthly_backtest(model: DelayClassifier, flights: DataFrame) -> DataFrame:
     """The model's accuracy on flown legs, month by month."""
-    flown = flights.where(all_finite("arr_delay")).select(*_REQUEST_COLUMNS, "arr_delay")
-    requests = scorable(flown.withColumn("flight_date", iso_date(F.col("flight_date"))))
     return (
-        with_delay_class(model.score_requests(requests))
+        with_delay_class(model.score_requests(flown_legs(flights)))
         .groupBy(F.trunc("flight_date", "month").alias("month_start"))
         .agg(F.count("*").alias("flight_count"), *_accuracy_columns())
     )

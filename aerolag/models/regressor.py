@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.flights import DAY_FIELDS
 from aerolag.functions.values import all_finite, all_present
+from aerolag.models.categories import CategoryIndexes
 from aerolag.models.inputs import request_inputs
 from aerolag.session import materialize
 from aerolag.sources import files
@@ -19,7 +20,6 @@ from aerolag.sources import files
 REGRESSION_INPUTS = ("distance", *DAY_FIELDS, "origin", "dest", "flight_num")
 
 _OPTIONAL_INPUTS = ("flight_num",)
-_HASH_SLOTS = 2**16
 # The penalty acts like this many extra rows without any effect, so rare categories stay near the mean.
 _PRIOR_ROWS = 30
 
@@ -34,9 +34,10 @@ def regression_rows(features: DataFrame, inputs: Sequence[str] = REGRESSION_INPU
 
 @dataclass(frozen=True)
 class DelayRegressor:
-    """Text inputs are categories. They are hashed into a fixed number of slots, so the model cannot grow."""
+    """Text inputs are categories. Every value has its own effect, null included, and an unseen one has none."""
 
     inputs: Sequence[str]
+    indexes: CategoryIndexes
     regression: LinearRegressionModel
 
     @classmethod
@@ -53,13 +54,15 @@ class DelayRegressor:
             solver="l-bfgs",
             tol=1e-4,
         )
-        # MLlib reads its input three times, and hashing is most of what a pass costs.
-        vectors = materialize(_encode(rows, inputs, _HASH_SLOTS).select("arr_delay", "features"))
-        return cls(tuple(inputs), estimator.fit(vectors))
+        values = _category_values(rows, inputs)
+        indexes = CategoryIndexes.fit(rows.withColumns(values), list(values))
+        # MLlib reads its input three times, and encoding is most of what a pass costs.
+        vectors = materialize(_encode(rows, inputs, indexes).select("arr_delay", "features"))
+        return cls(tuple(inputs), indexes, estimator.fit(vectors))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_delay`` to rows that have the model's inputs."""
-        encoded = _encode(rows, self.inputs, self.regression.numFeatures)
+        encoded = _encode(rows, self.inputs, self.indexes)
         return self.regression.transform(encoded).select(*rows.columns, "predicted_delay")
 
     def predict_requests(self, requests: DataFrame) -> DataFrame:
@@ -67,22 +70,32 @@ class DelayRegressor:
         return self.predict(requests.withColumns(request_inputs()))
 
     def save(self, path: str) -> None:
+        self.indexes.save(f"{path}/categories")
         self.regression.write().overwrite().save(f"{path}/regression")
         files.write_text(SparkSession.active(), f"{path}/model.json", json.dumps({"inputs": self.inputs}))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         saved = json.loads(files.read_text(spark, f"{path}/model.json"))
-        return cls(tuple(saved["inputs"]), LinearRegressionModel.load(f"{path}/regression"))
+        indexes = CategoryIndexes.load(spark, f"{path}/categories")
+        return cls(tuple(saved["inputs"]), indexes, LinearRegressionModel.load(f"{path}/regression"))
 
 
 def _categories(rows: DataFrame, inputs: Sequence[str]) -> list[str]:
     return [name for name, kind in rows.select(*inputs).dtypes if kind == "string"]
 
 
-def _encode(rows: DataFrame, inputs: Sequence[str], slots: int) -> DataFrame:
-    categories = _categories(rows, inputs)
-    # The hasher skips nulls. As a JSON array, a null is a category that no text can be mistaken for.
-    hashed = {f"_{name}": F.to_json(F.array(name)) if name in categories else F.col(name) for name in inputs}
-    hasher = FeatureHasher(inputCols=list(hashed), outputCol="features", numFeatures=slots)
-    return hasher.transform(rows.withColumns(hashed))
+def _category_values(rows: DataFrame, inputs: Sequence[str]) -> dict[str, Column]:
+    # Indexes skip nulls. As a JSON array, a null is a category that no text can be mistaken for.
+    return {f"_{name}": F.to_json(F.array(name)) for name in _categories(rows, inputs)}
+
+
+def _encode(rows: DataFrame, inputs: Sequence[str], indexes: CategoryIndexes) -> DataFrame:
+    encoded = indexes.apply(rows.withColumns(_category_values(rows, inputs)))
+    for name, vocabulary in indexes.vocabularies.items():
+        # Given the width, the encoder needs no pass. The last slot, which it drops, is that of unseen values.
+        width = {"ml_attr": {"type": "nominal", "num_vals": vocabulary.categories + 1}}
+        encoded = encoded.withMetadata(f"{name}_index", width)
+        encoded = OneHotEncoder(inputCol=f"{name}_index", outputCol=f"{name}_slots").fit(encoded).transform(encoded)
+    parts = [f"_{name}_slots" if f"_{name}" in indexes.vocabularies else name for name in inputs]
+    return VectorAssembler(inputCols=parts, outputCol="features").transform(encoded).withMetadata("features", {})

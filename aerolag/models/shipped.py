@@ -1,4 +1,4 @@
-"""Exchanging models with other systems as plain MLlib stages, each saved in its own folder."""
+"""Exchanging models with other systems as separately saved stages."""
 
 import json
 import math
@@ -15,7 +15,13 @@ from aerolag import layouts
 from aerolag.functions.flights import CATEGORY_COLUMNS, CLASS_EDGES
 from aerolag.models.classifier import FEATURES_COLUMN, LABEL_COLUMN, DelayClassifier
 from aerolag.models.inputs import INPUTS, request_inputs
+from aerolag.models.stage_tables import NODES_TABLE, STAGES_TABLE, TabularModel
+from aerolag.models.store import Published
 from aerolag.sources import files
+from aerolag.sources.inputs import input_path
+
+# An MLlib indexer keeps its labels in one array, which the shipping process and every scoring task must hold.
+MAX_LABEL_BYTES = 512 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -25,19 +31,19 @@ class ShippedModel:
     stages: PipelineModel
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
+    def load(cls, spark: SparkSession, folder: str, strict: bool = False) -> Self:
         """Find the stages by the class in their metadata, whatever their folders are called.
 
-        Other stages, such as the bucketizer that made the label, play no part in scoring.
+        Other stages, such as the bucketizer that made the label, play no part in scoring. If strict, an unseen
+        category fails the job that scores it.
         """
         found: dict[str, list[str]] = {}
         for metadata in files.matching(spark, f"{folder}/*/metadata/part-*"):
             class_name = json.loads(files.read_text(spark, metadata))["class"].rpartition(".")[2]
             found.setdefault(class_name, []).append(metadata.rpartition("/metadata/")[0])
 
-        # Saved indexers fail on unseen values by default, which would let one new airport stop a job.
         indexers = found.get(StringIndexerModel.__name__, [])
-        stages = [StringIndexerModel.load(path).setHandleInvalid("keep") for path in indexers]
+        stages = [StringIndexerModel.load(path).setHandleInvalid("error" if strict else "keep") for path in indexers]
         for kind in (VectorAssembler, RandomForestClassificationModel):
             paths = found.get(kind.__name__, [])
             if len(paths) != 1:
@@ -56,7 +62,29 @@ class ShippedModel:
         return self.stages.transform(inputs).select("_request.*", F.col("Route").alias("route"), prediction)
 
 
-def ship(model: DelayClassifier, folder: str) -> None:
+Scorer = DelayClassifier | ShippedModel | TabularModel
+
+
+def load_shipped(spark: SparkSession, location: str, strict: bool = False) -> Published:
+    """Load MLlib stage folders, stage tables, or the current version of a deployment of either.
+
+    Stages that are not part of a deployment have version 0.
+    """
+    deployment = files.FolderSeries(spark, location)
+    version = max(deployment.numbers(), default=0)
+    folder = deployment.path(version) if version else location
+    kind = TabularModel if files.exists(spark, input_path(folder, STAGES_TABLE)) else ShippedModel
+    return Published(kind.load(spark, folder, strict), version, folder)
+
+
+def copy_stages(spark: SparkSession, source: str, target: str) -> None:
+    """Copy the stages in a folder, and nothing else that lies beside them."""
+    tables = files.matching(spark, input_path(source, f"{{{STAGES_TABLE},{NODES_TABLE}}}"))
+    for stage in tables or [path.removesuffix("/metadata") for path in files.matching(spark, f"{source}/*/metadata")]:
+        files.copy_into(spark, stage, target)
+
+
+def ship(model: DelayClassifier, folder: str, max_label_bytes: int = MAX_LABEL_BYTES) -> None:
     """Save a classifier into a new folder as stages that any Spark application can load without this library."""
     names = {field.column: field.name for field in (*layouts.FEATURES.fields, *layouts.RESPONSE_MESSAGE.fields)}
     slots = {column: f"{names[column]}_index" if column in CATEGORY_COLUMNS else names[column] for column in INPUTS}
@@ -67,7 +95,7 @@ def ship(model: DelayClassifier, folder: str) -> None:
         "forest": model.forest,
     }
     for column in CATEGORY_COLUMNS:
-        labels = model.indexes.labels(column)
+        labels = model.indexes.labels(column, max_label_bytes)
         stages[f"{column}_indexer"] = StringIndexerModel.from_labels(labels, names[column], slots[column], "keep")
     for name, stage in stages.items():
         stage.save(f"{folder}/{name}")

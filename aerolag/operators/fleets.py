@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from aerolag.functions.values import filled_or_null, is_filled
 from aerolag.operators.keys import first_per_key, nulls_last
 from aerolag.operators.ranking import with_positions
+from aerolag.session import materialize
 
-HISTORY_PAGE_SIZE = 10_000
+PAGE_SIZE = 10_000
 FIRST_BUILD_YEAR = 1900
 
 _HISTORY_ENTRY = ["carrier", "flight_date", "flight_num", "origin", "dest"]
@@ -18,7 +19,7 @@ def manufacturer_totals(airplanes: DataFrame) -> DataFrame:
     return airplanes.groupBy("manufacturer").agg(F.count("*").alias("total"))
 
 
-def history_pages(flights: DataFrame, page_size: int = HISTORY_PAGE_SIZE) -> DataFrame:
+def history_pages(flights: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each airplane's ordered flights in pages, so that no record grows with the length of a history."""
     entries = flights.where(is_filled(F.col("tail_num"))).select("tail_num", *_HISTORY_ENTRY)
     return (
@@ -34,24 +35,42 @@ def history_pages(flights: DataFrame, page_size: int = HISTORY_PAGE_SIZE) -> Dat
 
 
 def whole_histories(pages: DataFrame) -> DataFrame:
-    """One record per airplane. Only histories of several pages are shuffled to be joined up."""
-    in_order = F.sort_array(F.collect_list(F.struct("page", "flight_list")))
-    long = (
-        pages.where(F.col("page_count") > 1)
-        .groupBy("tail_num", "flight_count")
-        .agg(F.flatten(in_order["flight_list"]).alias("flight_list"))
+    """One record per airplane."""
+    return _joined_up(pages, "flight_list")
+
+
+def fleet_pages(flights: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Each carrier's ordered tail numbers in pages. A carrier that flies without any has one empty page."""
+    flown = flights.dropna(subset="carrier").select("carrier", filled_or_null(F.col("tail_num")).alias("tail_num"))
+    flown = materialize(flown.distinct())
+    pages = (
+        with_positions(flown.dropna(), ["carrier"], ["tail_num"])
+        .groupBy(
+            "carrier",
+            F.col("group_size").alias("fleet_count"),
+            F.ceil(F.col("position") / page_size).alias("page"),
+        )
+        .agg(F.sort_array(F.collect_list("tail_num")).alias("tail_numbers"))
+        .withColumn("page_count", F.ceil(F.col("fleet_count") / page_size))
     )
-    return pages.where(F.col("page_count") == 1).select(long.columns).unionByName(long)
+    unknown = flown.groupBy("carrier").agg(F.count("tail_num").alias("fleet_count")).where(F.col("fleet_count") == 0)
+    return pages.unionByName(unknown.withColumns({"page": F.lit(1), "tail_numbers": F.array(), "page_count": F.lit(1)}))
 
 
-def fleets(flights: DataFrame) -> DataFrame:
-    """The tail numbers of each carrier. A list is as long as the fleet, however much the fleet flies."""
-    flown = flights.where(F.col("carrier").isNotNull()).select("carrier", "tail_num").distinct()
-    return (
-        flown.groupBy("carrier")
-        .agg(F.sort_array(F.collect_list(filled_or_null(F.col("tail_num")))).alias("tail_numbers"))
-        .withColumn("fleet_count", F.size("tail_numbers"))
+def whole_fleets(pages: DataFrame) -> DataFrame:
+    """One record per carrier."""
+    return _joined_up(pages, "tail_numbers").select("carrier", "tail_numbers", F.col("fleet_count").cast("int"))
+
+
+def _joined_up(pages: DataFrame, listed: str) -> DataFrame:
+    """The pages of each list as one record. Only lists of several pages are shuffled for that."""
+    in_order = F.sort_array(F.collect_list(F.struct("page", listed)))
+    long = (
+        pages.where(F.col("page_count") > 1)
+        .groupBy(pages.drop("page", "page_count", listed).columns)
+        .agg(F.flatten(in_order[listed]).alias(listed))
     )
+    return pages.where(F.col("page_count") == 1).select(long.columns).unionByName(long)
 
 
 def airline_descriptions(airlines: DataFrame) -> DataFrame:

@@ -19,6 +19,10 @@ def row_bytes(table: DataFrame) -> Column:
     return sum((F.coalesce(length, F.lit(0)) for length in lengths), fixed)
 
 
+def table_bytes(table: DataFrame) -> int:
+    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
+
+
 def broadcast_if_small(table: DataFrame, size_bytes: int | None = None) -> DataFrame:
     """Prepare the lookup side of a join, measuring it unless it is a stored table of known size.
 
@@ -27,7 +31,7 @@ def broadcast_if_small(table: DataFrame, size_bytes: int | None = None) -> DataF
     """
     if size_bytes is None:
         table = materialize(table)
-        size_bytes = table.agg(F.sum(row_bytes(table))).first()[0] or 0
+        size_bytes = table_bytes(table)
     return F.broadcast(table) if size_bytes <= max_broadcast_bytes(table.sparkSession) else table
 
 

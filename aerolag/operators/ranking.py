@@ -19,7 +19,7 @@ def with_positions(rows: DataFrame, group: Sequence[str], order: Order, sizes: D
     """
     if sizes is None:
         sizes = rows.groupBy(*group).agg(F.count("*").alias("group_size"))
-    oversized = sizes.where(F.col("group_size") > max_group_rows(rows.sparkSession))
+    oversized = materialize(sizes.where(F.col("group_size") > max_group_rows(rows.sparkSession)))
     if oversized.isEmpty():
         return _positions_by_window(rows, group, order)
     flagged = attach(rows, oversized.select(*group, "group_size"), group)
@@ -67,14 +67,15 @@ def first_positions(
 
     For a small count, Spark has each task discard all but its own first rows before the shuffle.
     """
-    if count <= _max_top_rows(rows):
+    if count <= max_top_rows(rows):
         ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     else:
         ranked = with_positions(rows, group, order, sizes)
     return ranked.where(F.col("position") <= count).select(*rows.columns, F.col("position").cast("long"))
 
 
-def _max_top_rows(rows: DataFrame) -> int:
+def max_top_rows(rows: DataFrame) -> int:
+    """The most rows per group that Spark selects ahead of a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
 
 
@@ -102,7 +103,7 @@ def page_of(hits: DataFrame, order: Order, start: int, size: int) -> DataFrame:
     if end <= start:
         blanks = {name: F.lit(None).cast(kind) for name, kind in [*hits.dtypes, ("position", "long")]}
         page = hits.sparkSession.range(1).withColumns(blanks)
-    elif end <= _max_top_rows(hits):
+    elif end <= max_top_rows(hits):
         page = top_rows(hits, order, end).where(F.col("position") > start)
     else:
         page = with_global_positions(hits, order).where(F.col("position").between(start + 1, end))

@@ -35,9 +35,9 @@ def type_requests(forms: DataFrame) -> DataFrame:
     )
 
 
-def with_distance(requests: DataFrame, distances: DataFrame) -> DataFrame:
+def with_distance(requests: DataFrame, distances: DataFrame, distance_bytes: int | None = None) -> DataFrame:
     """Add the distance of each request's directed route, or null if it has none."""
-    return attach(requests, distances, ROUTE_KEY)
+    return attach(requests, distances, ROUTE_KEY, distance_bytes)
 
 
 def with_request_id(requests: DataFrame) -> DataFrame:
@@ -47,7 +47,12 @@ def with_request_id(requests: DataFrame) -> DataFrame:
 
 
 def enrich_requests(
-    typed: DataFrame, distances: DataFrame, monday: int = 0, checks: Mapping[str, Column] | None = None
+    typed: DataFrame,
+    distances: DataFrame,
+    distance_bytes: int | None = None,
+    *,
+    monday: int = 0,
+    checks: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add distance, day fields and route. ``reason`` is null for accepted forms, else the first failed check.
 
@@ -58,7 +63,7 @@ def enrich_requests(
         "bad_date": F.col("flight_date").isNull(),
         **(checks or {}),
     }
-    return with_distance(typed, distances).withColumns(
+    return with_distance(typed, distances, distance_bytes).withColumns(
         {**day_fields(F.col("flight_date"), monday), "route": route(), "reason": first_reason(failures)}
     )
 

@@ -1,5 +1,6 @@
 """Searches of flights and of the aircraft register."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +47,7 @@ def search_flights(
 ) -> DataFrame:
     """One page of the flights that equal every non-empty term, ignoring case."""
     used = _used_terms(terms, FLIGHT_TERMS)
-    hits = flights.where(all_of(F.lower(column) == F.lower(F.lit(term)) for column, term in used.items()))
+    hits = flights.where(all_of(_equals(column, term) for column, term in used.items()))
     return page_of(hits.select(*_FLIGHT_HIT), ascending(FLIGHT_ORDER), start, size)
 
 
@@ -60,6 +61,13 @@ def search_airplanes(
     return page_of(airplanes.where(all_of(matches)).select(*AIRPLANE_TERMS), ascending(order), start, size)
 
 
+def _equals(column: str, term: str) -> Column:
+    """A term without letters, such as a date, is compared as it is, so that the scan can apply it."""
+    if re.fullmatch("[0-9-]+", term):
+        return F.col(column) == term
+    return F.lower(column) == F.lower(F.lit(term))
+
+
 def _used_terms(terms: Mapping[str, str | None], searchable: Sequence[str]) -> dict[str, str]:
     if unknown := sorted(set(terms) - set(searchable)):
         raise ValueError(f"Cannot search by {', '.join(unknown)}; choose from {', '.join(searchable)}")

@@ -4,24 +4,26 @@ Searches with the same terms are one *query*, and the set of fields that a query
 flight can hit only one query of each shape. Hits therefore come from an equi-join, and a flight has at most
 64 of them however many searches there are.
 
-A first pass only counts hits per query and date. Pages are ordered by date first, so the counts tell the
-last date that a query's pages reach, and a second pass ranks only the hits up to that date.
+A first pass only counts hits per query and date. Pages are ordered by date first, so the counts tell on
+which dates each page lies, and a second pass ranks only the hits of those dates. Pages that lie deep within one
+date get a pass of their own, so that they cannot slow the others.
 """
 
 import functools
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.values import all_of
 from aerolag.operators.joins import attach, broadcast_if_small, row_bytes
-from aerolag.operators.ranking import first_positions, sum_before
+from aerolag.operators.ranking import first_positions, max_top_rows, sum_before
 from aerolag.operators.search import FLIGHT_ORDER, FLIGHT_PAGE_SIZE, FLIGHT_TERMS, ascending
 from aerolag.session import materialize, max_broadcast_bytes
 
 # The lower-cased terms of a query, with empty text for a field that it does not use.
 _TERMS = [f"term_{field}" for field in FLIGHT_TERMS]
+_SLICE = ["query_id", "date_key"]
 _BIT = {field: bit for bit, field in enumerate(FLIGHT_TERMS)}
 # These fields have so many values that each value is searched for in few shapes, if in any.
 _SELECTIVE_FIELDS = ("tail_num", "flight_num")
@@ -34,31 +36,30 @@ def answer_searches(searches: DataFrame, flights: DataFrame, size: int = FLIGHT_
         *(F.coalesce(F.lower(field), F.lit("")).alias(f"term_{field}") for field in FLIGHT_TERMS),
         F.greatest("start_at", F.lit(0)).cast("long").alias("start"),
     )
-    queries = materialize(_queries(asked, size))
-    shapes = queries.groupBy("shape").agg(F.sum(row_bytes(queries)), F.max("depth")).collect()
-    shape_bytes = {shape: size_bytes for shape, size_bytes, _ in shapes}
-    deepest = max((depth for *_, depth in shapes), default=size)
+    queries = materialize(_queries(asked))
     searchable = _searchable(flights, queries)
-
-    reach = materialize(_reach(_hits(searchable, queries, shape_bytes)).join(queries, "query_id"))
-    within_reach = F.col("last_date").isNull() | (F.col("flight_date") <= F.col("last_date"))
-    candidates = _hits(searchable, reach, shape_bytes).where(within_reach).select("query_id", *FLIGHT_ORDER)
-    ranked = first_positions(candidates, ["query_id"], ascending(FLIGHT_ORDER), deepest, sizes=reach)
-
-    pages = asked.select(*_TERMS, "start").distinct().join(reach, _TERMS)
-    return attach(asked, _fill_pages(pages, ranked, size), [*_TERMS, "start"]).select(
+    counts = materialize(_counts(_hits(searchable, queries)))
+
+    pages = asked.select(*_TERMS, "start").distinct().join(queries.select(*_TERMS, "query_id"), _TERMS)
+    slots = materialize(_slots(pages, counts, size))
+    filled = slots.join(_ranked(searchable, queries, slots), [*_SLICE, "position"])
+    in_order = F.sort_array(F.collect_list(F.struct("before", "position", "flight_id")))
+    page_ids = filled.groupBy("query_id", "start").agg(in_order["flight_id"].alias("page_ids"))
+    totals = counts.groupBy("query_id").agg(F.sum("group_size").alias("total_hits"))
+    answers = pages.join(totals, "query_id").join(page_ids, ["query_id", "start"], "left")
+    return attach(asked, answers, [*_TERMS, "start"]).select(
         "search_id",
         F.coalesce("total_hits", F.lit(0)).alias("total_hits"),
         F.coalesce("page_ids", F.array().cast("array<bigint>")).alias("page_ids"),
     )
 
 
-def _queries(asked: DataFrame, size: int) -> DataFrame:
-    """The distinct queries with their shape, join key and ``depth``, the last position that is asked for."""
+def _queries(asked: DataFrame) -> DataFrame:
+    """The distinct queries with their shape and join key."""
     shape = sum((F.col(f"term_{field}") != "").cast("int") * 2**bit for field, bit in _BIT.items())
     return (
-        asked.groupBy(_TERMS)
-        .agg((F.max("start") + size).alias("depth"))
+        asked.select(_TERMS)
+        .distinct()
         .withColumns({"query_id": F.monotonically_increasing_id(), "shape": shape})
         .withColumn("query_key", _join_key("shape", [_hash(field, f"term_{field}") for field in FLIGHT_TERMS]))
     )
@@ -87,12 +88,13 @@ def _searchable(flights: DataFrame, queries: DataFrame) -> DataFrame:
     return rows
 
 
-def _hits(searchable: DataFrame, queries: DataFrame, shape_bytes: Mapping[int, int]) -> DataFrame:
-    """Every flight with every query that it hits.
+def _hits(searchable: DataFrame, queries: DataFrame) -> DataFrame:
+    """Every flight with every query that it hits, and a ``date_key`` that is never null and sorts like pages do.
 
     Shapes are broadcast, smallest first, for as long as they fit. The broad queries that match a large part
     of the flights belong to shapes with few values, so those go first. Other shapes are joined by shuffle.
     """
+    shape_bytes = dict(queries.groupBy("shape").agg(F.sum(row_bytes(queries))).collect())
     budget = max_broadcast_bytes(searchable.sparkSession)
     small, large = [], []
     for shape in sorted(shape_bytes, key=shape_bytes.get):
@@ -101,7 +103,7 @@ def _hits(searchable: DataFrame, queries: DataFrame, shape_bytes: Mapping[int, i
     hits = _probe(searchable, F.broadcast(queries.where(F.col("shape").isin(small))), small)
     if large:
         hits = hits.unionByName(_probe(searchable, queries.where(F.col("shape").isin(large)), large))
-    return hits
+    return hits.withColumn("date_key", F.coalesce(F.concat(F.lit("on "), "flight_date"), F.lit("undated")))
 
 
 def _probe(searchable: DataFrame, queries: DataFrame, shapes: Sequence[int]) -> DataFrame:
@@ -119,30 +121,31 @@ def _probe(searchable: DataFrame, queries: DataFrame, shapes: Sequence[int]) ->
     return probes.join(queries, (F.col("flight_key") == F.col("query_key")) & matches)
 
 
-def _reach(hits: DataFrame) -> DataFrame:
-    """Per query, ``total_hits``, the ``last_date`` that its pages reach and the number of hits until then.
+def _counts(hits: DataFrame) -> DataFrame:
+    """Per query and date, the number of hits and how many come ``before`` them."""
+    counts = hits.groupBy(_SLICE).agg(F.count("*").alias("group_size"))
+    return counts.withColumn("before", sum_before("group_size", ["query_id"], ["date_key"]))
 
-    ``last_date`` is null if the pages reach the flights without a date, which come after all others.
-    """
-    needed = F.col("before") < F.col("depth")
-    return (
-        hits.groupBy("query_id", "depth", "flight_date")
-        .count()
-        .withColumn("before", sum_before("count", ["query_id"], ascending(["flight_date"])))
-        .groupBy("query_id")
-        .agg(
-            F.sum("count").alias("total_hits"),
-            F.max_by("flight_date", F.when(needed, F.col("before"))).alias("last_date"),
-            F.sum(F.when(needed, F.col("count"))).alias("group_size"),
-        )
-    )
 
+def _slots(pages: DataFrame, counts: DataFrame, size: int) -> DataFrame:
+    """The date of each hit on a page, and its ``position`` on that date. A page past the last hit has none."""
+    first = F.greatest(F.col("start") - F.col("before"), F.lit(0)) + 1
+    last = F.least(F.col("start") + size - F.col("before"), F.col("group_size"))
+    overlaps = pages.select("query_id", "start").join(counts, "query_id").where(first <= last)
+    return overlaps.withColumn("position", F.explode(F.sequence(first, last)))
 
-def _fill_pages(pages: DataFrame, ranked: DataFrame, size: int) -> DataFrame:
-    slots = pages.withColumn("position", F.explode(F.sequence(F.col("start") + 1, F.col("start") + size)))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "flight_id")))
-    return (
-        slots.join(ranked.select("query_id", "position", "flight_id"), ["query_id", "position"], "left")
-        .groupBy(*_TERMS, "start", "total_hits")
-        .agg(F.array_compact(in_order["flight_id"]).alias("page_ids"))
-    )
+
+def _ranked(searchable: DataFrame, queries: DataFrame, slots: DataFrame) -> DataFrame:
+    """The hits on the dates of the slots, down to the last position that is asked for."""
+    slices = slots.groupBy(*_SLICE, "group_size").agg(F.max("position").alias("depth"))
+    slices = slices.withColumn("deep", F.col("depth") > max_top_rows(slots))
+
+    def rank(deep: bool, depth: int) -> DataFrame:
+        wanted = slices.where(F.col("deep") == deep)
+        dates = wanted.groupBy("query_id").agg(F.collect_list("date_key").alias("dates"))
+        hits = _hits(searchable, materialize(queries.join(dates, "query_id")))
+        candidates = hits.where(F.array_contains("dates", F.col("date_key"))).select(*_SLICE, *FLIGHT_ORDER)
+        return first_positions(candidates, _SLICE, ascending(FLIGHT_ORDER), depth, sizes=wanted)
+
+    branches = slices.groupBy("deep").agg(F.max("depth")).collect() or [(False, 0)]
+    return functools.reduce(DataFrame.union, (rank(*branch) for branch in branches))

@@ -71,6 +71,20 @@ def flights_per_airplane(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.histories()
 
 
+def airplane_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and serve each airplane's history in pages of bounded size, however much it has flown."""
+    summaries = SiteSummaries(Workspace.scratch(spark))
+    summaries.rebuild_histories(read_input(spark, data_dir, "flights"))
+    return summaries.history_pages()
+
+
+def carrier_fleet_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and serve each carrier's tail numbers in pages of bounded size, however large its fleet is."""
+    summaries = SiteSummaries(Workspace.scratch(spark))
+    summaries.rebuild_fleets(read_input(spark, data_dir, "flights"))
+    return summaries.fleet_pages()
+
+
 def carrier_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and serve the tail numbers that each carrier flies."""
     summaries = SiteSummaries(Workspace.scratch(spark))
@@ -87,7 +101,7 @@ def carrier_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airline_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's description together with its fleet."""
-    flown = fleets.fleets(read_input(spark, data_dir, "flights"))
+    flown = fleets.whole_fleets(fleets.fleet_pages(read_input(spark, data_dir, "flights")))
     return fleets.airline_profiles(read_input(spark, data_dir, "airlines"), flown)
 
 

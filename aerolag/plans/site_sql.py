@@ -95,6 +95,19 @@ FROM flights WHERE tail_num <> '' GROUP BY tail_num
 
 CARRIER_FLEETS = f"WITH {_FLEETS} SELECT * FROM fleets"
 
+HISTORY_PAGES = f"""
+SELECT tail_num, flight_count, page, flight_list[page * 10000 - 9999 : page * 10000] AS flight_list, page_count
+FROM (SELECT *, (flight_count + 9999) // 10000 AS page_count FROM ({AIRPLANE_HISTORIES})),
+     generate_series(1, page_count) AS pages(page)
+"""
+
+FLEET_PAGES = f"""
+SELECT carrier, fleet_count::BIGINT AS fleet_count, page,
+       tail_numbers[page * 10000 - 9999 : page * 10000] AS tail_numbers, page_count
+FROM (SELECT *, greatest((fleet_count::BIGINT + 9999) // 10000, 1) AS page_count FROM ({CARRIER_FLEETS})),
+     generate_series(1, page_count) AS pages(page)
+"""
+
 CARRIER_DIRECTORY = f"""
 WITH {_DESCRIPTIONS}
 SELECT carrier, airline_name, count(*) AS flight_count

@@ -38,6 +38,10 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which holds checkpoints and scratch workspaces.
 
@@ -47,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that all executors share")
         context.setCheckpointDir(configured or _temporary_folder().name)
     return configured or context.getCheckpointDir()
@@ -75,11 +79,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def task_count(scan: DataFrame) -> int:
-    """A number of tasks that keeps every core busy and grows with the size of a scan."""
-    return max(scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions())
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan with few splits out to all cores ahead of costly per-row work.
 

@@ -9,17 +9,33 @@ _FILE_FORMATS = ("parquet", "orc")
 
 
 def replace_table(workspace: Workspace, table: str, rows: DataFrame) -> str:
-    """Create or replace a table in the workspace's namespace, and return its full name."""
+    """Create or replace a table in the workspace's namespace, and return its full name.
+
+    Plain files go into a new numbered folder, at which the table is pointed once it is whole. A failure therefore
+    leaves the old table as it was.
+    """
     name = _in_namespace(workspace, table)
     if workspace.table_format in _FILE_FORMATS:
-        location = files.absolute(workspace.spark, workspace.path("catalog", table))
-        writer = rows.write.option("path", files.replaceable(workspace.spark, location))
-        writer.saveAsTable(name, format=workspace.table_format, mode="overwrite")
+        versions = _versions(workspace, table)
+        number = versions.commit(rows.write.format(workspace.table_format).mode("overwrite").save)
+        _point_at(workspace, name, versions.path(number))
     else:
         rows.writeTo(name).using(workspace.table_format).createOrReplace()
     return name
 
 
+def read_table(workspace: Workspace, name: str) -> DataFrame:
+    """Scan a table by its full name.
+
+    A catalog without a metastore knows only what this process told it, so the workspace's own tables are pointed
+    at their latest files first.
+    """
+    namespace, _, table = name.rpartition(".")
+    if namespace == workspace.namespace and (latest := _versions(workspace, table).latest()):
+        _point_at(workspace, _in_namespace(workspace, table), latest)
+    return workspace.spark.table(name)
+
+
 def register_table(workspace: Workspace, table: str, path: str) -> str:
     """Give existing Parquet files a name in the catalog without copying them, and return it."""
     name = _in_namespace(workspace, table)
@@ -27,6 +43,21 @@ def register_table(workspace: Workspace, table: str, path: str) -> str:
     return name
 
 
+def _versions(workspace: Workspace, table: str) -> files.FolderSeries:
+    return files.FolderSeries(workspace.spark, workspace.path("catalog", table))
+
+
+def _point_at(workspace: Workspace, name: str, folder: str) -> None:
+    spark = workspace.spark
+    arguments = {"name": name, "location": files.absolute(spark, folder)}
+    if spark.catalog.tableExists(name):
+        if spark.table(name).dtypes == spark.read.load(folder, workspace.table_format).dtypes:
+            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", arguments)
+            return
+        spark.sql("DROP TABLE IDENTIFIER(:name)", arguments)
+    spark.catalog.createTable(name, arguments["location"], source=workspace.table_format)
+
+
 def _in_namespace(workspace: Workspace, table: str) -> str:
     """The table's full name, after creating the namespace if it is missing."""
     statement = "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace)"

@@ -1,5 +1,6 @@
 """Markers, manifests and numbered folders on any file system that Hadoop can reach."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -43,6 +44,13 @@ def replaceable(spark: SparkSession, path: str) -> str:
     return path
 
 
+def copy_into(spark: SparkSession, source: str, folder: str) -> None:
+    """Copy a small file or folder, under its own name, into ``folder``."""
+    target = _locate(spark, f"{folder}/{source.rpartition('/')[2]}")
+    copy, delete_source = spark._jvm.org.apache.hadoop.fs.FileUtil.copy, False
+    copy(*_locate(spark, source), *target, delete_source, spark._jsc.hadoopConfiguration())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
@@ -97,12 +105,32 @@ class FolderSeries:
         markers = matching(self.spark, f"{self.root}/[0-9]*/{_COMPLETE}")
         return sorted(int(marker.split("/")[-2]) for marker in markers)
 
-    def commit(self, write: Callable[[str], object], number: int | None = None) -> int:
-        """Have ``write`` fill folder ``number``, by default the next one, unless it is already whole."""
+    def is_whole(self, number: int) -> bool:
+        return exists(self.spark, f"{self.path(number)}/{_COMPLETE}")
+
+    def latest(self) -> str | None:
+        """The path of the highest whole folder."""
+        numbers = self.numbers()
+        return self.path(numbers[-1]) if numbers else None
+
+    def commit(self, write: Callable[[str], object], number: int | None = None, at_once: bool = False) -> int:
+        """Have ``write`` fill folder ``number``, by default the next one, unless it is already whole.
+
+        ``at_once`` is for readers that do not look for the marker: the folder is filled and marked under a hidden
+        name, and then appears by a single rename.
+        """
         if number is None:
             number = max(self.numbers(), default=0) + 1
-        marker = f"{self.path(number)}/{_COMPLETE}"
-        if not exists(self.spark, marker):
-            write(self.path(number))
-            write_text(self.spark, marker, "")
+        if not self.is_whole(number):
+            folder = f"{self.root}/_unfinished/{uuid.uuid4().hex}" if at_once else self.path(number)
+            write(folder)
+            write_text(self.spark, f"{folder}/{_COMPLETE}", "")
+            if at_once:
+                _rename(self.spark, folder, self.path(number))
         return number
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Cannot rename {source} to {target}")

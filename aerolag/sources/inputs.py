@@ -1,7 +1,7 @@
 """The service's input tables: one Parquet file or folder per table in a data folder."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.session import spread
@@ -49,3 +49,13 @@ def with_row_key(rows: DataFrame) -> DataFrame:
         return rows.withColumn("row_key", F.xxhash64(stored_at["file_name"], stored_at["row_index"]))
     except AnalysisException:
         return rows.withColumn("row_key", F.xxhash64(*rows.columns))
+
+
+def stored_position(rows: DataFrame) -> Column:
+    """Each row's number within its Parquet file, or 0 for a source that does not say."""
+    try:
+        position = rows.metadataColumn("_metadata")["row_index"]
+        rows.select(position)
+        return position
+    except AnalysisException:
+        return F.lit(0)

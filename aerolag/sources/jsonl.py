@@ -12,17 +12,17 @@ from aerolag.functions.times import utc_date
 from aerolag.functions.values import is_blank
 from aerolag.operators.ranking import with_global_positions
 from aerolag.sources import files
-from aerolag.sources.tables import no_rows
+from aerolag.sources.tables import no_rows, partitioned_writer
 
 
 def write_jsonl(
-    rows: DataFrame, path: str, layout: Layout, *, order: Sequence[str], file_count: int, compression: str = "none"
+    rows: DataFrame, path: str, layout: Layout, *, order: Sequence[str], single_file: bool, compression: str = "none"
 ) -> None:
-    """Replace an export with up to ``file_count`` files that, taken by name, hold the rows in ``order``.
+    """Replace an export with files that, taken by name, hold the rows in ``order``.
 
-    Each file is written by one task, so a single file suits only exports of modest size.
+    Adaptive execution sizes the files. Each is written by one task, so a single file suits only modest exports.
     """
-    ordered = rows.repartitionByRange(file_count, *order).sortWithinPartitions(*order)
+    ordered = rows.repartition(1).sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
     writer = ordered.select(layout.under_json_names()).write.options(**WRITE_OPTIONS)
     writer.json(files.replaceable(rows.sparkSession, path), mode="overwrite", compression=compression)
 
@@ -104,5 +104,5 @@ class DayFolders:
     def _replace_partitions(self, rows: DataFrame, **subfolders: Column) -> None:
         partitions = {"day": utc_date(F.col("requested_at")), **subfolders}
         records = rows.withColumns(partitions).select(*self.layout.under_json_names(), *partitions)
-        writer = records.write.options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
-        writer.partitionBy(*partitions).json(self.root, mode="overwrite")
+        writer = partitioned_writer(records, list(partitions))
+        writer.options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS).json(self.root, mode="overwrite")

@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -12,8 +13,7 @@ from aerolag.operators.keys import latest_per_key, lookup
 from aerolag.sources import files
 from aerolag.sources.files import FolderSeries
 
-# How long the log of a small keyed table gets before it is folded.
-SHORT_LOG = 50
+_BUCKET = "_bucket"
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -31,6 +31,11 @@ def column_names(schema: str) -> list[str]:
     return StructType.fromDDL(schema).names
 
 
+def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
+    """Write a folder per value in files sized by their content: small partitions are gathered and hot ones split."""
+    return rows.hint("rebalance", *columns).write.partitionBy(*columns)
+
+
 @dataclass(frozen=True)
 class Collection:
     """Rows without a key, in files under ``path`` or behind a connector that ``options`` point to."""
@@ -46,7 +51,8 @@ class Collection:
         """All rows. Spark hands filters on the result to the store."""
         if self.path and not files.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.load(self.path, self.format, self.schema, **self.options)
+        # Files are read with the known schema, whereas most connectors insist on their own.
+        rows = self.spark.read.load(self.path, self.format, self.schema if self.path else None, **self.options)
         return rows.select(column_names(self.schema))
 
     def append(self, rows: DataFrame) -> None:
@@ -57,8 +63,9 @@ class Collection:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.path, mode="overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.select(column_names(self.schema)).write.format(self.format).options(**self.options)
-        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
+        rows = rows.select(column_names(self.schema))
+        writer = partitioned_writer(rows, self.partition_by) if self.partition_by else rows.write
+        return writer.format(self.format).options(**self.options)
 
 
 @dataclass(frozen=True)
@@ -87,12 +94,13 @@ class AppendLog:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One current row per key, kept on plain Parquet as a log of upserts that is resolved on reading.
+    """One current row per key, kept on plain Parquet as a short log of upserts that is resolved on reading.
 
     The row with the highest ``version`` column wins, whenever it was written; without such a column the
-    latest upsert wins. An upsert costs only the size of its own rows. :meth:`compact` folds the log into a
-    new generation, and earlier generations are left for the storage's retention rules to expire. A table
-    whose keys are few can set ``max_batches`` to compact itself whenever its log gets longer.
+    latest upsert wins. A log that outgrows ``max_batches`` is folded into the start of a new generation, in
+    ``buckets`` folders by a hash of the key. Folds merge like the digits of a binary counter: generation 12 holds
+    what came since 8, and 8 all before it. After n folds, a row has therefore been rewritten, and a reader opens
+    a fold, at most log2(n) + 1 times. Superseded generations are left for the storage's retention rules.
     """
 
     spark: SparkSession
@@ -100,7 +108,8 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     version: str | None = None
-    max_batches: int | None = None
+    max_batches: int = 30
+    buckets: int = 1
 
     def upsert(self, updates: DataFrame, batch_id: int | None = None) -> None:
         """Apply updates, creating the table if it is missing.
@@ -108,55 +117,96 @@ class KeyedTable:
         Without a version column, the updates must not repeat a key. A stream passes its ``batch_id`` so
         that a replayed batch is ignored.
         """
-        log = self._log()
-        if batch_id is None:
-            batch_id = max(log.batches.numbers(), default=0) + 1
+        generation, last_batch = self.revision()
+        batch_id = last_batch + 1 if batch_id is None else batch_id
         rows = updates.select(column_names(self.schema))
         if self.version:
             rows = latest_per_key(rows, self.keys, self.version)
-        self._append(log, rows, batch_id)
-        if self.max_batches and len(log.batches.numbers()) > self.max_batches:
-            self.compact()
+        numbered = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
+        self._log(generation).append(numbered.sortWithinPartitions(*self.keys), batch_id)
+        if len(self._unfolded(generation)) > self.max_batches:
+            self._fold(into=generation + 1)
+
+    def revision(self) -> tuple[int, int]:
+        """The current generation and its last batch, which change whenever the table does."""
+        generation = self._generation()
+        return generation, max(self._log(generation).batches.numbers(), default=-1)
 
     def read(self) -> DataFrame:
-        log = self._log()
-        numbers = log.batches.numbers()
-        return self._resolve(log.read(numbers), numbers)
+        return self._resolve(self._parts()).drop("_batch", _BUCKET)
 
     def fetch(self, **key: object) -> DataFrame:
-        """The row of one key. The filter reaches the scan, where sorted files let it skip row groups."""
-        return lookup(self.read(), **key)
+        """The row of one key. Only its bucket is opened, where sorted files let the scan skip row groups."""
+        types = StructType.fromDDL(self.schema)
+        bucket = self._bucket(*(F.lit(key[name]).cast(types[name].dataType) for name in self.keys))
+        return self._resolve([lookup(part, **key, _bucket=bucket) for part in self._parts()]).drop("_batch", _BUCKET)
 
     def fetch_all(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the keys in ``wanted``. The log is narrowed to them before it is resolved."""
-        log = self._log()
-        numbers = log.batches.numbers()
-        rows = log.read(numbers)
-        if numbers:
+        """The rows of the keys in ``wanted``. The stored rows are narrowed to them before they are resolved."""
+        parts = self._parts()
+        if parts:
             keys = broadcast_if_small(wanted.select(*self.keys).distinct())
-            rows = rows.join(keys, list(self.keys), "semi").select(rows.columns)
-        return self._resolve(rows, numbers)
+            parts = [part.join(keys, list(self.keys), "semi").select(part.columns) for part in parts]
+        return self._resolve(parts).drop("_batch", _BUCKET)
 
     def compact(self) -> None:
-        """Fold the log into one batch, so that reading needs no shuffle. Run it while no job is writing."""
-        numbers = self._log().batches.numbers()
-        if len(numbers) > 1:
-            current = self.read()
-            self._generations().commit(lambda path: self._append(self._log(path), current, numbers[-1]))
-
-    def _resolve(self, logged: DataFrame, batch_ids: Sequence[int]) -> DataFrame:
-        if len(batch_ids) > 1:
-            logged = latest_per_key(logged, self.keys, self.version or "_batch")
-        return logged.drop("_batch")
-
-    def _append(self, log: AppendLog, rows: DataFrame, batch_id: int) -> None:
-        numbered = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
-        log.append(numbered.sortWithinPartitions(*self.keys), batch_id)
+        """Fold everything into one, so that reading needs no shuffle. Run it while no job is writing."""
+        if len(self._parts()) > 1:
+            self._fold(into=2 ** self._generation().bit_length())
+
+    def _fold(self, into: int) -> None:
+        _, last_batch = self.revision()
+        rows = self._resolve(self._parts(after=_previous_fold(into))).hint("rebalance", _BUCKET)
+        writer = rows.sortWithinPartitions(_BUCKET, *self.keys).write.partitionBy(_BUCKET).mode("overwrite")
+
+        def start_generation(folder: str) -> None:
+            writer.parquet(f"{folder}/folded")
+            # An empty batch keeps the last number, so that its replay is still ignored.
+            self._log(into).batches.commit(lambda _: None, last_batch)
+
+        self._generations().commit(start_generation, into)
+
+    def _parts(self, after: int = 0) -> list[DataFrame]:
+        """The batches and folds since generation ``after``, each of which has a key at most once."""
+        generation = self._generation()
+        log, bucket = self._log(generation), self._bucket(*map(F.col, self.keys))
+        parts = [log.read([number]).withColumn(_BUCKET, bucket) for number in self._unfolded(generation)]
+        while generation > after:
+            folder = f"{self._generations().path(generation)}/folded"
+            parts.append(self.spark.read.schema(f"{log.schema}, {_BUCKET} int").parquet(folder))
+            generation = _previous_fold(generation)
+        return parts
+
+    def _resolve(self, parts: Sequence[DataFrame]) -> DataFrame:
+        if len(parts) > 1:
+            return latest_per_key(reduce(DataFrame.union, parts), self.keys, self.version or "_batch")
+        return parts[0] if parts else no_rows(self.spark, self.schema)
+
+    def _bucket(self, *key: Column) -> Column:
+        return F.pmod(F.xxhash64(*key), F.lit(self.buckets)).cast("int")
+
+    def _unfolded(self, generation: int) -> list[int]:
+        numbers = self._log(generation).batches.numbers()
+        return numbers[1:] if generation else numbers
+
+    def _generation(self) -> int:
+        """Found by doubling and halving, because listing all generations would take ever longer."""
+        generations, step = self._generations(), 1
+        while generations.is_whole(2 * step):
+            step *= 2
+        found = 0
+        while step:
+            found += step * generations.is_whole(found + step)
+            step //= 2
+        return found
 
     def _generations(self) -> FolderSeries:
         return FolderSeries(self.spark, self.path)
 
-    def _log(self, path: str | None = None) -> AppendLog:
-        generations = self._generations()
-        path = path or generations.path(max(generations.numbers(), default=0))
-        return AppendLog(self.spark, path, f"{self.schema}, _batch bigint")
+    def _log(self, generation: int) -> AppendLog:
+        return AppendLog(self.spark, self._generations().path(generation), f"{self.schema}, _batch bigint")
+
+
+def _previous_fold(generation: int) -> int:
+    """The number without its lowest binary one."""
+    return generation & (generation - 1)

@@ -14,6 +14,8 @@ from aerolag.sources.tables import AppendLog
 
 MESSAGE_SCHEMA = "msg_id bigint, broker_ts timestamp, msg_key binary, payload binary"
 
+_MAX_PARTITIONS = 1_000_000
+
 
 class Topic(Protocol):
     def subscribe(self) -> DataFrame:
@@ -25,7 +27,10 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. A micro-batch that is published again is stored once."""
+    """A topic kept as Parquet files, on a file system that renames folders in one step.
+
+    Subscribers see a batch whole or not at all, and a micro-batch that is published again is stored once.
+    """
 
     spark: SparkSession
     path: str
@@ -33,11 +38,11 @@ class FolderTopic:
 
     def subscribe(self) -> DataFrame:
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options)
-        return reader.parquet(f"{self.path}/*")
+        return reader.parquet(f"{self.path}/[0-9]*")
 
     def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
         stamped = messages.select("msg_id", F.current_timestamp().alias("broker_ts"), "msg_key", "payload")
-        self._log().append(stamped, batch_id)
+        self._log().batches.commit(stamped.write.parquet, batch_id, at_once=True)
 
     def read(self) -> DataFrame:
         """All messages so far."""
@@ -52,16 +57,21 @@ class KafkaTopic:
     """A topic on Kafka, which needs Spark's Kafka connector. Publishing is at least once.
 
     Messages are keyed by request id, so those of one id share a partition and their offsets order them.
+    A new subscriber starts with the oldest message and works the backlog off in batches of bounded size.
     """
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    max_batch_messages: int = 10_000_000
 
     def subscribe(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self._options(), subscribe=self.name)
-        return from_kafka_records(reader.load())
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.read_options()).load())
+
+    def read_options(self) -> dict[str, str]:
+        defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(self.max_batch_messages)}
+        return {**defaults, **self._options(), "subscribe": self.name}
 
     def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self._options(), topic=self.name).save()
@@ -71,8 +81,10 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    columns = {"offset": "msg_id", "timestamp": "broker_ts", "key": "msg_key", "value": "payload"}
-    return records.select(*columns).withColumnsRenamed(columns)
+    """Kafka's records as messages whose ``msg_id`` is unique in the topic and rises within each partition."""
+    msg_id = (F.col("offset") * _MAX_PARTITIONS + F.col("partition")).alias("msg_id")
+    columns = {"timestamp": "broker_ts", "key": "msg_key", "value": "payload"}
+    return records.select(msg_id, *columns).withColumnsRenamed(columns)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

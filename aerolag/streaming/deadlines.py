@@ -1,12 +1,13 @@
 """Watching the request and response topics together for requests that are not answered in time."""
 
 from collections.abc import Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolag.functions.times import MICROS_PER_SECOND
+from aerolag.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, SECONDS_PER_HOUR
 from aerolag.operators.messages import identified_requests, identified_responses
 from aerolag.operators.service_health import DEADLINE_SECONDS, judge_deadlines
 from aerolag.sources import files
@@ -14,27 +15,47 @@ from aerolag.streaming.job import StreamJob
 from aerolag.workspace import Workspace
 
 _REQUEST = ["msg_id", "uuid", "sent_at"]
+_HOUR, _DAY = SECONDS_PER_HOUR * MICROS_PER_SECOND, SECONDS_PER_DAY * MICROS_PER_SECOND
+# A batch with messages in more hours of a day, such as a backlog, is filed once for that whole day.
+_FEW_HOURS = 3
 
 
 class _Span(NamedTuple):
-    """The times, in microseconds, that the messages of one batch can be matched with."""
+    """A stretch of time in microseconds."""
 
     first: int
     last: int
 
+    def widened(self, margin: int) -> "_Span":
+        return _Span(self.first - margin, self.last + margin)
+
     def overlaps(self, other: "_Span") -> bool:
         return self.first <= other.last and other.first <= self.last
 
     def holds(self, column: str) -> Column:
         return F.col(column).between(F.timestamp_micros(F.lit(self.first)), F.timestamp_micros(F.lit(self.last)))
 
+    def periods(self, length: int) -> range:
+        return range(self.first // length, self.last // length + 1)
+
+    def folder(self) -> str:
+        """Where a span within one day is filed."""
+        hours = self.periods(_HOUR)
+        return f"{self.first // _DAY}/{hours[0] if len(hours) == 1 else 'all'}"
+
+    def folders_to_search(self) -> list[str]:
+        """Patterns for the folders of all spans that may overlap this one."""
+        hours = self.periods(_HOUR)
+        names = [*hours, "all"] if len(hours) <= _FEW_HOURS else ["*"]
+        return [f"{day}/{name}" for day in self.periods(_DAY) for name in names]
+
 
 class DeadlineWatch(StreamJob):
     """Flags each request message that has no response within the deadline.
 
     A watermarked join would drop the rows of a topic that falls behind and never judge the last requests.
     Here a request is flagged as soon as it is seen without a timely response, and the flag is withdrawn if
-    one turns up later. A batch reads only those earlier batches that are close to it in time.
+    one turns up later. A batch lists and reads only those earlier batches that are close to it in time.
     """
 
     name = "deadlines"
@@ -52,8 +73,9 @@ class DeadlineWatch(StreamJob):
         return sent.unionByName(answered, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        span = self._record_span(batch, batch_id)
-        nearby = [number for number, other in self._spans().items() if number < batch_id and other.overlaps(span)]
+        reach = [span.widened(self.seconds * MICROS_PER_SECOND) for span in self._record_spans(batch, batch_id)]
+        nearby = [number for number in self._batches_within(reach) if number < batch_id]
+        span = _Span(reach[0].first, reach[-1].last)
         self._answers.append(batch.dropna(subset="answered_at"), batch_id)
         answers = self._answers.read([*nearby, batch_id]).where(span.holds("answered_at"))
 
@@ -74,16 +96,24 @@ class DeadlineWatch(StreamJob):
         changes = self._flags.read(batch_ids).groupBy(_REQUEST).agg(F.bool_or("on_time").alias("withdrawn"))
         return changes.where(~F.col("withdrawn")).select(_REQUEST)
 
-    def _record_span(self, batch: DataFrame, batch_id: int) -> _Span:
-        """Note the span in the name of an empty file, so that one listing finds those of all batches."""
+    def _record_spans(self, batch: DataFrame, batch_id: int) -> list[_Span]:
+        """Note when the batch's messages arrived in the names of empty files, which are filed by day and hour."""
         time = F.unix_micros(F.coalesce("sent_at", "answered_at"))
-        first, last = batch.agg(F.min(time), F.max(time)).first()
-        margin = self.seconds * MICROS_PER_SECOND
-        span = _Span(first - margin, last + margin)
-        files.write_text(self.workspace.spark, self.path(f"spans/{batch_id}_{span.first}_{span.last}"), "")
-        return span
-
-    def _spans(self) -> dict[int, _Span]:
-        names = (path.rpartition("/")[2] for path in files.matching(self.workspace.spark, self.path("spans/[0-9]*")))
-        numbers = ([int(part) for part in name.split("_")] for name in names)
-        return {batch_id: _Span(first, last) for batch_id, first, last in numbers}
+        hours = batch.groupBy(time - F.pmod(time, F.lit(_HOUR))).agg(F.min(time), F.max(time)).collect()
+        spans = []
+        for _, of_day in groupby(sorted(_Span(first, last) for _, first, last in hours), lambda s: s.first // _DAY):
+            hourly = list(of_day)
+            spans += hourly if len(hourly) <= _FEW_HOURS else [_Span(hourly[0].first, hourly[-1].last)]
+        for span in spans:
+            name = f"spans/{span.folder()}/{batch_id}_{span.first}_{span.last}"
+            files.write_text(self.workspace.spark, self.path(name), "")
+        return spans
+
+    def _batches_within(self, spans: Sequence[_Span]) -> list[int]:
+        found = set()
+        for folder in {folder for span in spans for folder in span.folders_to_search()}:
+            for path in files.matching(self.workspace.spark, self.path(f"spans/{folder}/[0-9]*")):
+                batch_id, first, last = map(int, path.rpartition("/")[2].split("_"))
+                if any(span.overlaps(_Span(first, last)) for span in spans):
+                    found.add(batch_id)
+        return sorted(found)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aerolag import layouts
 from aerolag.functions.values import first_reason
-from aerolag.jobs.distances import distance_table
+from aerolag.jobs.distances import CurrentDistances
 from aerolag.operators import requests
 from aerolag.operators.messages import REJECTED_MESSAGE_SCHEMA, check_messages
 from aerolag.sources.jsonl import DayFolders
@@ -14,7 +14,7 @@ from aerolag.workspace import Workspace
 
 
 class FormEnricher(StreamJob):
-    """Types and enriches forms. Each batch reads the distance table anew, so refreshes need no restart."""
+    """Types and enriches forms. A refreshed distance table takes effect in the next batch, without a restart."""
 
     name = "enrich"
     inputs = ("request_forms",)
@@ -23,12 +23,13 @@ class FormEnricher(StreamJob):
         super().__init__(workspace)
         self.enriched = self.append_log("enriched", f"form_id bigint, {layouts.REQUEST.schema}, route string")
         self.rejects = self.append_log("rejects", requests.REJECTED_FORM_SCHEMA)
+        self._distances = CurrentDistances(workspace)
 
     def transform(self, forms: DataFrame) -> DataFrame:
         return requests.type_requests(forms)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        enriched = requests.enrich_requests(batch, distance_table(self.workspace).read(), monday=1)
+        enriched = requests.enrich_requests(batch, *self._distances.get(), monday=1)
         self.enriched.append(requests.accepted(enriched), batch_id)
         self.rejects.append(requests.rejected_forms(enriched), batch_id)
 

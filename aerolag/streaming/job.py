@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolag.session import cached
-from aerolag.sources.tables import SHORT_LOG, AppendLog, KeyedTable
+from aerolag.sources.tables import AppendLog, KeyedTable
 from aerolag.workspace import Workspace
 
 DEFAULT_PERIOD = "10 seconds"
 
+_ID_BUCKETS = 32
+
 
 class StreamJob(ABC):
     """A stream that is transformed once per micro-batch and then written to any number of outputs.
@@ -51,7 +53,7 @@ class StreamJob(ABC):
             query.stop()
 
     def compact(self) -> None:
-        """Fold the logs of the job's tables by request id. The job must not be running."""
+        """Fold each of the job's tables by request id into one, ahead of large reads. The job must not be running."""
         for table in self._tables_by_id:
             table.compact()
 
@@ -68,11 +70,11 @@ class StreamJob(ABC):
         return AppendLog(self.workspace.spark, self.path(name), schema)
 
     def totals_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        """A table of aggregates, which is small enough to compact itself while the job runs."""
-        return KeyedTable(self.workspace.spark, self.path(name), schema, keys, max_batches=SHORT_LOG)
+        """A small table of aggregates."""
+        return KeyedTable(self.workspace.spark, self.path(name), schema, keys)
 
     def table_by_id(self, name: str, schema: str, version: str) -> KeyedTable:
-        """A table with a row per request id. It keeps growing, so it is compacted only on request."""
-        table = KeyedTable(self.workspace.spark, self.path(name), schema, ["uuid"], version)
+        """A table with a row per request id. It keeps growing, so it is spread over buckets."""
+        table = KeyedTable(self.workspace.spark, self.path(name), schema, ["uuid"], version, buckets=_ID_BUCKETS)
         self._tables_by_id.append(table)
         return table

@@ -1,13 +1,17 @@
 """Streams that read the response topic."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from aerolag import layouts
 from aerolag.functions.times import utc_date
 from aerolag.operators import messages
-from aerolag.operators.keys import latest_per_key
-from aerolag.session import cached
+from aerolag.session import materialize
+from aerolag.sources.tables import literal_rows
 from aerolag.streaming.job import StreamJob
 from aerolag.workspace import Workspace
 
@@ -30,6 +34,21 @@ class LatestResponses(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id)
 
+    def poll(self, request_ids: str | DataFrame) -> DataFrame:
+        """Answer for one id, or for each distinct ``uuid`` of a table, from the stored responses as they are now.
+
+        The ``status`` is ``OK``, with the prediction and the whole ``response``, or else ``WAIT``.
+        """
+        if isinstance(request_ids, str):
+            asked = literal_rows(self.workspace.spark, [(request_ids,)], "uuid string")
+            answers = self.table.fetch(uuid=request_ids)
+        else:
+            asked = materialize(request_ids.select("uuid").distinct())
+            answers = self.table.fetch_all(asked)
+        status = F.when(F.col("msg_id").isNull(), "WAIT").otherwise("OK").alias("status")
+        polled = asked.join(answers, "uuid", "left")
+        return polled.select("uuid", status, "prediction", F.col("payload").alias("response"))
+
 
 class ResponseTableBuilder(StreamJob):
     """Rebuilds the keyed response table from the response topic."""
@@ -52,38 +71,51 @@ class ResponseTableBuilder(StreamJob):
 class PredictionMix(StreamJob):
     """Counts request ids per day and predicted class, each id by its last response.
 
-    A replay can move an id to another cell, which a streaming aggregate cannot take back. The job therefore
-    remembers each id's cell, and a batch adds its ids to their new cells and subtracts them from their old.
+    A replay can move an id to another cell, which a streaming aggregate cannot take back. Spark's state store
+    therefore remembers each id's cell, and a batch adds its ids to their new cells and subtracts them from their
+    old. Ids never expire, so a large deployment should choose the RocksDB state store.
     """
 
     name = "prediction-mix"
     inputs = ("response_messages",)
 
+    _CELL_SCHEMA = "request_day date, prediction double"
     _CELL = ("request_day", "prediction")
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        cell = "request_day date, prediction double"
-        self._ids = self.table_by_id("ids", f"uuid string, msg_id bigint, {cell}", version="msg_id")
-        self._cells = self.totals_table("counts", f"{cell}, response_count bigint", self._CELL)
+        self._cells = self.totals_table("counts", f"{self._CELL_SCHEMA}, response_count bigint", self._CELL)
 
     def transform(self, response_messages: DataFrame) -> DataFrame:
         fields = layouts.RESPONSE_MESSAGE.only("requested_at", "prediction")
-        return messages.identified_responses(response_messages, fields).select(
-            "uuid", "msg_id", utc_date(F.col("requested_at")).alias("request_day"), "prediction"
-        )
+        cell = F.to_json(F.struct(utc_date(F.col("requested_at")).alias("request_day"), "prediction")).alias("cell")
+        moves = _cell_moves(messages.identified_responses(response_messages, fields).select("uuid", "msg_id", cell))
+        return moves.withColumn("cell", F.from_json("cell", self._CELL_SCHEMA)).select("cell.*", "response_count")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._ids.fetch_all(batch)) as before:
-            after = latest_per_key(before.unionByName(batch), ["uuid"], "msg_id")
-            moves = self._weighted(after, 1).unionByName(self._weighted(before, -1))
-            counts = self._cells.read().unionByName(moves).groupBy(*self._CELL)
-            # The counts go first: a replay that finds them missing also finds the ids as they were before.
-            self._cells.upsert(counts.agg(F.sum("response_count").alias("response_count")), batch_id)
-        self._ids.upsert(batch, batch_id)
-
-    def _weighted(self, ids: DataFrame, weight: int) -> DataFrame:
-        return ids.select(*self._CELL, F.lit(weight).alias("response_count"))
+        counts = self._cells.read().unionByName(batch).groupBy(*self._CELL)
+        self._cells.upsert(counts.agg(F.sum("response_count").alias("response_count")), batch_id)
 
     def counts(self) -> DataFrame:
         return self._cells.read().where(F.col("response_count") > 0)
+
+
+def _cell_moves(responses: DataFrame) -> DataFrame:
+    """A ``response_count`` of 1 for the ``cell`` that an id enters and of -1 for the one that it leaves."""
+
+    def latest_of_each_task(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Spark does not reduce rows ahead of a stateful function, and one id may hold very many of them.
+        for chunk in chunks:
+            yield chunk.sort_values("msg_id").drop_duplicates("uuid", keep="last")
+
+    def move(key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        msg_id, cell = max(max(zip(chunk["msg_id"], chunk["cell"])) for chunk in chunks)
+        if not state.exists or msg_id > state.get[0]:
+            left = [(state.get[1], -1)] if state.exists else []
+            state.update((msg_id, cell))
+            yield pd.DataFrame([(cell, 1), *left], columns=["cell", "response_count"])
+
+    by_id = responses.mapInPandas(latest_of_each_task, responses.schema).groupBy("uuid")
+    return by_id.applyInPandasWithState(
+        move, "cell string, response_count bigint", "msg_id bigint, cell string", "update", GroupStateTimeout.NoTimeout
+    )

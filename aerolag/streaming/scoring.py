@@ -1,5 +1,6 @@
-"""Streams that answer requests with the current classifier, which they load once when they are created."""
+"""Streams that answer requests with a classifier that they load once when they are created."""
 
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from aerolag import layouts
 from aerolag.functions.flights import delay_label
-from aerolag.jobs.distances import distance_table
+from aerolag.jobs.distances import CurrentDistances
 from aerolag.jobs.requests import RECORDED_REQUEST_SCHEMA
+from aerolag.models.shipped import load_shipped
 from aerolag.models.store import classifier_store
 from aerolag.operators import messages, requests
 from aerolag.operators.keys import latest_per_key
@@ -33,17 +35,23 @@ class Responder(StreamJob):
     which answers are published, and ``table`` has the latest answer per request id. The table's rows can also
     be sent, at least once, to a ``mirror`` in a database whose primary key is ``uuid``.
 
-    To swap models, publish a new one and restart the job: it goes on from its checkpoint.
+    It scores with the shipped ``stages`` at a location, or else with the workspace's current classifier. To swap
+    models, publish or deploy a new one and restart the job: it goes on from its checkpoint.
     """
 
     position: ClassVar[str]
     reject_schema: ClassVar[str]
 
     def __init__(
-        self, workspace: Workspace, responses: Topic | None = None, echo: bool = False, mirror: Collection | None = None
+        self,
+        workspace: Workspace,
+        responses: Topic | None = None,
+        echo: bool = False,
+        mirror: Collection | None = None,
+        stages: str | None = None,
     ) -> None:
         super().__init__(workspace)
-        self.classifier = classifier_store(workspace).load()
+        self.classifier = load_shipped(workspace.spark, stages) if stages else classifier_store(workspace).load()
         result_schema = f"{self.position} bigint, model_version int, {layouts.RESPONSE_MESSAGE.schema}"
         self.results = self.append_log("results", result_schema)
         self.responses = responses or FolderTopic(workspace.spark, self.path("responses"))
@@ -99,12 +107,16 @@ class FormScorer(Responder):
         as_typed = "submitted_at timestamp, typed_dep_delay string, typed_flight_date string"
         return self.append_log("requests", f"{RECORDED_REQUEST_SCHEMA}, {as_typed}, reason string")
 
+    @cached_property
+    def _distances(self) -> CurrentDistances:
+        return CurrentDistances(self.workspace)
+
     def transform(self, forms: DataFrame) -> DataFrame:
         return requests.with_request_id(requests.type_requests(forms))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        distances = distance_table(self.workspace).read()
-        self.record.append(requests.enrich_requests(batch, distances, checks=requests.scoring_checks()), batch_id)
+        enriched = requests.enrich_requests(batch, *self._distances.get(), checks=requests.scoring_checks())
+        self.record.append(enriched, batch_id)
         recorded = self.record.read([batch_id])
         self.rejects.append(requests.rejected_forms(recorded), batch_id)
         self.respond(requests.accepted(recorded), batch_id)

@@ -1,10 +1,11 @@
 """A deliberately corrupted copy of the input tables, with nulls, copies, hot keys and hostile JSON.
 
-Everything added here is made up for the tests. Each table is a folder of files instead of a single file.
+Everything added here is made up for the tests. Each spoiled table is a folder of files instead of a single file.
 """
 
 import json
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -31,6 +32,8 @@ _ODD_JSON = [None, "", "n/a", "12", 7, 7.5, True, [], {"nested": 1}, 2**40, "202
 
 
 def write_odd_tables(source_dir: str, target_dir: Path) -> None:
+    for model_table in ("model_stages", "model_nodes"):
+        shutil.copy(f"{source_dir}/{model_table}.parquet", target_dir)
     dice = random.Random(7)
     for name, never_null in _NEVER_NULL.items():
         source = pq.read_table(f"{source_dir}/{name}.parquet")

@@ -1,7 +1,10 @@
+from types import SimpleNamespace
+
 import pytest
 
 from aerolag import cli
 from aerolag.jobs import daily, distances, legs, requests, training
+from aerolag.jobs.deployment import deployment_path
 from aerolag.jobs.site import SiteSummaries
 from aerolag.streaming.responses import LatestResponses
 from aerolag.streaming.scoring import RequestScorer
@@ -60,3 +63,24 @@ def test_searches_and_plans(run, spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/routes").count() == 100
     with pytest.raises(SystemExit):
         run("find flights q7")
+
+
+def test_deployed_stages_and_stores_in_other_formats(run, spark, workspace, small_dir, tmp_path, capsys):
+    model, results = f"--shipped-model {deployment_path(workspace)}", f"--results format=orc path={tmp_path}/results"
+    run(f"deploy-model {small_dir}")
+    run("enqueue tasks")
+    run(f"backfill {model} {results} --queue path={requests.request_queue(workspace).path}")
+    run(f"show-results 2024-12-20 {results}")
+    assert "Slightly" in capsys.readouterr().out and list(tmp_path.glob("results/*/*.orc"))
+
+    run(f"stream score --catch-up {model} --mirror format=json path={tmp_path}/mirror compression=gzip")
+    assert spark.read.json(f"{tmp_path}/mirror/*.gz").count()
+    run("status unknown")
+    assert "WAIT" in capsys.readouterr().out
+
+
+def test_a_cluster_needs_a_base_path(monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda: SimpleNamespace(sparkContext=SimpleNamespace(master="yarn")))
+    with pytest.raises(SystemExit):
+        cli.main(["rebuild-site"])
+    assert "all executors share" in capsys.readouterr().err

@@ -5,7 +5,7 @@ import pytest
 from aerolag import layouts
 from aerolag.jobs import daily
 from aerolag.sources.tables import AppendLog
-from tests.support import instant, queued, rows_of, values_of
+from tests.support import instant, physical_plan, queued, rows_of, values_of
 
 
 @pytest.fixture
@@ -68,3 +68,14 @@ def test_a_stopped_backfill_is_finished_without_doubling_a_day(trained_workspace
     assert daily.backfill(trained_workspace, queue) == [dt.date(2024, 12, 20), dt.date(2024, 12, 21)]
     assert daily.backfill(trained_workspace, queue) == []
     assert collected_ids(trained_workspace) == [1, 2, 5]
+
+
+def test_a_late_request_opens_its_day_again(spark, trained_workspace, queue):
+    daily.backfill(trained_workspace, queue)
+    late = queued(spark, [{"source_id": 6, "requested_at": instant("2024-12-20T23:00")}])
+    assert daily.backfill(trained_workspace, queue.union(late)) == [dt.date(2024, 12, 20)]
+    assert collected_ids(trained_workspace) == [1, 2, 5, 6]
+
+    page = daily.results_page(daily.result_collection(trained_workspace), "2024-12-20T08:15:00Z")
+    assert sorted(values_of(page, "source_id")) == [2, 6] and all(values_of(page, "delay_label"))
+    assert "PartitionFilters: [isnotnull(result_day" in physical_plan(page)

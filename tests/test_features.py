@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from aerolag import layouts
@@ -58,7 +59,8 @@ def test_sampling_without_a_key(spark):
 
 
 @pytest.mark.parametrize("single_file", [False, True])
-def test_the_export_is_sorted_compressed_and_replaced(spark, workspace, odd_dir, single_file):
+def test_the_export_is_sorted_compressed_and_replaced(spark, workspace, odd_dir, configure, single_file):
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"})
     reports = read_input(spark, odd_dir, "flights")
     features.build_features(workspace, reports)
     returned = features.build_features(workspace, reports, fraction=1.0, single_file=single_file)
@@ -72,6 +74,12 @@ def test_the_export_is_sorted_compressed_and_replaced(spark, workspace, odd_dir,
     assert rows_of(features.read_feature_export(workspace)) == rows_of(returned.drop("flight_id"))
 
 
+def test_a_small_export_is_one_file_and_its_rows_need_no_second_scan(spark, workspace, small_dir):
+    returned = features.build_features(workspace, read_input(spark, small_dir, "flights").repartition(16))
+    assert len(list(Path(features.feature_export_path(workspace)).glob("part-*"))) == 1
+    assert returned.inputFiles() == []
+
+
 def test_importing_the_export_twice_gives_its_rows_once(spark, workspace, small_dir):
     exported = rows_of(features.build_features(workspace, read_input(spark, small_dir, "flights")).drop("flight_id"))
     for _ in range(2):
@@ -80,12 +88,17 @@ def test_importing_the_export_twice_gives_its_rows_once(spark, workspace, small_
     assert rows_of(spark.table(report.table)) == exported
 
 
-def test_a_missing_file_leaves_the_table_alone(spark, workspace):
+def test_a_missing_or_corrupt_file_leaves_the_table_alone(spark, workspace, tmp_path):
     # A made-up delivery with a blank and a cut-off line.
     path = features.land_feature_file(workspace, lines(spark, ['{"Carrier": "Q7"}', " \t", '{"Carrier": "Q']))
     report = features.import_features(workspace, path)
     with pytest.raises(AnalysisException):
         features.import_features(workspace, workspace.path("missing"))
+    # Deliberately corrupted: a compressed file whose middle is overwritten.
+    packed = bz2.compress("".join(f'{{"DayOfYear": {number}}}\n' for number in range(50_000)).encode())
+    (tmp_path / "corrupt.bz2").write_bytes(packed[:20] + bytes(200) + packed[220:])
+    with pytest.raises(Py4JJavaError):
+        features.import_features(workspace, str(tmp_path / "corrupt.bz2"))
     assert rows_of(spark.table(report.table), "carrier") == [("Q7",), (None,)]
 
 

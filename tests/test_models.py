@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -63,22 +64,35 @@ def test_equal_rows_give_an_equal_forest_however_they_are_split(spark, data_dir,
     assert trees_of(DelayClassifier.fit(TrainingSet.encode(rows))) == trees_of(classifier)
 
 
-def test_copies_count_and_are_spread_over_partitions(spark):
-    one_row = usable_rows(training_rows(spark, [{"arr_delay": 1.0}]))
-    training = TrainingSet.encode(one_row.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_001)))))
+def test_copies_count_and_are_spread_over_partitions(spark, tmp_path):
+    copies = training_rows(spark, [{"arr_delay": 1.0}]).withColumn("copy", F.explode(F.array_repeat(F.lit(0), 100_001)))
+    copies.drop("copy").write.parquet(str(tmp_path / "copies"))
+    training = TrainingSet.encode(usable_rows(spark.read.parquet(str(tmp_path / "copies"))))
     sizes = values_of(training.vectors.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(sizes) == training.row_count == 100_001
     assert len(sizes) > 1
 
 
-@pytest.mark.parametrize("max_bins", [32, 4657])
-def test_a_forest_fits_however_many_categories_there_are(spark, max_bins):
+def test_a_forest_fits_with_a_route_of_its_own_for_every_row(spark):
     delays = [float(minutes) for minutes in range(-40, 80, 2)]
     rows = usable_rows(training_rows(spark, [{"arr_delay": d, "dep_delay": d, "dest": f"Z{d}"} for d in delays]))
-    model = DelayClassifier.fit(TrainingSet.encode(rows), ForestSettings(max_bins=max_bins))
+    model = DelayClassifier.fit(TrainingSet.encode(rows))
+    assert model.forest.getMaxBins() == len(delays) and not re.search("feature [5-8] <=", trees_of(model))
     assert Confusion.of(score_labelled(model, rows)).accuracy > 0.9
 
 
+def test_thousands_of_routes_are_split_as_sets_and_unseen_ones_scored(spark):
+    # Every other destination is always very late, which no order of frequency reveals.
+    legs = [{"arr_delay": 60.0 if n % 2 else d, "dest": f"Z{n:04d}"} for n in range(5_000) for d in (-20.0, -5.0, 5.0)]
+    rows = usable_rows(training_rows(spark, legs * 3))
+    model = DelayClassifier.fit(TrainingSet.encode(rows), ForestSettings(max_depth=2))
+    assert model.forest.getMaxBins() == 5_000 and "<=" not in trees_of(model)
+    scored = model.score(rows, probabilities=True).select("arr_delay", F.col("probabilities")[3].alias("very_late"))
+    chances = dict(scored.groupBy("arr_delay").avg("very_late").collect())
+    assert chances[60.0] > chances[5.0] + 0.3
+    assert values_of(model.score_requests(queued(spark, [{"dest": "unseen"}])), "prediction")[0] in range(4)
+
+
 def test_a_reloaded_classifier_predicts_as_the_fitted_one(spark, small_dir, trained_workspace, classifier):
     rows = usable_rows(read_input(spark, small_dir, "training_features"))
     reloaded = classifier_store(trained_workspace).load().model
@@ -138,8 +152,8 @@ def test_a_preview_shows_the_earliest_departures_of_its_sample(spark, small_dir,
     assert rows_of(preview(classifier, rows.repartition(3))) == enlarged
 
 
-def test_the_regressor_tells_a_missing_flight_number_from_any_text(spark, workspace):
-    effects = {None: 60.0, "null": 0.0, "": -30.0}
+def test_the_regressor_tells_all_flight_numbers_and_a_missing_one_apart(spark, workspace):
+    effects = {None: 60.0, "null": 0.0, "": -30.0, "3868": 60.0, "1121": -30.0}
     rows = training_rows(spark, [{"flight_num": number, "arr_delay": late} for number, late in effects.items()] * 3_000)
     inputs = ["distance", "flight_num"]
     fitted = DelayRegressor.fit(regression_rows(rows, inputs), inputs)
@@ -147,6 +161,9 @@ def test_the_regressor_tells_a_missing_flight_number_from_any_text(spark, worksp
     predicted = regressor_store(workspace).load().model.predict(rows.distinct())
     assert dict(rows_of(predicted, "flight_num", "predicted_delay")) == pytest.approx(effects, abs=1)
     assert rows_of(predicted) == rows_of(fitted.predict(rows.distinct()))
+    assert fitted.regression.numFeatures == 1 + len(effects)
+    unseen = fitted.predict(training_rows(spark, [{"flight_num": "unseen"}]))
+    assert values_of(unseen, "predicted_delay") == [pytest.approx(12, abs=1)]
 
 
 def test_shipped_stages_score_as_their_pipeline_does(spark, tmp_path):
@@ -179,6 +196,8 @@ def test_a_classifier_predicts_the_same_after_shipping(spark, odd_dir, tmp_path,
     assert rows_of(shipped.score_requests(tasks)) == rows_of(classifier.score_requests(tasks))
 
 
-def test_an_oversized_vocabulary_is_not_shipped(tmp_path, classifier, as_if_huge):
+def test_shipping_has_a_size_limit_of_its_own(tmp_path, classifier, as_if_huge):
     with pytest.raises(ValueError, match="too many values"):
-        ship(classifier, str(tmp_path))
+        ship(classifier, str(tmp_path), max_label_bytes=2_000)
+    ship(classifier, str(tmp_path))
+    assert len(list(tmp_path.iterdir())) == 7

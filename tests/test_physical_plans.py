@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolag.functions.times import within_days
-from aerolag.operators import distances, listings, messages, ranking, rotations
+from aerolag.operators import distances, listings, messages, ranking, rotations, search
 from aerolag.operators.requests import scorable
 from aerolag.sources.inputs import read_input
 from tests.support import physical_plan
@@ -33,6 +33,11 @@ def test_fetching_a_flight_filters_at_the_scan(scan):
     assert "EqualTo(flight_date,2024-01-01)" in plan and "EqualTo(flight_num,12)" in plan
 
 
+def test_a_search_for_a_date_filters_at_the_scan(scan):
+    plan = physical_plan(search.search_flights(scan("flights"), {"flight_date": "2024-01-01"}))
+    assert "EqualTo(flight_date,2024-01-01)" in plan
+
+
 def test_route_distances_read_three_columns_and_aggregate_before_the_shuffle(scan):
     plan = physical_plan(distances.route_distances(scan("flights")))
     assert "ReadSchema: struct<origin:string,dest:string,distance:double>" in plan

@@ -13,6 +13,8 @@ from aerolag.plans import (
     monitoring_sql,
     requests,
     requests_sql,
+    shipped,
+    shipped_sql,
     site,
     site_sql,
     streams,
@@ -54,6 +56,8 @@ EXPECTED = {
     site.manufacturer_totals: site_sql.MANUFACTURER_TOTALS,
     site.flights_per_airplane: site_sql.AIRPLANE_HISTORIES,
     site.carrier_fleets: site_sql.CARRIER_FLEETS,
+    site.airplane_history_pages: site_sql.HISTORY_PAGES,
+    site.carrier_fleet_pages: site_sql.FLEET_PAGES,
     site.carrier_directory: site_sql.CARRIER_DIRECTORY,
     site.airline_profiles: site_sql.AIRLINE_PROFILES,
     site.weather_delay_histogram: site_sql.WEATHER_DELAY_HISTOGRAM,
@@ -80,6 +84,9 @@ EXPECTED = {
     streams.stream_overdue_requests: streams_sql.OVERDUE_REQUESTS,
     streams.stream_hourly_demand: streams_sql.HOURLY_DEMAND,
     streams.stream_route_distances: streams_sql.RUNNING_DISTANCES,
+    shipped.score_with_shipped_model: shipped_sql.SCORED_TASKS,
+    shipped.serve_daily_results: shipped_sql.EXAMPLE_DAY_PAGE,
+    shipped.stream_shipped_responses: shipped_sql.PUBLISHED_RESPONSES,
 }
 
 SIZE_DEPENDENT = [
@@ -87,6 +94,7 @@ SIZE_DEPENDENT = [
     site.route_day_listings,
     site.answer_flight_searches,
     site.flights_per_airplane,
+    site.carrier_fleets,
     monitoring.served_confusion_matrix,
     monitoring.request_enrichment_audit,
     streams.stream_overdue_requests,

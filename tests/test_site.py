@@ -4,7 +4,8 @@ import random
 import pytest
 
 from aerolag.jobs.site import SiteSummaries
-from aerolag.operators import delays, fleets, listings
+from aerolag.operators import delays, fleets, listings, search_log
+from aerolag.operators.ranking import first_positions
 from aerolag.operators.search import AIRPLANE_TERMS, FLIGHT_ORDER, FLIGHT_TERMS, search_airplanes, search_flights
 from aerolag.operators.search_log import answer_searches
 from aerolag.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
@@ -49,6 +50,7 @@ def test_airplane_terms_match_whole_words_in_every_field(spark):
     [
         ([None, -3, 0, 7, 15, 60], {}),
         ([None, 15, 380, 2**31 - 1], {MAX_GROUP_ROWS: 60, MAX_BROADCAST_BYTES: 20_000}),
+        ([0, 50, 380], {MAX_GROUP_ROWS: 60, "spark.sql.optimizer.windowGroupLimitThreshold": 20}),
     ],
 )
 def test_a_search_log_of_every_shape_is_answered_as_by_brute_force(spark, configure, starts, settings):
@@ -80,6 +82,30 @@ def test_a_search_log_of_every_shape_is_answered_as_by_brute_force(spark, config
     assert set(answers) == expected
 
 
+@pytest.mark.parametrize(("start", "branches"), [(2**31 - 1, [(50, 15)]), (130, [(50, 15), (50, 45)])])
+def test_only_the_dates_of_pages_are_ranked_and_deep_pages_apart(spark, configure, monkeypatch, start, branches):
+    def recording(rows, group, order, depth, sizes):
+        ranked.append((rows.count(), depth))
+        return first_positions(rows, group, order, depth, sizes)
+
+    ranked = []
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": 20})
+    monkeypatch.setattr(search_log, "first_positions", recording)
+    legs = flights(spark, [{**LEG, "flight_date": f"2024-01-0{1 + number // 50}"} for number in range(200)])
+    searches = table(spark, SEARCH_SCHEMA, [{"search_id": 1, "carrier": "q7"}, {"search_id": 2, "start_at": start}])
+    ids = tuple(range(1, 201))
+    assert rows_of(answer_searches(searches, legs)) == [(1, 200, ids[:15]), (2, 200, ids[start : start + 15])]
+    assert sorted(ranked) == branches
+
+
+def test_a_fleet_of_many_pages_is_joined_up_in_order(spark):
+    tails = tuple(f"Q{number}" for number in range(7))
+    rows = [{"carrier": "Q7", "tail_num": tail} for tail in (*reversed(tails), *tails, "", None)]
+    pages = fleets.fleet_pages(flights(spark, [*rows, {"carrier": "XX"}]), page_size=3)
+    assert sorted(map(len, values_of(pages, "tail_numbers"))) == [0, 1, 3, 3]
+    assert rows_of(fleets.whole_fleets(pages)) == [("Q7", tails, 7), ("XX", (), 0)]
+
+
 def test_a_history_of_many_pages_is_joined_up_in_order(spark):
     numbers = [f"{number:02d}" for number in range(11)] + ["05"] * 4
     rows = [{"tail_num": "Q1", "flight_num": number} for number in reversed(numbers)]

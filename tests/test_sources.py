@@ -11,8 +11,8 @@ from aerolag.sources.files import FolderSeries
 from aerolag.sources.inputs import read_input
 from aerolag.sources.jsonl import DayFolders, read_numbered_lines, write_jsonl
 from aerolag.sources.tables import AppendLog, Collection, KeyedTable
-from aerolag.sources.topics import from_kafka_records, to_kafka_records
-from tests.support import instant, physical_plan, queued, rows_of, table
+from aerolag.sources.topics import KafkaTopic, from_kafka_records, to_kafka_records
+from tests.support import instant, physical_plan, queued, rows_of, table, values_of
 
 SCHEMA = "key string, version int, note string"
 FRIDAY, SATURDAY = dt.date(2024, 12, 20), dt.date(2024, 12, 21)
@@ -82,12 +82,24 @@ def test_a_small_table_folds_its_own_log_and_still_ignores_a_replay(spark, tmp_p
     assert "Exchange" not in physical_plan(keyed.read())
 
 
+def test_folding_keeps_reads_short_and_leaves_old_folds_alone(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], "version", max_batches=1, buckets=4)
+    for number in range(15):
+        keyed.upsert(table(spark, SCHEMA, [(f"key{number}", number, None), ("hot", number % 6, None)]), number)
+    expected = {(f"key{number}", number, None) for number in range(15)} | {("hot", 5, None)}
+    assert set(rows_of(keyed.read())) == expected and rows_of(keyed.fetch(key="hot")) == [("hot", 5, None)]
+    assert {int(path.split(f"{tmp_path}/")[1][:8]) for path in keyed.read().inputFiles()} == {4, 6, 7}
+    assert physical_plan(keyed.fetch(key="hot")).count("PartitionFilters: [isnotnull(_bucket") == 3
+    keyed.compact()
+    assert keyed.revision() == (8, 14) and set(rows_of(keyed.read())) == expected
+
+
 @pytest.mark.parametrize("target", [".", "notes.txt"])
 def test_an_export_never_replaces_files_that_no_job_wrote(spark, tmp_path, target):
     (tmp_path / "notes.txt").write_text("keep")
     routes = table(spark, layouts.DISTANCE.schema, [])
     with pytest.raises(FileExistsError):
-        write_jsonl(routes, str(tmp_path / target), layouts.DISTANCE, order=["distance"], file_count=1)
+        write_jsonl(routes, str(tmp_path / target), layouts.DISTANCE, order=["distance"], single_file=True)
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
@@ -103,6 +115,7 @@ def test_a_collection_keeps_everything_that_is_appended(spark, tmp_path, file_fo
 def test_a_catalog_table_is_replaced_whole(spark, workspace):
     replace_table(workspace, "numbers", spark.range(5))
     assert rows_of(spark.table(replace_table(workspace, "numbers", spark.range(2)))) == [(0,), (1,)]
+    assert spark.table(replace_table(workspace, "numbers", spark.range(1).toDF("renamed"))).columns == ["renamed"]
 
 
 def test_odd_values_survive_a_day_folder(spark, tmp_path):
@@ -124,6 +137,13 @@ def test_replacing_a_day_can_empty_it_and_spares_the_others(spark, tmp_path):
     assert rows_of(folders.read([FRIDAY, dt.date(2020, 1, 1)])) == []
 
 
+def test_files_per_day_do_not_grow_with_the_tasks_that_read_the_input(spark, tmp_path):
+    rows = queued(spark, [{"requested_at": instant(f"{day}T12:00")} for day in (FRIDAY, SATURDAY) * 100]).repartition(16)
+    DayFolders(spark, str(tmp_path / "days"), layouts.QUEUED_REQUEST).replace(rows, [FRIDAY, SATURDAY])
+    Collection(spark, str(tmp_path / "collection"), layouts.QUEUED_REQUEST.schema, ["flight_date"]).append(rows)
+    assert [len(list(tmp_path.glob(f"{name}/*/part-*"))) for name in ("days", "collection")] == [2, 1]
+
+
 def test_lines_are_numbered_across_splits_and_files(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 300})
     (tmp_path / "a.txt").write_text("".join(f"{number}\n" for number in range(1, 201)))
@@ -134,6 +154,14 @@ def test_lines_are_numbered_across_splits_and_files(spark, configure, tmp_path):
 
 def test_kafka_records_map_to_messages_and_back(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    received = from_kafka_records(table(spark, schema, [(b"id", b"{}", "t", 0, 7, instant("2024-12-20"))]))
-    assert rows_of(received, "msg_id", "broker_ts", "payload") == [(7, instant("2024-12-20"), b"{}")]
-    assert rows_of(to_kafka_records(received), "key", "value") == [(b"id", b"{}")]
+    records = [(b"id", b"{}", "t", *place, instant("2024-12-20")) for place in [(0, 7), (1, 7), (0, 8)]]
+    received = from_kafka_records(table(spark, schema, records))
+    assert values_of(received, "msg_id") == sorted(set(values_of(received, "msg_id")))
+    assert rows_of(received, "broker_ts", "payload") == [(instant("2024-12-20"), b"{}")] * 3
+    assert rows_of(to_kafka_records(received), "key", "value") == [(b"id", b"{}")] * 3
+
+
+def test_a_new_kafka_subscriber_reads_the_backlog_in_bounded_batches(spark):
+    options = KafkaTopic(spark, "broker.invalid:9092", "requests", max_batch_messages=500).read_options()
+    assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("earliest", "500")
+    assert KafkaTopic(spark, "", "", {"startingOffsets": "latest"}).read_options()["startingOffsets"] == "latest"

@@ -10,11 +10,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from aerolag.jobs import daily
-from aerolag.jobs.distances import distance_table, load_distances
+from aerolag.jobs.distances import CurrentDistances, distance_table, load_distances
 from aerolag.models.store import classifier_store
 from aerolag.operators.service_health import judge_deadlines
+from aerolag.sources import files
 from aerolag.sources.inputs import stream_parquet
 from aerolag.sources.tables import AppendLog, Collection
+from aerolag.sources.topics import FolderTopic
 from aerolag.streaming.deadlines import DeadlineWatch
 from aerolag.streaming.intake import FormEnricher, MessageScreen, RequestArchiver
 from aerolag.streaming.responses import LatestResponses, PredictionMix, ResponseTableBuilder
@@ -172,14 +174,14 @@ def test_a_batch_without_rows_writes_nothing(spark, workspace, deliver):
     assert job.table.read().inputFiles() == []
 
 
-@pytest.mark.parametrize(("output", "after_writing"), [("counts", False), ("ids", False), ("ids", True)])
-def test_a_replay_moves_its_id_to_another_class(spark, workspace, deliver, failing_output, output, after_writing):
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_a_replay_moves_its_id_to_another_class(spark, workspace, deliver, failing_output, after_writing):
     def answers(*rows):
         return deliver(messages(spark, *(message(n, request(uuid, Prediction=p)) for n, uuid, p in rows)))
 
     job = PredictionMix(workspace)
     job.catch_up(answers((2, "a", 1), (3, "b", 2), (4, "c", 2)))
-    with failing_output(output, after_writing):
+    with failing_output("counts", after_writing):
         job.catch_up(answers((5, "a", 3), (6, "a", 2), (1, "b", 0)))
     job.compact()
     job.catch_up(answers((7, "c", None)))
@@ -235,3 +237,52 @@ def test_overdue_requests_do_not_depend_on_which_topic_is_ahead(spark, workspace
     job.catch_up(*(deliver(rows.limit(0 if name == faster else 9), name) for name, rows in topics.items()))
     assert sorted(values_of(job.overdue(), "msg_id")) == [2, 3, 4]
     assert values_of(job.overdue(as_of=F.lit(instant("2024-12-01T10:00:35"))), "msg_id") == [2]
+
+
+def test_a_batch_of_the_deadline_watch_lists_only_its_own_hours(spark, workspace, deliver, monkeypatch):
+    job, listed, matching = DeadlineWatch(workspace), [], files.matching
+
+    def arrive(**topics):
+        job.catch_up(*(deliver(messages(spark, *topics.get(name, [])), name) for name in ("requests", "responses")))
+
+    def recording(session, pattern):
+        listed.extend(matching(session, pattern))
+        return matching(session, pattern)
+
+    arrive(requests=[message(1, {"UUID": "old"}, -7_200)])
+    arrive(requests=[message(2, {"UUID": "a"}, 14 * 3_600 - 1)])
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "matching", recording)
+        arrive(responses=[message(1, {"UUID": "a"}, 14 * 3_600 + 1)])
+    assert sorted(path.rpartition("/")[2][0] for path in listed) == ["1", "2"]
+    assert values_of(job.overdue(), "uuid") == ["old"]
+
+
+def test_a_publisher_that_stops_before_its_marker_is_counted_once(spark, workspace, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    topic, job = FolderTopic(spark, workspace.path("topic")), HourlyDemand(workspace)
+    topic.publish(messages(spark, message(1, request("a"))), 0)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "write_text", stop)
+        topic.publish(messages(spark, message(2, request("b"))), 1)
+    job.catch_up(topic.subscribe())
+    topic.publish(messages(spark, message(2, request("b"))), 1)
+    job.catch_up(topic.subscribe())
+    assert values_of(job.table.read(), "request_count") == [2]
+
+
+def test_a_poll_waits_until_its_response_is_stored(spark, workspace, deliver):
+    job = LatestResponses(workspace)
+    assert rows_of(job.poll("a")) == [("a", "WAIT", None, None)]
+    job.catch_up(deliver(messages(spark, message(1, '{"UUID": "a", "Prediction": 2}'))))
+    assert rows_of(job.poll("a")) == [("a", "OK", 2.0, '{"UUID": "a", "Prediction": 2}')]
+    assert rows_of(job.poll("A")) == [("A", "WAIT", None, None)]
+
+
+def test_distances_are_measured_again_only_after_a_change(spark, workspace):
+    distances = CurrentDistances(workspace)
+    assert distances.get() is distances.get()
+    load_distances(workspace, distance_lines(spark, ("QAV", "ZEK", 592)))
+    assert rows_of(distances.get()[0]) == [("QAV", "ZEK", 592.0)]

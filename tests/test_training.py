@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from aerolag.jobs import training
-from aerolag.jobs.features import land_feature_file
+from aerolag.jobs.features import import_features, land_feature_file
 from aerolag.models.classifier import ForestSettings
 from aerolag.models.evaluation import best_depth
 from aerolag.models.store import classifier_store
@@ -57,6 +57,19 @@ def test_features_are_extracted_again_only_after_a_successful_training(spark, wo
         training.train_from_flights(workspace, flights)
 
 
+def test_corrected_flights_are_extracted_again_after_a_failure(spark, workspace, small_dir):
+    flights = read_input(spark, small_dir, "flights")
+    with pytest.raises(ValueError, match="no usable"):
+        training.train_from_flights(workspace, flights.withColumn("carrier", F.lit(None).cast("string")))
+    assert training.train_from_flights(workspace, flights, settings=SMALL_FOREST).confusion.rows
+
+
+def test_a_process_with_an_empty_catalog_trains_from_the_imported_table(spark, workspace, feature_file):
+    table = import_features(workspace, feature_file).table
+    spark.sql(f"DROP TABLE {table}")
+    assert training.train_from_table(workspace, table, SMALL_FOREST).confusion.rows
+
+
 def test_tuning_publishes_the_best_depth(spark, workspace, small_dir):
     results = training.tune(workspace, read_input(spark, small_dir, "training_features"), [0, 3], SMALL_FOREST)
     assert classifier_store(workspace).load().model.forest.getMaxDepth() == best_depth(results) == 3
