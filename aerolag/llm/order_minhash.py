@@ -1,7 +1,5 @@
 """Order MinHash sketches (Marçais and others, 2019) of a block of texts."""
 
-from functools import cached_property
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,12 +19,12 @@ class Shingles:
         self.counts = np.diff(padded_starts) - width + 1
         self.offsets = offsets_of(self.counts)
         self.hashes = gram_hashes(padded, width)[ranges(padded_starts[:-1], self.counts)]
+        self.labelled = self._with_occurrences()
 
     def per_text(self, values: np.ndarray) -> list[np.ndarray]:
         return np.split(values, self.offsets[1:-1])
 
-    @cached_property
-    def labelled(self) -> np.ndarray:
+    def _with_occurrences(self) -> np.ndarray:
         """Each shingle hashed with the number of times its text had it before, so that repeats count."""
         in_text = self.hashes + owners_of(self.counts).astype(np.uint64) * GOLDEN
         order = np.argsort(in_text)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # Names that the operators use for their own working columns.
 CLASHING = ["variant", "row", "key", "document", "words", "size", "start", "starts", "position", "score", "length"]
 
+_LETTERS = "abcdefghijklmnopqrstuvwxyzéß"
+
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -17,7 +19,7 @@ def words_of(text: str | None) -> list[str]:
 def prose(seed: int, count: int) -> str:
     """Words that are all but certain to share no run with those of another seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyzéß", k=chance.randint(2, 11))) for _ in range(count))
+    return " ".join("".join(chance.choices(_LETTERS, k=chance.randint(2, 11))) for _ in range(count))
 
 
 def edited(text: str, edits: int, seed: int) -> str:

@@ -22,13 +22,14 @@ def messages(turns):
 
 
 def test_each_layout_gives_canonical_turns(spark):
+    speakers = [{"from": "human", "value": "Hi"}, {"value": "Hello", "from": "gpt"}]
     cases = [
         ({**messages(EXCHANGE), "prompt": "Hi", "meta": {"role": "x"}}, "messages", EXCHANGE),
-        ({"conversations": [{"from": "human", "value": "Hi"}, {"value": "Hello", "from": "gpt"}]}, "speakers", EXCHANGE),
+        ({"conversations": speakers}, "speakers", EXCHANGE),
         ({"completion": "Hello", "prompt": "Hi", "system": ""}, "completion", EXCHANGE),
         ({"system": "Be kind", "prompt": "Hi", "response": "Hello"}, "response", [("system", "Be kind"), *EXCHANGE]),
         ({"question": "Hi", "answer": 42}, "question", [("user", "Hi"), ("assistant", "42")]),
-        ({"instruction": "Add", "input": "1 2", "output": None}, "instruction", [("user", "Add\n\n1 2"), ("assistant", "")]),
+        ({"instruction": "Add", "input": "1", "output": None}, "instruction", [("user", "Add\n\n1"), ("assistant", "")]),
         ({"role": None, "text": "Hi"}, "single_turn", [("", "Hi")]),
         ({"prompt": "Hi"}, None, None),
         ([1, 2], None, None),
@@ -68,10 +69,11 @@ def test_odd_records_have_a_fixed_order_and_unread_ones_are_counted(spark):
     def said(text):
         return json.dumps({"role": "user", "text": text})
 
-    rows = [(1, None, said("last")), (1, 2, said("b")), (1, 2, said("a")), (1, 2, said("a")), (1, 0, '{"cut'), (2, 0, None)]
-    examples = format_chats(table(spark, [*rows, (None, 0, said(None))], SCHEMA))
+    rows = [(1, None, said("last")), (1, 2, said("b")), (1, 2, said("a")), (1, 2, said("a")), (1, 0, '{"cut')]
+    examples = format_chats(table(spark, [*rows, (2, 0, None), (None, 0, said(None))], SCHEMA))
     read = examples.select("conv_id", parse_turns(F.col("formatted"))["text"], "loss_spans", "unread_records")
-    assert read.orderBy("conv_id").collect() == [(None, [""], [], 0), (1, ["a", "a", "b", "last"], [], 1), (2, [], [], 1)]
+    expected = [(None, [""], [], 0), (1, ["a", "a", "b", "last"], [], 1), (2, [], [], 1)]
+    assert read.orderBy("conv_id").collect() == expected
 
 
 def test_an_empty_table_gives_no_examples(spark):

@@ -28,8 +28,10 @@ def brute_force(rows, items, threshold):
 
 @pytest.fixture(scope="module")
 def rows():
-    planted = [(1000 + n, f"{prose(n, n % 7)} {edited(ITEMS[n % 30][1], n // 30, n)}, {prose(-n, 3)}") for n in range(180)]
-    return [*odd_corpus(), *planted, (None, ITEMS[4][1]), (9, ITEMS[5][1].replace(" a", "!\nA")), (20, f"{prose(9, 40_000)} {ITEMS[0][1]}")]
+    leaks = [edited(ITEMS[number % 30][1], number // 30, number) for number in range(180)]
+    planted = [(1000 + n, f"{prose(n, n % 7)} {leak}, {prose(-n, 3)}") for n, leak in enumerate(leaks)]
+    restyled, buried = ITEMS[5][1].replace(" a", "!\nA"), f"{prose(9, 40_000)} {ITEMS[0][1]}"
+    return [*odd_corpus(), *planted, (None, ITEMS[4][1]), (9, restyled), (20, buried)]
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])

@@ -34,7 +34,8 @@ def brute_force(rows, min_lines):
 def test_tangled_runs_equal_brute_force(spark, min_lines):
     chance = random.Random(3)
     rows = [(doc_id, "\n".join(chance.choices(["a", "b", " a\r", ""], k=chance.randrange(20)))) for doc_id in range(40)]
-    assert Counter(remove_repeated_lines(table(spark, rows), min_lines).collect()) == Counter(brute_force(rows, min_lines))
+    found = remove_repeated_lines(table(spark, rows), min_lines)
+    assert Counter(found.collect()) == Counter(brute_force(rows, min_lines))
 
 
 def test_odd_rows_equal_brute_force(spark, as_if_huge):

@@ -12,8 +12,8 @@ SCHEMA = "doc_id long, text string, source string"
 
 
 def assert_near_targets(plan):
-    for source in plan.groupBy("source", "target").agg(F.sum("taken"), F.max(F.col("size") * F.col("repeats"))).collect():
-        _, target, taken, largest = source
+    sources = plan.groupBy("source", "target").agg(F.sum("taken"), F.max(F.col("size") * F.col("repeats")))
+    for _, target, taken, largest in sources.collect():
         assert abs(taken - target) <= largest / 2
 
 
@@ -46,7 +46,8 @@ def test_documents_are_sampled_with_their_inclusion_chances(spark, length_bias,
 
 def test_odd_rows_are_mixed_as_planned_however_they_are_split(spark, as_if_huge):
     rows = [(doc_id, text, [None, "", "web", "web"][len(text or "") % 4]) for doc_id, text in odd_corpus()]
-    docs, recipe = table(spark, [*rows, (900, None, "silent"), (901, "word", "unlisted")], SCHEMA), Recipe({None: 1, "": 2, "web": 3, "silent": 9})
+    docs = table(spark, [*rows, (900, None, "silent"), (901, "word", "unlisted")], SCHEMA)
+    recipe = Recipe({None: 1, "": 2, "web": 3, "silent": 9})
     plan, mixed = plan_mix(docs, recipe), mix_sources(docs.repartition(5), recipe).collect()
     assert_near_targets(plan)
     assert set(mixed) <= set(docs.where("source IS NULL OR source IN ('', 'web')").collect())

@@ -21,7 +21,7 @@ def inner_product(left, right):
 
 def brute_force(vectors, asked, k):
     for query_id, query in asked.items():
-        scored = sorted((-inner_product(query, vector), vec_id) for vec_id, vector in vectors.items() if vec_id != query_id)
+        scored = sorted((-inner_product(query, vectors[vec_id]), vec_id) for vec_id in vectors.keys() - {query_id})
         yield from ((query_id, rank, vec_id, -cost) for rank, (cost, vec_id) in enumerate(scored[:k], 1))
 
 
@@ -59,8 +59,9 @@ def test_clustered_vectors_of_unequal_length_need_only_narrow_windows(spark):
 
 
 def test_odd_rows_ties_and_a_hot_vector(spark):
-    usable = {0: [1.0, 0.0], 1: [1.0, 5.0], 2: [1.0, -5.0], 3: [-2.0], **{100 + copy: [1.0, 1.0] for copy in range(300)}}
-    unusable = [(4, None), (5, [0.0, -0.0]), (6, [1.0, None]), (7, [np.nan, 1.0]), (8, [np.inf, 1.0]), (9, []), (None, [9.0])]
+    usable = {0: [1.0, 0.0], 1: [1.0, 5.0], 2: [1.0, -5.0], 3: [-2.0], **dict.fromkeys(range(100, 400), [1.0, 1.0])}
+    unusable = [(4, None), (5, [0.0, -0.0]), (6, [1.0, None]), (7, [np.nan, 1.0]), (8, [np.inf, 1.0])]
+    unusable += [(9, []), (None, [9.0])]
     rows = table(spark, [*usable.items(), *unusable, (1, usable[1]), (2, [0.5, 7.0])], SCHEMA)
     assert sorted(nearest_neighbours(rows, rows, 4).neighbours.collect()) == sorted(brute_force(usable, usable, 4))
 

@@ -26,8 +26,8 @@ def assert_gapless(places):
 def test_the_documents_table_fills_sixteen_even_shards(spark, data_dir):
     texts = dict(read_input(spark, data_dir, "documents").select("doc_id", "text").collect())
     rows = queries.shard_assignment(spark, data_dir).collect()
-    encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
-    assert sorted(row[:3] for row in rows) == sorted((key, len(text) + 1, zlib.crc32(text)) for key, text in encoded.items())
+    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts.items()]
+    assert sorted(row[:3] for row in rows) == sorted(expected)
     totals = loads((row.shard for row in rows), (row.size for row in rows))
     assert sorted(totals) == list(range(16)) and max(totals.values()) < 1.01 * min(totals.values())
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))

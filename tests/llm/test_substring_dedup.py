@@ -60,7 +60,8 @@ def test_suffix_array_and_common_prefixes_equal_plain_sorting(unit, repeats, lim
     order = suffix_array(data)
     assert order.tolist() == sorted(range(len(text)), key=lambda start: text[start:])
     heads = [text[start : start + limit] for start in order]
-    assert common_prefixes(data, order, limit).tolist() == [len(commonprefix(pair)) for pair in zip([b"", *heads], heads)]
+    expected = [len(commonprefix(pair)) for pair in zip([b"", *heads], heads)]
+    assert common_prefixes(data, order, limit).tolist() == expected
 
 
 @pytest.mark.parametrize("shard_bytes", [2**18, 600])

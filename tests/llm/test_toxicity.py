@@ -1,5 +1,7 @@
 """The insults in these tests are made up."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -60,7 +62,7 @@ def test_odd_rows_are_scored_alike_after_reloading(spark, model, tmp_path):
 def test_only_toxic_rows_are_dropped(spark, model):
     insults = f"{prose(1, 20)} stupid {prose(2, 9)} idiot, pathetic loser"
     docs = table(spark, [(1, prose(1, 40)), (1, insults), (None, insults), (None, None), (2, ""), (2, "")])
-    assert sorted(drop_toxic(docs, model).collect(), key=str) == sorted((row for row in docs.collect() if row.text != insults), key=str)
+    assert Counter(drop_toxic(docs, model).collect()) == Counter(row for row in docs.collect() if row.text != insults)
 
 
 def test_stems_of_unknown_insults_are_learned_from_a_bounded_sample(spark):
@@ -70,7 +72,8 @@ def test_stems_of_unknown_insults_are_learned_from_a_bounded_sample(spark):
     docs = table(spark, [(doc_id, text(doc_id)) for doc_id in range(500)])
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(400)] + [(0, 1), (None, 1), (401, None), (402, 7)]
     learned = ToxicityModel.fit(docs, table(spark, labels, LABELS), max_rows=200, trees=3)
-    assert all((row.score >= 0.5) == (row.doc_id % 4 == 0) for row in learned.score(docs.where("doc_id >= 400")).collect())
+    unlabelled = learned.score(docs.where("doc_id >= 400")).collect()
+    assert all((row.score >= 0.5) == (row.doc_id % 4 == 0) for row in unlabelled)
 
 
 def test_nothing_is_toxic_without_labels(spark):
