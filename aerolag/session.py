@@ -39,7 +39,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:

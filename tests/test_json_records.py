@@ -82,5 +82,6 @@ def test_filters_do_not_parse_the_text_again(spark):
 
 def test_an_instant_may_lack_its_seconds(spark):
     stamps = ["2024-12-20T10:00", "2024-12-20 10:00Z", "2024-12-20T15:30+05:30"]
-    decoded = decode(spark, [json.dumps({"Timestamp": stamp}) for stamp in stamps], layouts.REQUEST.only("requested_at"))
+    texts = [json.dumps({"Timestamp": stamp}) for stamp in stamps]
+    decoded = decode(spark, texts, layouts.REQUEST.only("requested_at"))
     assert decoded == [(True, instant("2024-12-20T10:00"))] * len(stamps)

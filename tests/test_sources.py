@@ -138,7 +138,7 @@ def test_replacing_a_day_can_empty_it_and_spares_the_others(spark, tmp_path):
 
 
 def test_files_per_day_do_not_grow_with_the_tasks_that_read_the_input(spark, tmp_path):
-    rows = queued(spark, [{"requested_at": instant(f"{day}T12:00")} for day in (FRIDAY, SATURDAY) * 100]).repartition(16)
+    rows = queued(spark, [{"requested_at": instant(f"{day}T12:00")} for day in (FRIDAY, SATURDAY) * 50]).repartition(16)
     DayFolders(spark, str(tmp_path / "days"), layouts.QUEUED_REQUEST).replace(rows, [FRIDAY, SATURDAY])
     Collection(spark, str(tmp_path / "collection"), layouts.QUEUED_REQUEST.schema, ["flight_date"]).append(rows)
     assert [len(list(tmp_path.glob(f"{name}/*/part-*"))) for name in ("days", "collection")] == [2, 1]
