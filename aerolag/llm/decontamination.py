@@ -93,8 +93,11 @@ def _sketches(items: DataFrame) -> DataFrame:
     lengths = items.groupBy("partition").agg((F.max("may_miss") + 1).alias("sketch_length"))
     hashes = items.join(F.broadcast(lengths), "partition")
     hashes = hashes.withColumn("hash", F.explode(F.transform("shingles", lambda shingle: F.xxhash64(shingle))))
-    rank = F.row_number().over(Window.partitionBy("item").orderBy("hash"))
-    smallest = hashes.drop("shingles").withColumn("rank", rank).where(F.col("rank") <= F.col("sketch_length"))
+    hashes = hashes.drop("shingles")
+    # A phrase that many items share comes last, or each document that has it would be a candidate for them all.
+    uses = hashes.groupBy("hash").agg(F.count("*").alias("uses"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("uses", "hash"))
+    smallest = hashes.join(uses, "hash").withColumn("rank", rank).where(F.col("rank") <= F.col("sketch_length"))
     sure_hits = (F.least("sketch_length", "item_shingles") - F.col("may_miss")).alias("sure_hits")
     return stored(smallest.select("hash", "item", sure_hits, "partition", "needed"), "item-sketches")
 

@@ -11,6 +11,7 @@ from tests.llm.corpora import edited, odd_corpus, prose, table
 BENCHMARK = "item_id long, text string"
 ITEMS = [(number, prose(1000 + number, 5 + 3 * number)) for number in range(30)]
 ODD_ITEMS = [(50, None), (51, ""), (52, "short"), (None, prose(2, 30)), ITEMS[9], (53, ITEMS[9][1]), (54, "ha " * 40)]
+ODD_ITEMS += [(60 + number, f"{prose(2, 30)} {prose(2000 + number, number)}") for number in range(1, 40, 3)]
 
 
 def shingles_of(text):
