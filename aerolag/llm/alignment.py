@@ -11,20 +11,23 @@ def within_edits(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
         shorter = min(len(left), len(right))
         common = int(np.argmax(np.append(left[:shorter] != right[:shorter], True)))
         left, right = left[common:][::-1], right[common:][::-1]
-    if abs(len(left) - len(right)) > limit:
+    surplus = abs(len(left) - len(right))
+    if surplus > limit:
         return False
-    return max(len(left), len(right)) <= limit or banded_distance(left.tolist(), right.tolist(), limit) <= limit
+    # Long copies seldom drift far from the diagonal, so a narrow band is tried first.
+    bands = sorted({min(surplus + _BLOCK, limit), limit})
+    return any(banded_distance(left.tolist(), right.tolist(), band) <= limit for band in bands)
 
 
 def banded_distance(rows: list[int], columns: list[int], limit: int, block: int = _BLOCK) -> int:
-    """The edit distance if it is at most ``limit``, and otherwise some larger number.
+    """The edit distance if it is at most ``limit``, and otherwise an upper bound of it.
 
     Only the diagonals that an alignment within the limit can touch are computed. Rows are taken in blocks, whose
     differences between neighbouring cells are bits of one integer (Myers, 1999), so memory is linear in the lengths.
     """
     surplus = len(columns) - len(rows)
     if abs(surplus) > limit:
-        return abs(surplus)
+        return max(len(rows), len(columns))
     behind, ahead = (limit - surplus) // 2, (limit + surplus) // 2
     # How each column's cost differs from the one to its left, in the last finished row.
     steps = [1] * len(columns)

@@ -64,10 +64,16 @@ symbols = st.lists(st.integers(0, 2), max_size=25)
 @given(symbols, symbols, st.integers(0, 25), st.integers(1, 9))
 def test_banded_alignment_equals_the_full_table_within_its_limit(left, right, limit, block):
     distance = edit_distance(left, right)
-    assert min(banded_distance(left, right, limit, block), limit + 1) == min(distance, limit + 1)
+    banded = banded_distance(left, right, limit, block)
+    assert banded == distance if distance <= limit else banded >= distance
     assert within_edits(np.array(left), np.array(right), limit) == (distance <= limit)
 
 
+def test_long_sequences_align_far_from_the_diagonal():
+    original, shifted = np.arange(20_000), np.arange(1_500, 21_500)
+    assert within_edits(original, shifted, 3_000) and not within_edits(original, shifted, 2_999)
+
+
 def test_sketches_notice_order_and_repeats():
     first, second = prose(1, 300), prose(2, 300)
     texts = [f"{first} {second}", f"{first}\n{second}".replace("a", "A"), f"{second} {first}", f"{first} {second} " * 4]
