@@ -76,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The key of every row, with the ``root`` that all rows of its class have."""
-    texts = keyed_texts(docs)
+    texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     sketched = stored(_sketched(texts, similarity), "sketches")
     example = F.min(F.struct(F.struct(*KEY).alias("key"), "length", "sketch")).alias("example")
     nodes = sketched.groupBy("digest").agg(example).select("digest", "example.*")

@@ -8,6 +8,7 @@ How wide the windows must be depends on the data, so it is measured: a bounded s
 brute force, and the windows are made wide enough to hold the wanted share of its true neighbours.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from aerolag.llm.packed import Batches
 from aerolag.llm.scratch import stored
 from aerolag.operators.ranking import first_positions, with_global_positions
 
+log = logging.getLogger(__name__)
+
 _BEST_SCHEMA = "point long, best array<struct<cost:double,vec_id:long,point:long>>"
 _SCORES_AT_ONCE = 2**20
 _MAX_BLOCK_ROWS = 8192
@@ -66,6 +69,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, curv
     last_block = max(count - 1, 0) // block_rows
     places = _places(points, width, curves, count, block_rows)
     reach, recall = _measure_reach(points, places, width, keep, curves)
+    log.info("Windows of %d among %d blocks have a recall of %.3f on the sample", 2 * reach + 1, last_block + 1, recall)
 
     found = stored(_search(points, places, width, keep, reach, last_block), "neighbours")
     # A query whose windows held too few vectors goes along the whole first curve.
