@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.llm.arrays import blocks, runs_of
+from aerolag.llm.arrays import blocks
 from aerolag.llm.corpus import KEY, keyed_texts, unwrap, whole_text, without
 from aerolag.llm.packed import Batches
 from aerolag.llm.scratch import stored
@@ -32,9 +32,11 @@ Lexicon = Mapping[tuple[int, str], float]
 _FOLDS = 5
 _BLOCK_BYTES = 4 * 1024**2
 _TREE_SETTINGS = {"maxDepth": 3, "maxBins": 128, "stepSize": 0.3, "seed": 0}
+_LEAF_TEXTS = 30
 _FAINT_WEIGHT = 1e-6
 _LEXICON_TERMS = 1000
-# A term needs this log-likelihood ratio, and most of the texts that have it must be toxic.
+_VOTES_PER_TEXT = 3
+# A term needs this log-likelihood ratio, and most of its votes must come from toxic texts.
 _LEAST_EVIDENCE = 6.0
 _LEAST_PRECISION = 0.5
 
@@ -65,6 +67,8 @@ class ToxicityModel:
         ends = faint.withColumn("probability", array_to_vector(F.array(1.0 - F.col("label"), F.col("label"))))
 
         booster = GBTClassifier(maxIter=trees, weightCol="weight", predictionCol="", **_TREE_SETTINGS)
+        # A leaf of one or two texts would turn any quirk of their style into a sign of toxicity.
+        booster.setMinInstancesPerNode(min(1 + described.count() // 20, _LEAF_TEXTS))
         boosted = booster.fit(blank.union(described.where(F.col("fold") < _FOLDS - 1).select(blank.columns)))
         held_back = boosted.transform(described.where(F.col("fold") == _FOLDS - 1))
         calibration = IsotonicRegression(featuresCol="probability", featureIndex=1, weightCol="weight")
@@ -150,20 +154,30 @@ def _by_fold(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
 
 
 def _count_terms(batches: Batches) -> Batches:
-    """Per block, how many toxic and how many clean texts have each word and stem."""
+    """Per block, the votes of toxic and of clean texts for each word and stem.
+
+    A text votes for a stem once with each different word that has it, up to a few times. A family of insults thus
+    stands out after far fewer labels, even if clean texts have a word with that stem now and then.
+    """
     for fold, block in _by_fold(batches):
         tokens, label = Tokens(block["text"]), block["label"].to_numpy()
+        holder, word, _ = _counted_pairs(tokens.text, tokens.word)
         for stem, terms in tokens.terms():
             distinct = terms.dictionary_encode(null_encoding="encode")
-            pairs = np.sort(tokens.text << 32 | distinct.indices.to_numpy()[tokens.word])
-            text, term = divmod(pairs[runs_of(pairs)[0]], 2**32)
+            text, term, words = _counted_pairs(holder, distinct.indices.to_numpy()[word])
             size = len(distinct.dictionary)
-            clean, toxic = np.bincount(label[text] * size + term, minlength=2 * size).reshape(2, size)
+            votes = np.bincount(label[text] * size + term, words.clip(max=_VOTES_PER_TEXT), 2 * size)
+            clean, toxic = votes.astype(np.int64).reshape(2, size)
             names = {"stem": np.full(size, stem, np.int32), "term": distinct.dictionary}
             counts = {"fold": np.full(size, fold, np.int32), "toxic": toxic, "clean": clean}
             yield pa.record_batch(names | counts).drop_null()
 
 
+def _counted_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    pairs, counts = np.unique(first << 32 | second, return_counts=True)
+    return *divmod(pairs, 2**32), counts
+
+
 def _with_features(rows: DataFrame, lexicons: Sequence[Lexicon]) -> DataFrame:
     """Replace ``text`` with its ``features`` under the lexicon of its ``fold``."""
 
