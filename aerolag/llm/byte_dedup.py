@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.llm.arrays import Bytes, blocks, flat_bytes, ranges, runs_of, scramble
-from aerolag.llm.corpus import KEY, KEY_SCHEMA, identified, keyed_texts
+from aerolag.llm.corpus import KEY, KEY_SCHEMA, growing, identified, keyed_texts
 from aerolag.llm.packed import (
     PACKED_SCHEMA,
     SPAN,
@@ -46,7 +46,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, shard_bytes: int
         raise ValueError(f"Strings need at least a byte, and a shard with two of them at most {MAX_TEXT_BYTES}")
     texts = keyed_texts(docs)
     removed = _Search(min_bytes, shard_bytes, bucket_count(texts)).repeated_spans(identified(texts))
-    marked = texts.select(*KEY, F.col("text").cast("binary").alias("bytes")).join(removed, KEY, "left")
+    marked = texts.select(*KEY, F.col("text").cast("binary").alias("bytes")).join(growing(removed), KEY, "left")
     kept = between_spans(F.length("bytes"), lambda start, length: F.substr("bytes", start, length).cast("string"))
     spans = F.zip_with("starts", "ends", lambda start, end: F.struct(start.alias("start"), end.alias("end")))
     return marked.select(

@@ -34,10 +34,9 @@ def identified(texts: DataFrame) -> DataFrame:
     return texts.where(F.col("doc_id").isNotNull())
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose key is not among the keys of ``unwanted``."""
-    rows = docs.select(F.struct(*key_columns()).alias("key"), F.struct("*").alias("row"))
-    return rows.join(unwanted.select(F.struct(*KEY).alias("key")), "key", "left_anti").select("row.*")
+def growing(rows: DataFrame) -> DataFrame:
+    """Have a table that grows with the corpus joined by shuffle, however small its compressed files look."""
+    return rows.hint("merge")
 
 
 def unwrap(rows: DataFrame, *added: str) -> DataFrame:

@@ -9,12 +9,12 @@ largest item may miss. The search therefore loses no match, and exact shingle co
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolag.llm.corpus import key_columns, whole_text, without
+from aerolag.llm.corpus import growing, key_columns, whole_text
 from aerolag.llm.scratch import stored
 from aerolag.operators.joins import broadcast_if_small
 
 _LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]+"
-_BYTES_PER_SKETCH_ROW = 80
+_BYTES_PER_ROW = 80
 
 
 def find_contamination(
@@ -35,7 +35,17 @@ def find_contamination(
 def decontaminate(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds no item."""
     leaks = _leaks(docs, _items(benchmark, threshold, shingle_words), shingle_words)
-    return without(docs, stored(leaks.select("document.*").distinct(), "contaminated"))
+    rows = docs.select(_document(), F.struct("*").alias("row"))
+    return rows.join(_documents_of(stored(leaks, "leaks")), "document", "left_anti").select("row.*")
+
+
+def _document() -> Column:
+    return F.struct(*key_columns()).alias("document")
+
+
+def _documents_of(pairs: DataFrame) -> DataFrame:
+    """The keys of some documents, to pick texts with. While they are few, the texts need no shuffle for that."""
+    return broadcast_if_small(pairs.select("document"), _BYTES_PER_ROW * pairs.count())
 
 
 def _words() -> Column:
@@ -70,14 +80,15 @@ def _items(benchmark: DataFrame, threshold: float, width: int) -> DataFrame:
 
 
 def _leaks(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    texts = docs.select(F.struct(*key_columns()).alias("document"), "text")
+    texts = docs.select(_document(), "text")
     items = items.drop("item_id").dropDuplicates(["item"])
     candidates = stored(_candidates(texts, _sketches(items), width), "leak-candidates")
 
     # A suspect is cut into shingles once, however many items it may hold.
     suspects = candidates.join(items, "item").groupBy("document")
     suspects = suspects.agg(F.collect_list(F.struct(*items.columns)).alias("items"))
-    shingled = texts.join(suspects, "document").select("document", "items", _words())
+    picked = texts.join(_documents_of(candidates), "document", "left_semi")
+    shingled = picked.join(growing(suspects), "document").select("document", "items", _words())
     pairs = shingled.select("document", "items", _shingles(width).alias("held")).select("*", F.inline("items"))
     shared = F.size(F.array_intersect("held", "shingles")).alias("shared_shingles")
     verified = pairs.select("document", "item", "item_shingles", "needed", shared)
@@ -119,7 +130,7 @@ def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
     worded = texts.select("document", _words()).withColumn("ceiling", ceiling)
     probes = worded.withColumn("start", F.explode(_shingle_starts(width)))
     probes = probes.select("document", "ceiling", F.xxhash64(_shingle(F.col("start"), width)).alias("hash"))
-    index_bytes = _BYTES_PER_SKETCH_ROW * sum(partition.hashes for partition in partitions)
+    index_bytes = _BYTES_PER_ROW * sum(partition.hashes for partition in partitions)
     index = broadcast_if_small(sketches.select("hash", "item", "sure_hits"), index_bytes)
     hits = probes.where(F.col("hash") <= F.col("ceiling")).join(index, "hash")
     counted = hits.groupBy("document", "item", "sure_hits").agg(F.count_distinct("hash").alias("hits"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aerolag.llm.arrays import Bytes, Words, blocks, owners_of, ranges
-from aerolag.llm.corpus import KEY, KEY_SCHEMA
+from aerolag.llm.corpus import KEY, KEY_SCHEMA, growing
 from aerolag.llm.packed import (
     PACKED_SCHEMA,
     SPAN,
@@ -103,7 +103,7 @@ def suspect_passages(texts: DataFrame, windows: Windows, buckets: int) -> DataFr
     # Sorting makes a task that is run again choose the same stretch to stand for each anchor.
     stretches = texts.sortWithinPartitions(*KEY).mapInArrow(list_stretches, PACKED_SCHEMA)
     spans = stored(spans_by_document(by_bucket(stretches, keep_shared, PACKED_SCHEMA)), "suspect-spans")
-    passages = texts.join(spans, KEY).mapInArrow(cut_passages, f"{KEY_SCHEMA}, start int, passage binary")
+    passages = texts.join(growing(spans), KEY).mapInArrow(cut_passages, f"{KEY_SCHEMA}, start int, passage binary")
     return stored(passages, "passages")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.llm.arrays import blocks
-from aerolag.llm.corpus import KEY, keyed_texts, unwrap, whole_text, without
+from aerolag.llm.corpus import unwrap, whole_text
 from aerolag.llm.packed import Batches
 from aerolag.llm.scratch import stored
 from aerolag.llm.toxicity_features import FEATURES, Tokens, feature_matrix
@@ -102,8 +102,8 @@ def held_out() -> Column:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs``, unchanged, that score below ``threshold``."""
-    scored = model.score(keyed_texts(docs), KEY)
-    return without(docs, stored(scored.where(F.col("score") >= threshold), "toxic"))
+    scored = model.score(docs.select("text", F.struct("*").alias("original")), ["original"])
+    return scored.where(F.col("score") < threshold).select("original.*")
 
 
 def _readable_text() -> Column:

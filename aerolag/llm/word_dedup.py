@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolag.llm.arrays import Words, blocks, owners_of, ranges, runs_of
-from aerolag.llm.corpus import KEY, KEY_SCHEMA, WORD, identified, keyed_texts
+from aerolag.llm.corpus import KEY, KEY_SCHEMA, WORD, growing, identified, keyed_texts
 from aerolag.llm.packed import (
     PACKED_SCHEMA,
     Batches,
@@ -62,7 +62,8 @@ def remove_repeated_words(docs: DataFrame, window_words: int = 13) -> DataFrame:
     paths = _compact(_repeated_edges(passages, window_words, buckets), window_words)
     removed = _merged(_verified(_walks(passages, paths, window_words), passages))
 
-    marked = texts.join(removed, KEY, "left").withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
+    marked = texts.join(growing(removed), KEY, "left")
+    marked = marked.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
     kept = between_spans(F.size("words"), lambda start, length: F.slice("words", start, length))
     spans = F.zip_with("starts", "ends", lambda start, end: F.struct(start.alias("start"), end.alias("end")))
     return marked.select(
