@@ -6,6 +6,7 @@ trees and calibrates their scores.
 """
 
 import json
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -143,8 +144,20 @@ def _lexicons(examples: DataFrame) -> list[Lexicon]:
     telling = telling.where(F.col("evidence") >= _LEAST_EVIDENCE)
     lexicons = [{} for _ in totals]
     for row in first_positions(telling, ["left_out"], [F.desc("evidence"), "stem", "term"], _LEXICON_TERMS).collect():
-        lexicons[row.left_out][row.stem, row.term] = row.evidence
-    return lexicons
+        # Evidence grows with the number of texts, so all lexicons are put on the scale of the whole sample.
+        lexicons[row.left_out][row.stem, row.term] = row.evidence * totals[_FOLDS].sum() / totals[row.left_out].sum()
+    return [_without_loose_stems(lexicon) for lexicon in lexicons]
+
+
+def _without_loose_stems(lexicon: Lexicon) -> Lexicon:
+    """Drop each stem that tells no more than a longer term, as it would only add harmless words that start alike."""
+    loose = {
+        (length, term[:length])
+        for (stem, term), evidence in lexicon.items()
+        for length in range(1, stem or len(term) + 1)
+        if lexicon.get((length, term[:length]), math.inf) <= evidence
+    }
+    return {key: evidence for key, evidence in lexicon.items() if key not in loose}
 
 
 def _by_fold(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -29,7 +29,7 @@ def test_each_layout_gives_canonical_turns(spark):
         ({"completion": "Hello", "prompt": "Hi", "system": ""}, "completion", EXCHANGE),
         ({"system": "Be kind", "prompt": "Hi", "response": "Hello"}, "response", [("system", "Be kind"), *EXCHANGE]),
         ({"question": "Hi", "answer": 42}, "question", [("user", "Hi"), ("assistant", "42")]),
-        ({"instruction": "Add", "input": "1", "output": None}, "instruction", [("user", "Add\n\n1"), ("assistant", "")]),
+        ({"instruction": "Do", "input": "1", "output": None}, "instruction", [("user", "Do\n\n1"), ("assistant", "")]),
         ({"role": None, "text": "Hi"}, "single_turn", [("", "Hi")]),
         ({"prompt": "Hi"}, None, None),
         ([1, 2], None, None),

@@ -67,11 +67,14 @@ def test_only_toxic_rows_are_dropped(spark, model):
 
 def test_stems_of_unknown_insults_are_learned_from_a_bounded_sample(spark):
     def text(doc_id):
-        return prose(doc_id, 30) + "".join(f" zorbl{prose(1000 * doc_id + n, 1)}" for n in range(3) if doc_id % 4 == 0)
+        insults = [f"zorbl{prose(1000 * doc_id + n, 1)}" for n in range(3) if doc_id % 4 == 0]
+        harmless = ["zorro", "zorba", "zorn"] if doc_id % 20 == 1 else []
+        return " ".join([prose(doc_id, 30), *insults, *harmless])
 
     docs = table(spark, [(doc_id, text(doc_id)) for doc_id in range(500)])
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(400)] + [(0, 1), (None, 1), (401, None), (402, 7)]
     learned = ToxicityModel.fit(docs, table(spark, labels, LABELS), max_rows=200, trees=3)
+    assert [term for term in learned.lexicon if "zorbl".startswith(term[1])] == [(5, "zorbl")]
     unlabelled = learned.score(docs.where("doc_id >= 400")).collect()
     assert all((row.score >= 0.5) == (row.doc_id % 4 == 0) for row in unlabelled)
 
