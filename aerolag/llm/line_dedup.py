@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolag.llm.corpus import KEY, identified, keyed_texts
+from aerolag.llm.corpus import KEY, growing, identified, keyed_texts
 from aerolag.llm.scratch import stored
 
 _LINE_HASH = ["line_hash", "second_hash"]
@@ -34,7 +34,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     levels = _rank_suffixes(_segments(identified(texts), min_lines))
     deleted = _deleted_lines(levels[0], _maximal_runs(levels))
 
-    marked = texts.join(deleted, KEY, "left").withColumn("lines", F.split("text", "\n"))
+    marked = texts.join(growing(deleted), KEY, "left").withColumn("lines", F.split("text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "deleted")
     rewritten = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
     return marked.select(
@@ -76,7 +76,8 @@ def _segments(texts: DataFrame, min_lines: int) -> DataFrame:
 
 def _numbered(distinct: DataFrame) -> DataFrame:
     """Add a ``rank`` that rises with the order of distinct rows. It is stored, so retries cannot change it."""
-    return stored(distinct.orderBy(*distinct.columns).withColumn("rank", F.monotonically_increasing_id()), "line-ranks")
+    numbered = distinct.orderBy(*distinct.columns).withColumn("rank", F.monotonically_increasing_id())
+    return growing(stored(numbered, "line-ranks"))
 
 
 def _rank_suffixes(suffixes: DataFrame) -> list[DataFrame]:
@@ -117,7 +118,7 @@ def _maximal_runs(levels: list[DataFrame]) -> DataFrame:
             ranks = suffixes.select(F.struct(*_PLACE).alias("place"), F.col("ranks")[level].alias(f"{end}_rank"))
             index = (F.col(f"{end}.index") + F.col("run_lines")).alias("index")
             measured = measured.withColumn("place", F.struct(f"{end}.doc_id", f"{end}.variant", index))
-            measured = measured.join(ranks, "place", "left")
+            measured = measured.join(growing(ranks), "place", "left")
         gain = F.when(F.col("low_rank") == F.col("high_rank"), 2**level).otherwise(0)
         measured = measured.withColumn("run_lines", F.least(F.col("run_lines") + gain, room)).select(intervals.columns)
     whole = intervals.where(identical).withColumn("run_lines", room)
@@ -127,7 +128,7 @@ def _maximal_runs(levels: list[DataFrame]) -> DataFrame:
 def _deleted_lines(suffixes: DataFrame, runs: DataFrame) -> DataFrame:
     """Per document, the numbers of the lines that later copies of runs cover."""
     copied = F.when(F.struct(*_PLACE) > F.col("earliest"), F.col("run_lines"))
-    starts = suffixes.join(runs, "head").select(*_PLACE, copied.alias("copied")).where(F.col("copied").isNotNull())
+    starts = suffixes.join(growing(runs), "head").select(*_PLACE, copied.alias("copied")).dropna(subset="copied")
     lines = suffixes.select(*_PLACE, "line_no").unionByName(starts, allowMissingColumns=True)
     reach = F.max(F.col("index") + F.col("copied")).over(Window.partitionBy(*KEY).orderBy("index"))
     covered = lines.withColumn("reach", reach).where(F.col("index") < F.col("reach")).groupBy(*KEY)
