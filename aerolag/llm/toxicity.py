@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,15 +65,15 @@ class ToxicityModel:
         label = F.col("id").alias("label")
         faint = docs.sparkSession.range(2, numPartitions=1).select(label, F.lit(_FAINT_WEIGHT).alias("weight"))
         blank = faint.where("label = 0").withColumn("features", array_to_vector(F.lit([0.0] * len(FEATURES))))
-        ends = faint.withColumn("probability", array_to_vector(F.array(1.0 - F.col("label"), F.col("label"))))
+        ends = faint.withColumn("raw", F.col("label").cast("double"))
 
         booster = GBTClassifier(maxIter=trees, weightCol="weight", predictionCol="", **_TREE_SETTINGS)
         # A leaf of one or two texts would turn any quirk of their style into a sign of toxicity.
         booster.setMinInstancesPerNode(min(1 + described.count() // 20, _LEAF_TEXTS))
         boosted = booster.fit(blank.union(described.where(F.col("fold") < _FOLDS - 1).select(blank.columns)))
         held_back = boosted.transform(described.where(F.col("fold") == _FOLDS - 1))
-        calibration = IsotonicRegression(featuresCol="probability", featureIndex=1, weightCol="weight")
-        return cls(whole, PipelineModel([boosted, calibration.fit(ends.union(held_back.select(ends.columns)))]))
+        raw_scores = held_back.select("label", "weight", vector_to_array(F.col("probability"))[1].alias("raw"))
+        return cls(whole, PipelineModel([boosted, _calibration(ends.union(raw_scores))]))
 
     def score(self, docs: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
         """The given columns of every row and its ``score``, the chance from 0 to 1 that its whole text is toxic.
@@ -160,6 +160,15 @@ def _without_loose_stems(lexicon: Lexicon) -> Lexicon:
     return {key: evidence for key, evidence in lexicon.items() if key not in loose}
 
 
+def _calibration(raw_scores: DataFrame) -> IsotonicRegressionModel:
+    """Most texts tie on the lowest raw score, so equal scores are pooled before the fit sorts them."""
+    pooled = raw_scores.groupBy(F.round("raw", 3).alias("raw")).agg(
+        (F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("label"), F.sum("weight").alias("weight")
+    )
+    pooled = pooled.withColumn("probability", array_to_vector(F.array(1 - F.col("raw"), "raw")))
+    return IsotonicRegression(featuresCol="probability", featureIndex=1, weightCol="weight").fit(pooled)
+
+
 def _by_fold(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
     for block in blocks(batches, "text", _BLOCK_BYTES):
         for fold in pc.unique(block["fold"]).to_pylist():
