@@ -45,7 +45,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, shard_bytes: int
     if min_bytes < 1 or not 0 < shard_bytes <= MAX_TEXT_BYTES - 2 * min_bytes:
         raise ValueError(f"Strings need at least a byte, and a shard with two of them at most {MAX_TEXT_BYTES}")
     texts = keyed_texts(docs)
-    removed = _Search(min_bytes, shard_bytes, bucket_count(texts)).repeated_spans(identified(texts))
+    removed = _repeated_spans(identified(texts), ShardSearch(min_bytes, shard_bytes, bucket_count(texts)))
     marked = texts.select(*KEY, F.col("text").cast("binary").alias("bytes")).join(growing(removed), KEY, "left")
     kept = between_spans(F.length("bytes"), lambda start, length: F.substr("bytes", start, length).cast("string"))
     spans = F.zip_with("starts", "ends", lambda start, end: F.struct(start.alias("start"), end.alias("end")))
@@ -57,27 +57,30 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, shard_bytes: int
     )
 
 
+def _repeated_spans(texts: DataFrame, search: "ShardSearch") -> DataFrame:
+    # Long anchors sieve well, as few are shared by chance. Shorter ones then cut longer pieces with less overlap.
+    passages = suspect_passages(texts, Windows(Bytes, search.width, -(-search.width * 5 // 9)), search.buckets)
+    pieces = passages.mapInArrow(search.cut_pieces, f"{KEY_SCHEMA}, start int, anchor int, piece binary")
+    ordered = pieces.repartitionByRange(search.buckets, "anchor", "doc_id").sortWithinPartitions("anchor")
+    found = stored(ordered.mapInArrow(search.search_shards, f"{PACKED_SCHEMA}, is_run boolean"), "shard-findings")
+    within, runs = (found.where(F.col("is_run") == is_run).drop("is_run") for is_run in (False, True))
+    across = by_bucket(runs, search.merge_runs, PACKED_SCHEMA)
+    return stored(spans_by_document(within.union(across)), "repeated-bytes")
+
+
 @dataclass(frozen=True)
-class _Search:
+class ShardSearch:
+    """The steps that run inside tasks, for strings of ``width`` bytes."""
+
     width: int
     shard_bytes: int
     buckets: int
 
-    def repeated_spans(self, texts: DataFrame) -> DataFrame:
-        # Long anchors sieve well, as few are shared by chance. Shorter ones then cut longer pieces with less overlap.
-        passages = suspect_passages(texts, Windows(Bytes, self.width, -(-self.width * 5 // 9)), self.buckets)
-        pieces = passages.mapInArrow(self._cut_pieces, f"{KEY_SCHEMA}, start int, anchor int, piece binary")
-        ordered = pieces.repartitionByRange(self.buckets, "anchor", "doc_id").sortWithinPartitions("anchor")
-        found = stored(ordered.mapInArrow(self._search_shards, f"{PACKED_SCHEMA}, is_run boolean"), "shard-findings")
-        within, runs = (found.where(F.col("is_run") == is_run).drop("is_run") for is_run in (False, True))
-        across = by_bucket(runs, self._merge_runs, PACKED_SCHEMA)
-        return stored(spans_by_document(within.union(across)), "repeated-bytes")
-
     @property
     def _suffix_layout(self) -> np.dtype:
         return np.dtype([("string", f"S{self.width}"), ("doc_id", "i8"), ("variant", "i4"), ("start", "i4")])
 
-    def _cut_pieces(self, batches: Batches) -> Batches:
+    def cut_pieces(self, batches: Batches) -> Batches:
         windows = Windows(Bytes, self.width, -(-self.width * 3 // 10))
         for block in blocks(batches, "passage", 2**19):
             symbols = Bytes(block["passage"])
@@ -86,7 +89,7 @@ class _Search:
             place = {"start": in_document.astype(np.int32), "anchor": scramble(anchor).astype(np.int32)}
             yield pa.record_batch(keys_at(block, passage) | place | {"piece": symbols.cut(start, end)})
 
-    def _search_shards(self, batches: Batches) -> Batches:
+    def search_shards(self, batches: Batches) -> Batches:
         for batch in batches:
             spans = [np.zeros(0, SPAN)]
             for shard in blocks([batch], "piece", self.shard_bytes):
@@ -136,7 +139,7 @@ class _Search:
         repeated[starts] = earliest[rank[starts]] < owners
         return repeated, rank
 
-    def _merge_runs(self, batches: Batches) -> Batches:
+    def merge_runs(self, batches: Batches) -> Batches:
         """Merge the shards' runs two at a time. Whenever copies of a string meet, the later ones drop out."""
         merged = np.zeros(0, self._suffix_layout)
         for batch in batches:

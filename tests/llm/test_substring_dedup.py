@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from collections import Counter
 from hashlib import sha256
 from itertools import groupby
@@ -7,9 +9,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from aerolag.llm import queries
-from aerolag.llm.byte_dedup import remove_repeated_bytes
+from aerolag.llm.byte_dedup import ShardSearch, remove_repeated_bytes
 from aerolag.llm.suffix_array import common_prefixes, suffix_array
 from aerolag.llm.word_dedup import remove_repeated_words
 from aerolag.sources.inputs import read_input
@@ -93,6 +96,12 @@ def test_tables_without_text(spark, operator):
     assert [tuple(row[:3]) for row in operator(table(spark, [(1, None)])).collect()] == [(1, 0, [])]
 
 
+def test_tasks_load_where_the_library_is_not_installed():
+    script = "import pickle, sys; sys.modules['aerolag'] = None; pickle.load(sys.stdin.buffer)"
+    task = cloudpickle.dumps(ShardSearch(50, 1_000, 4).search_shards)
+    subprocess.run([sys.executable, "-c", script], input=task, check=True)
+
+
 def test_digests_of_the_documents_table(spark, small_dir):
     rows = read_input(spark, small_dir, "documents").select("doc_id", "text").collect()
     assert set(queries.repeated_bytes_removed(spark, small_dir).collect()) == {
