@@ -160,7 +160,8 @@ def _rare_shingle_pairs(contested: DataFrame, similarity: Similarity) -> DataFra
     # A shingle's most central team is never paired with itself, so a crowd of near copies costs only its size.
     leaders = rare.groupBy("shingle").agg(F.max("team").alias("leader"), F.min("team").alias("last"))
     leaders = stored(leaders.where(F.col("leader") != F.col("last")), "disputed-shingles")
-    outsiders = rare.join(leaders, "shingle").where(F.col("team") != F.col("leader"))
+    # Adaptive execution splits a hot shingle only in a join of two fresh shuffles, so each join is its own step.
+    outsiders = stored(rare.join(leaders, "shingle").where(F.col("team") != F.col("leader")), "outsiders")
     pairs = outsiders.alias("one").join(rare.alias("other"), "shingle").where(F.col("one.team") < F.col("other.team"))
     needed = similarity.needed_overlap(F.greatest("one.length", "other.length"))
     pairs = pairs.where(F.least("one.overlap", "other.overlap") >= needed)
