@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolag.llm.corpus import WORD, key_columns, whole_text
+from aerolag.llm.corpus import WORD, growing, key_columns, whole_text
+from aerolag.llm.repeats import with_repeat_numbers
 from aerolag.llm.scratch import stored
 from aerolag.operators.joins import attach
 from aerolag.operators.ranking import sum_before, with_global_positions
@@ -46,16 +47,17 @@ class Recipe:
 def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Per document: its ``size`` in words, its source's size and ``target``, its ``copies`` and the words ``taken``.
 
-    A null source is a source like any other, and a null id an id. Repeated rows all count and are drawn together;
-    they give one row here, with their number in ``repeats``. A document without words gets only the certain copies
-    of its source. An empty table gives an empty plan.
+    A null source is a source like any other, and a null id an id. Repeated rows all count and stand side by side in
+    the order, so the sample may end among them. They give one row here, with their number in ``repeats`` and the
+    ``copies`` of them all. A document without words gets only the certain copies of its source. An empty table
+    gives an empty plan.
     """
     return _draw(docs, recipe).select(
         "document.doc_id",
         "size",
         "source_size",
         "target",
-        (F.col("copies") * F.col("words")).alias("taken"),
+        (F.col("copies") * F.col("size")).alias("taken"),
         "document.source",
         "copies",
         "repeats",
@@ -63,10 +65,18 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as many times as ``plan_mix`` says."""
-    taken = _draw(docs, recipe).where(F.col("copies") > 0).select("document", "copies")
-    rows = docs.select(_document(), F.struct("*").alias("row")).join(taken, "document")
-    return rows.select(F.inline(F.array_repeat("row", F.col("copies"))))
+    """The rows of ``docs``, unchanged, so that each document has as many as ``plan_mix`` says."""
+    taken = _draw(docs, recipe).where(F.col("copies") > 0)
+    taken = stored(taken.select("document", "repeats", "certain_copies", "sampled_rows"), "taken-documents")
+    rows = docs.select(_document(), F.struct("*").alias("row")).join(growing(taken), "document")
+    # Only where a sample ends among repeated rows do they differ in their copies.
+    divided = F.col("sampled_rows").between(1, F.col("repeats") - 1)
+    if taken.where(divided).isEmpty():
+        rows = rows.withColumn("repeat", F.lit(1))
+    else:
+        rows = with_repeat_numbers(rows, ["document"], divided)
+    copies = F.col("certain_copies") + (F.col("repeat") <= F.col("sampled_rows")).cast("int")
+    return rows.select(F.inline(F.array_repeat("row", copies.cast("int"))))
 
 
 def _document() -> Column:
@@ -92,8 +102,11 @@ def _draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
     bands = ranked.groupBy(*band).agg(F.sum("words").alias("words"))
     bands = bands.select(*band, sum_before("words", _SOURCE, ["band"]).alias("before_band"))
     ranked = ranked.withColumn("before", sum_before("words", band, ["log_rank", "document"])).join(bands, band)
-    sampled = F.col("before_band") + F.col("before") + F.col("words") / 2 < F.col("sample_words")
-    return ranked.withColumn("copies", (F.col("certain_copies") + sampled.cast("int")).cast("int"))
+    # A row is sampled if more than half of it fits.
+    room = F.col("sample_words") - F.col("before_band") - F.col("before")
+    fitting = F.greatest(F.ceil(F.try_divide(room, F.col("size")) - 0.5), F.lit(0))
+    drawn = ranked.withColumn("sampled_rows", F.least(fitting, "repeats"))
+    return drawn.withColumn("copies", F.col("certain_copies") * F.col("repeats") + F.col("sampled_rows"))
 
 
 def _with_pareto_rank(sizes: DataFrame, seed: int) -> DataFrame:

@@ -12,7 +12,7 @@ SCHEMA = "doc_id long, text string, source string"
 
 
 def assert_near_targets(plan):
-    sources = plan.groupBy("source", "target").agg(F.sum("taken"), F.max(F.col("size") * F.col("repeats")))
+    sources = plan.groupBy("source", "target").agg(F.sum("taken"), F.max("size"))
     for _, target, taken, largest in sources.collect():
         assert abs(taken - target) <= largest / 2
 
@@ -51,9 +51,15 @@ def test_odd_rows_are_mixed_as_planned_however_they_are_split(spark, as_if_huge)
     plan, mixed = plan_mix(docs, recipe), mix_sources(docs.repartition(5), recipe).collect()
     assert_near_targets(plan)
     assert set(mixed) <= set(docs.where("source IS NULL OR source IN ('', 'web')").collect())
-    planned = Counter(row.doc_id for row in plan.collect() for _ in range(row.copies * row.repeats))
+    planned = Counter(row.doc_id for row in plan.collect() for _ in range(row.copies))
     assert Counter(row.doc_id for row in mixed) == planned
 
 
+def test_a_sample_ends_among_the_rows_of_a_much_repeated_document(spark):
+    docs = table(spark, [(7, "one two", "web", crawl) for crawl in range(300)], f"{SCHEMA}, crawl int")
+    copies = Counter(row.crawl for row in mix_sources(docs, Recipe({"web": 1}, volume=1.4)).collect())
+    assert Counter(copies.values()) == {1: 180, 2: 120}
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(table(spark, [], SCHEMA)).count() == 0
