@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolag.llm.corpus import unwrap, whole_text
+from aerolag.llm.repeats import with_repeat_numbers
 from aerolag.llm.scratch import scratch_path, stored
 from aerolag.operators.ranking import sum_before
 from aerolag.sources.files import FolderSeries, read_text, write_text
 
 _UNOWNED = -1
+_RECORD = ["id_hash", "text_hash"]
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,7 @@ def assign_shards(docs: DataFrame, shards: int = 16, maps: SlotMapStore | None =
     ``size`` is the text's UTF-8 bytes plus one for a separator; a null text is empty. ``position`` counts from 0 in
     each shard, without gaps and in a shuffled order that reruns repeat. Every row is kept, also repeated ones and
     those without an id. Equal texts share a slot, and so a shard, unless they alone would overfill one; then they
-    are spread by id. Without ``maps``, a new map is stored in the shared folder.
+    are spread row by row, even if they share an id. Without ``maps``, a new map is stored in the shared folder.
     """
     if not 0 < shards <= slots:
         raise ValueError("There must be at least one shard, and no more shards than virtual slots")
@@ -114,28 +116,36 @@ def assign_shards(docs: DataFrame, shards: int = 16, maps: SlotMapStore | None =
     sizes = stored(rows.drop("row"), "record-sizes")
     total_rows, total_bytes = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
 
-    slot = _virtual_slot(sizes, slots, total_bytes / shards)
+    oversized = _overfills(sizes, total_bytes / shards)
+    if not sizes.where(oversized).groupBy(*_RECORD).count().where(F.col("count") > 1).isEmpty():
+        rows = _with_distinct_ids(rows, oversized)
+        sizes = stored(rows.drop("row"), "record-sizes")
+    slot = F.pmod(F.when(oversized, F.col("id_hash")).otherwise(F.col("text_hash")), slots).cast("int")
     slot_bytes = dict(sizes.groupBy(slot).agg(F.sum("size")).collect())
     maps = maps or SlotMapStore(spark, scratch_path(spark, "slot-maps"))
     version, slot_map = maps.rebalance([slot_bytes.get(number, 0) for number in range(slots)], shards)
 
     # A shard is numbered in many lanes, each by its own task, and the sizes of the earlier lanes are added.
     lanes = math.isqrt(total_rows // shards) + 1
-    place = {"virtual_slot": slot, "shard": slot_map.shard_of(slot), "lane": F.pmod(F.xxhash64("id_hash"), lanes)}
+    place = {"virtual_slot": slot, "shard": slot_map.shard_of(slot), "lane": F.pmod(F.xxhash64(*_RECORD), lanes)}
     lane_starts = sizes.withColumns(place).groupBy("shard", "lane").count()
     lane_starts = lane_starts.select("shard", "lane", sum_before("count", ["shard"], ["lane"]).alias("lane_start"))
-    in_lane = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("id_hash", "text_hash")) - 1
+    in_lane = F.row_number().over(Window.partitionBy("shard", "lane").orderBy(*_RECORD)) - 1
     placed = rows.withColumns(place).withColumn("in_lane", in_lane).join(lane_starts, ["shard", "lane"])
     placed = placed.withColumns({"position": F.col("lane_start") + F.col("in_lane"), "map_version": F.lit(version)})
     return unwrap(placed, "size", "virtual_slot", "shard", "position", "map_version")
 
 
-def _virtual_slot(sizes: DataFrame, slots: int, shard_bytes: float) -> Column:
-    """The slot of a row. There are fewer texts that overfill a shard than shards, so they can be listed."""
+def _overfills(sizes: DataFrame, shard_bytes: float) -> Column:
+    """Whether the copies of a row's text overfill a shard. Such texts are fewer than shards, so they can be listed."""
     groups = sizes.groupBy("text_hash").agg(F.sum("size").alias("bytes"))
-    oversized = [group.text_hash for group in groups.where(F.col("bytes") > shard_bytes).collect()]
-    key = F.when(F.col("text_hash").isin(oversized), F.col("id_hash")).otherwise(F.col("text_hash"))
-    return F.pmod(key, slots).cast("int")
+    return F.col("text_hash").isin([group.text_hash for group in groups.where(F.col("bytes") > shard_bytes).collect()])
+
+
+def _with_distinct_ids(rows: DataFrame, chosen: Column) -> DataFrame:
+    """Give each ``chosen`` row that repeats another's id and text an ``id_hash`` of its own."""
+    id_hash = F.when(F.col("repeat") > 1, F.xxhash64("id_hash", "repeat")).otherwise(F.col("id_hash"))
+    return with_repeat_numbers(rows, _RECORD, chosen).withColumn("id_hash", id_hash).drop("repeat")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

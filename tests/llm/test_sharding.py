@@ -40,6 +40,17 @@ def test_a_third_of_the_rows_with_one_text_is_spread(spark):
     assert max(totals.values()) < 1.02 * min(totals.values())
 
 
+def test_a_third_of_the_rows_with_one_text_and_one_id_is_spread_alike_in_every_run(spark, as_if_huge):
+    given = [(None, prose(n if n % 3 else 0, 10), n) for n in range(3000)]
+    docs = table(spark, given, "doc_id long, text string, crawl int")
+    rows = assign_shards(docs, 8).collect()
+    totals = loads((row.shard for row in rows), (row.size for row in rows))
+    assert max(totals.values()) < 1.02 * min(totals.values())
+    assert Counter(row[:3] for row in rows) == Counter(given)
+    assert_gapless([(row.shard, row.position) for row in rows])
+    assert set(assign_shards(docs.repartition(3), 8).collect()) == set(rows)
+
+
 @pytest.mark.parametrize("shards", [15, 17, 32])
 def test_resharding_moves_only_what_it_must(shards):
     sizes = random.Random(0).choices(range(1000), k=4096)
