@@ -25,6 +25,17 @@ def _elements(value: Column) -> Column:
     return F.coalesce(_get(value, "", "array<variant>"), F.array(value))
 
 
+def _content(message: Column, path: str) -> Column:
+    """A plain text, or the texts in a list of parts with a blank line between them."""
+
+    def text_of(part: Column) -> Column:
+        is_object = _get(part, "", "map<string,variant>").isNotNull()
+        return F.when(is_object, _get(part, "text")).otherwise(_get(part, ""))
+
+    texts = F.transform(_get(message, path, "array<variant>"), text_of)
+    return F.coalesce(F.array_join(texts, "\n\n"), _get(message, path))
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
@@ -52,7 +63,11 @@ class Said:
 
 @dataclass(frozen=True)
 class Messages:
-    """A turn for each object at ``path``, or for the record itself if that is empty. ``roles`` renames speakers."""
+    """A turn for each object at ``path``, or for the record itself if that is empty. ``roles`` renames speakers.
+
+    A message's text may be a list of parts, each a string or an object with a ``text``. Parts without one, such as
+    images, add nothing.
+    """
 
     path: str
     role: str
@@ -69,7 +84,7 @@ class Messages:
     def _turn(self, message: Column) -> Column:
         speaker = _get(message, self.role)
         renamed = (F.when(speaker == theirs, ours) for theirs, ours in self.roles.items())
-        return _turn(F.coalesce(*renamed, speaker), _get(message, self.text))
+        return _turn(F.coalesce(*renamed, speaker), _content(message, self.text))
 
 
 @dataclass(frozen=True)

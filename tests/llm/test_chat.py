@@ -78,3 +78,11 @@ def test_odd_records_have_a_fixed_order_and_unread_ones_are_counted(spark):
 
 def test_an_empty_table_gives_no_examples(spark):
     assert audit_chats(format_chats(table(spark, [], SCHEMA))).count() == 0
+
+
+def test_a_list_of_parts_is_read_as_its_texts(spark):
+    # Made-up turns. The last only looks like a list.
+    parts = [{"type": "text", "text": "Look."}, {"type": "image", "file": "wing.png"}, "What is it?"]
+    messages = [{"role": "user", "content": content} for content in (parts, [], '["a wing"]')]
+    records = spark.createDataFrame([(json.dumps({"messages": messages}),)], "record string")
+    assert [turn.text for turn in canonical_turns(records).first().turns] == ["Look.\n\nWhat is it?", "", '["a wing"]']
