@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolag.session import materialize, max_broadcast_bytes
 
@@ -12,11 +13,19 @@ _BYTES_PER_VALUE = 16
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """About how much room a row of plain values and arrays of numbers takes in a broadcast."""
-    lengths = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
-    lengths += [F.array_size(name) * _BYTES_PER_VALUE for name, kind in table.dtypes if kind.startswith("array")]
-    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(table.columns)).cast("long")
-    return sum((F.coalesce(length, F.lit(0)) for length in lengths), fixed)
+    """About how much room a row of plain values, structs and arrays of numbers takes in a broadcast."""
+    values = (_value_bytes(table[field.name], field.dataType) for field in table.schema)
+    return sum(values, F.lit(_BYTES_PER_ROW).cast("long"))
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
+    if isinstance(kind, T.StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), _BYTES_PER_VALUE)
+    if isinstance(kind, T.ArrayType):
+        return (F.coalesce(F.array_size(value), F.lit(0)) + 1) * _BYTES_PER_VALUE
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + _BYTES_PER_VALUE
+    return _BYTES_PER_VALUE
 
 
 def table_bytes(table: DataFrame) -> int:

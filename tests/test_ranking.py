@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolag.operators import ranking
-from aerolag.operators.joins import attach
+from aerolag.operators.joins import attach, table_bytes
 from aerolag.operators.keys import first_per_key, latest_per_key, nulls_last
 from aerolag.session import MAX_GROUP_ROWS
 from tests.support import physical_plan, rows_of, table
@@ -82,6 +82,12 @@ def test_missing_values_lose_when_ordered_last(spark):
     assert rows_of(first_per_key(rows, ["key"], nulls_last(F.col("note")))) == [("a", "z"), ("b", None)]
 
 
+def test_nested_values_count_towards_the_size_of_a_lookup_table(spark):
+    schema = "detail struct<inner: struct<note: string>, readings: array<int>>"
+    blank, filled = (table_bytes(table(spark, schema, [(detail,)])) for detail in (None, (("x" * 5_000,), [1] * 100)))
+    assert filled - blank >= 5_000 + 100 * 4
+
+
 def hot_lookup(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, 0, id % 999) AS key")
     return attach(rows, spark.range(900).groupBy(F.col("id").alias("key")).count(), ["key"])
