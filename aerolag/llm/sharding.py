@@ -5,6 +5,7 @@ rebalancing edits that map, so only the records of the slots that change hands h
 """
 
 import heapq
+import itertools
 import json
 import math
 from collections.abc import Sequence
@@ -21,6 +22,7 @@ from aerolag.sources.files import FolderSeries, read_text, write_text
 
 _UNOWNED = -1
 _RECORD = ["id_hash", "text_hash"]
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,14 @@ class SlotMap:
         return SlotMap(shards, owners)
 
     def shard_of(self, slot: Column) -> Column:
-        return F.from_json(F.lit(json.dumps(self.owners)), "array<int>")[slot]
+        return _element(self.owners, slot).cast("int")
+
+    def totals(self, per_slot: Sequence[int]) -> list[int]:
+        """Each shard's sum over the slots that it owns."""
+        totals = [0] * self.shards
+        for owner, amount in zip(self.owners, per_slot, strict=True):
+            totals[owner] += amount
+        return totals
 
 
 class SlotMapStore:
@@ -100,9 +109,10 @@ def assign_shards(docs: DataFrame, shards: int = 16, maps: SlotMapStore | None =
     """Add ``size``, ``virtual_slot``, ``shard``, ``position`` and ``map_version``, replacing columns of those names.
 
     ``size`` is the text's UTF-8 bytes plus one for a separator; a null text is empty. ``position`` counts from 0 in
-    each shard, without gaps and in a shuffled order that reruns repeat. Every row is kept, also repeated ones and
-    those without an id. Equal texts share a slot, and so a shard, unless they alone would overfill one; then they
-    are spread row by row, even if they share an id. Without ``maps``, a new map is stored in the shared folder.
+    each shard, without gaps and in a shuffled order that reruns repeat and that keeps repeated rows far apart. Every
+    row is kept, also repeated ones and those without an id. Equal texts share a slot, and so a shard, unless they
+    alone would overfill one; then they are spread row by row, even if they share an id. Without ``maps``, a new map
+    is stored in the shared folder.
     """
     if not 0 < shards <= slots:
         raise ValueError("There must be at least one shard, and no more shards than virtual slots")
@@ -116,30 +126,58 @@ def assign_shards(docs: DataFrame, shards: int = 16, maps: SlotMapStore | None =
     sizes = stored(rows.drop("row"), "record-sizes")
     total_rows, total_bytes = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
 
-    oversized = _overfills(sizes, total_bytes / shards)
-    if not sizes.where(oversized).groupBy(*_RECORD).count().where(F.col("count") > 1).isEmpty():
-        rows = _with_distinct_ids(rows, oversized)
+    # A shard is numbered in many lanes, each by its own task, and the sizes of the earlier lanes are added.
+    lanes = math.isqrt(total_rows // shards) + 1
+    oversized, repeated = _heavy_texts(sizes, total_bytes / shards, max(total_rows / slots, lanes))
+    if repeated:
+        rows = _with_distinct_ids(rows, F.col("text_hash").isin(repeated))
         sizes = stored(rows.drop("row"), "record-sizes")
-    slot = F.pmod(F.when(oversized, F.col("id_hash")).otherwise(F.col("text_hash")), slots).cast("int")
-    slot_bytes = dict(sizes.groupBy(slot).agg(F.sum("size")).collect())
+    slot_key = F.when(F.col("text_hash").isin(oversized), F.col("id_hash")).otherwise(F.col("text_hash"))
+    slot = F.pmod(slot_key, slots).cast("int")
+    slot_bytes, slot_rows = [0] * slots, [0] * slots
+    for number, size, count in sizes.groupBy(slot).agg(F.sum("size"), F.count("*")).collect():
+        slot_bytes[number], slot_rows[number] = size, count
     maps = maps or SlotMapStore(spark, scratch_path(spark, "slot-maps"))
-    version, slot_map = maps.rebalance([slot_bytes.get(number, 0) for number in range(slots)], shards)
+    version, slot_map = maps.rebalance(slot_bytes, shards)
 
-    # A shard is numbered in many lanes, each by its own task, and the sizes of the earlier lanes are added.
-    lanes = math.isqrt(total_rows // shards) + 1
     place = {"virtual_slot": slot, "shard": slot_map.shard_of(slot), "lane": F.pmod(F.xxhash64(*_RECORD), lanes)}
     lane_starts = sizes.withColumns(place).groupBy("shard", "lane").count()
     lane_starts = lane_starts.select("shard", "lane", sum_before("count", ["shard"], ["lane"]).alias("lane_start"))
     in_lane = F.row_number().over(Window.partitionBy("shard", "lane").orderBy(*_RECORD)) - 1
     placed = rows.withColumns(place).withColumn("in_lane", in_lane).join(lane_starts, ["shard", "lane"])
-    placed = placed.withColumns({"position": F.col("lane_start") + F.col("in_lane"), "map_version": F.lit(version)})
+    position = _scattered(F.col("lane_start") + F.col("in_lane"), F.col("shard"), slot_map.totals(slot_rows))
+    placed = placed.withColumns({"position": position, "map_version": F.lit(version)})
     return unwrap(placed, "size", "virtual_slot", "shard", "position", "map_version")
 
 
-def _overfills(sizes: DataFrame, shard_bytes: float) -> Column:
-    """Whether the copies of a row's text overfill a shard. Such texts are fewer than shards, so they can be listed."""
-    groups = sizes.groupBy("text_hash").agg(F.sum("size").alias("bytes"))
-    return F.col("text_hash").isin([group.text_hash for group in groups.where(F.col("bytes") > shard_bytes).collect()])
+def _element(values: Sequence[int], index: Column) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "array<long>")[index]
+
+
+def _scattered(number: Column, shard: Column, shard_rows: Sequence[int]) -> Column:
+    """Reorder the numbers of a shard's rows so that neighbours end up far apart, without moving a row.
+
+    A stride that shares no factor with the number of rows reaches every position once, and one near its golden
+    section spreads any run of neighbours evenly.
+    """
+
+    def stride(rows: int) -> int:
+        return next(step for step in itertools.count(round(rows * _GOLDEN_SECTION)) if math.gcd(step, rows) == 1)
+
+    strides = [stride(rows) for rows in shard_rows]
+    return (number.cast("decimal(19,0)") * _element(strides, shard) % _element(shard_rows, shard)).cast("long")
+
+
+def _heavy_texts(sizes: DataFrame, shard_bytes: float, lane_rows: float) -> tuple[list[int], list[int]]:
+    """The texts whose copies overfill a shard, and the texts whose repeated rows have to be told apart.
+
+    The latter overfill a shard, or a lane under a single id. Both lists are shorter than shards and slots together.
+    """
+    records = sizes.groupBy(*_RECORD).agg(F.sum("size").alias("bytes"), F.count("*").alias("repeats"))
+    oversized = (F.sum("bytes") > shard_bytes).alias("oversized")
+    texts = records.groupBy("text_hash").agg(oversized, F.max("repeats").alias("repeats"))
+    heavy = texts.where(F.col("oversized") | (F.col("repeats") > lane_rows)).collect()
+    return [text.text_hash for text in heavy if text.oversized], [text.text_hash for text in heavy if text.repeats > 1]
 
 
 def _with_distinct_ids(rows: DataFrame, chosen: Column) -> DataFrame:

@@ -1,9 +1,11 @@
+import itertools
 import random
 import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from aerolag.llm import queries
 from aerolag.llm.sharding import SlotMap, SlotMapStore, assign_shards, write_shards
@@ -51,6 +53,25 @@ def test_a_third_of_the_rows_with_one_text_and_one_id_is_spread_alike_in_every_r
     assert set(assign_shards(docs.repartition(3), 8).collect()) == set(rows)
 
 
+def test_a_third_of_the_rows_without_id_or_text_share_a_shard_but_not_a_task(spark, configure, as_if_huge):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    docs = table(spark, [(n, prose(n, 10)) if n % 3 else (None, None) for n in range(3000)])
+    rows = assign_shards(docs, 2).withColumn("task", F.spark_partition_id()).collect()
+    blanks = [row for row in rows if row.text is None]
+    assert len(blanks) == 1000 and len({row.shard for row in blanks}) == 1
+    assert max(Counter(row.task for row in blanks).values()) < 400
+    assert_gapless([(row.shard, row.position) for row in rows])
+
+
+def test_the_copies_of_a_document_lie_far_apart_in_one_shard(spark):
+    rows = assign_shards(table(spark, [(n, prose(n, 10)) for n in range(400)] * 3), 4).collect()
+    lengths = Counter(row.shard for row in rows)
+    for one, other in itertools.pairwise(sorted(rows, key=lambda row: (row.doc_id, row.position))):
+        if one.doc_id == other.doc_id:
+            assert one.shard == other.shard and other.position - one.position > lengths[one.shard] / 5
+    assert_gapless([(row.shard, row.position) for row in rows])
+
+
 @pytest.mark.parametrize("shards", [15, 17, 32])
 def test_resharding_moves_only_what_it_must(shards):
     sizes = random.Random(0).choices(range(1000), k=4096)
