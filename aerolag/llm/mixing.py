@@ -3,6 +3,9 @@
 A source whose target is 2.4 times its size gives two certain copies of every document, and a sample for the other
 0.4. Documents are ranked by their random odds divided by their inclusion odds, and the sample is the head of that
 order. Its size is fixed in words, so that a source misses its target by at most half of one document.
+
+A rank depends only on its document and on totals of the source, so a whole sample is described by the place where it
+ends. Only sizes are shuffled to find that cut, and the texts are compared with it as they are read.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolag.llm.corpus import WORD, growing, key_columns, whole_text
+from aerolag.llm.corpus import WORD, key_columns, whole_text
 from aerolag.llm.repeats import with_repeat_numbers
 from aerolag.llm.scratch import stored
-from aerolag.operators.joins import attach
+from aerolag.operators.joins import attach, broadcast_if_small, table_bytes
 from aerolag.operators.ranking import sum_before, with_global_positions
 
 # A join key without nulls that sorts sources by code point, with the null source last.
@@ -52,70 +55,91 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     ``copies`` of them all. A document without words gets only the certain copies of its source. An empty table
     gives an empty plan.
     """
-    return _draw(docs, recipe).select(
+    sizes = _sizes(docs)
+    ranked = _ranked(sizes, _quotas(sizes, recipe), recipe)
+    copies = F.col("certain_copies") * F.col("repeats") + _sampled(ahead=F.col("repeats"), at_cut=F.col("cut.rows"))
+    return ranked.select(
         "document.doc_id",
         "size",
         "source_size",
         "target",
-        (F.col("copies") * F.col("size")).alias("taken"),
+        (copies * F.col("size")).alias("taken"),
         "document.source",
-        "copies",
+        copies.alias("copies"),
         "repeats",
     )
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows of ``docs``, unchanged, so that each document has as many as ``plan_mix`` says."""
-    taken = _draw(docs, recipe).where(F.col("copies") > 0)
-    taken = stored(taken.select("document", "repeats", "certain_copies", "sampled_rows"), "taken-documents")
-    rows = docs.select(_document(), F.struct("*").alias("row")).join(growing(taken), "document")
+    quotas = _quotas(_sizes(docs), recipe)
+    rows = _ranked(docs.select(*_measures(), F.struct("*").alias("row")), quotas, recipe)
     # Only where a sample ends among repeated rows do they differ in their copies.
-    divided = F.col("sampled_rows").between(1, F.col("repeats") - 1)
-    if taken.where(divided).isEmpty():
+    divided = F.col("cut.rows").between(1, F.col("cut.repeats") - 1)
+    if quotas.where(divided).isEmpty():
         rows = rows.withColumn("repeat", F.lit(1))
     else:
-        rows = with_repeat_numbers(rows, ["document"], divided)
-    copies = F.col("certain_copies") + (F.col("repeat") <= F.col("sampled_rows")).cast("int")
+        rows = with_repeat_numbers(rows, _SOURCE, F.col("place").eqNullSafe(F.col("cut.place")) & divided)
+    at_cut = (F.col("repeat") <= F.col("cut.rows")).cast("int")
+    copies = F.col("certain_copies") + _sampled(ahead=F.lit(1), at_cut=at_cut)
     return rows.select(F.inline(F.array_repeat("row", copies.cast("int"))))
 
 
-def _document() -> Column:
-    return F.struct(*key_columns(), F.col("source").cast("string").alias("source")).alias("document")
+def _measures() -> list[Column]:
+    source = F.col("source").cast("string")
+    return [
+        source.isNull().alias("unnamed"),
+        F.coalesce(source, F.lit("")).alias("source_name"),
+        F.struct(*key_columns(), source.alias("source")).alias("document"),
+        F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
+    ]
 
 
-def _draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    sizes = docs.select(_document(), F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"))
-    sizes = stored(sizes.groupBy("document", "size").agg(F.count("*").alias("repeats")), "document-sizes")
-    sizes = sizes.withColumns(
-        {
-            "unnamed": F.col("document.source").isNull(),
-            "source_name": F.coalesce("document.source", F.lit("")),
-            "words": F.col("size") * F.col("repeats"),
-            # Whole numbers add up alike in any order, which keeps reruns equal.
-            "priority": F.ceil(F.pow("size", recipe.length_bias) * 16),
-        }
-    )
-    ranked = _with_pareto_rank(attach(sizes, _targets(sizes, recipe), _SOURCE), recipe.seed)
+def _sizes(docs: DataFrame) -> DataFrame:
+    sizes = docs.select(*_measures())
+    sizes = stored(sizes.groupBy(*sizes.columns).agg(F.count("*").alias("repeats")), "document-sizes")
+    return sizes.withColumn("words", F.col("size") * F.col("repeats"))
+
+
+def _sampled(ahead: Column, at_cut: Column) -> Column:
+    """What the sample takes of a document that is ahead of its source's cut or at it. Of others it takes nothing."""
+    place, cut = F.col("place"), F.col("cut.place")
+    return F.when(F.col("size") == 0, 0).when(place < cut, ahead).when(place == cut, at_cut).otherwise(0)
+
+
+def _quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per source, its targets and its ``cut``: the last document that the sample reaches, and the rows it takes of it.
+
+    Words are added up in narrow bands of the order, and only the band in which a sample ends is sorted.
+    """
+    targets = _targets(sizes, recipe)
+    ranked = _ranked(sizes.where(F.col("size") > 0), targets, recipe).where(F.col("sample_words") > 0)
+    ranked = ranked.withColumn("band", F.floor(F.col("place.log_rank") * F.sqrt("source_documents")))
+    bands = ranked.groupBy(*_SOURCE, "sample_words", "band").agg(F.sum("words").alias("words"))
+    bands = bands.withColumn("room", F.col("sample_words") - sum_before("words", _SOURCE, ["band"]))
+    last = bands.where(F.col("room") > 0).groupBy(*_SOURCE).agg(F.max(F.struct("band", "room")).alias("last"))
 
-    # Running totals are taken within narrow bands of the order and then across bands, so no task holds a source.
     band = [*_SOURCE, "band"]
-    bands = ranked.groupBy(*band).agg(F.sum("words").alias("words"))
-    bands = bands.select(*band, sum_before("words", _SOURCE, ["band"]).alias("before_band"))
-    ranked = ranked.withColumn("before", sum_before("words", band, ["log_rank", "document"])).join(bands, band)
+    border = ranked.join(broadcast_if_small(last.select(*_SOURCE, "last.*")), band)
+    border = border.withColumn("room", F.col("room") - sum_before("words", band, ["place"]))
     # A row is sampled if more than half of it fits.
-    room = F.col("sample_words") - F.col("before_band") - F.col("before")
-    fitting = F.greatest(F.ceil(F.try_divide(room, F.col("size")) - 0.5), F.lit(0))
-    drawn = ranked.withColumn("sampled_rows", F.least(fitting, "repeats"))
-    return drawn.withColumn("copies", F.col("certain_copies") * F.col("repeats") + F.col("sampled_rows"))
+    rows = F.least(F.ceil(F.col("room") / F.col("size") - 0.5), "repeats").alias("rows")
+    cuts = border.where(F.col("room") > 0).groupBy(*_SOURCE).agg(F.max(F.struct("place", rows, "repeats")).alias("cut"))
+    return stored(targets.join(cuts, _SOURCE, "left"), "source-quotas")
 
 
-def _with_pareto_rank(sizes: DataFrame, seed: int) -> DataFrame:
-    """Add the logarithm of each document's ranking value, and its band among about the root of their number."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "document"), 12) + 0.5) / 2.0**52
-    chance = F.try_divide(F.col("sample_words") * F.col("priority"), F.col("priority_words"))
+def _ranked(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add the columns of each document's source, and its ``place`` in the Pareto order."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "document"), 12) + 0.5) / 2.0**52
+    chance = F.try_divide(F.col("sample_words") * _priority(recipe), F.col("priority_words"))
     chance = F.least(F.greatest(chance, F.lit(_SMALLEST_CHANCE)), F.lit(1 - _SMALLEST_CHANCE))
-    ranked = sizes.withColumn("log_rank", F.log(_odds(uniform) / _odds(chance)))
-    return ranked.withColumn("band", F.floor(F.col("log_rank") * F.sqrt("source_documents")))
+    place = F.struct(F.log(_odds(uniform) / _odds(chance)).alias("log_rank"), "document", "size")
+    return attach(sizes, sources, _SOURCE, table_bytes(sources)).withColumn("place", place)
+
+
+def _priority(recipe: Recipe) -> Column:
+    """What a document's chance is proportional to. Whole numbers add up alike in any order, so reruns agree."""
+    return F.ceil(F.pow("size", recipe.length_bias) * 16)
 
 
 def _odds(chance: Column) -> Column:
@@ -127,7 +151,7 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     sources = sizes.groupBy(*_SOURCE).agg(
         F.sum("words").alias("source_size"),
         F.count("*").alias("source_documents"),
-        F.sum(F.col("priority").cast("decimal(19,0)") * F.col("words")).cast("double").alias("priority_words"),
+        F.sum(_priority(recipe).cast("decimal(19,0)") * F.col("words")).cast("double").alias("priority_words"),
     )
     ceiling = (F.col("source_size") * recipe.max_copies).cast("double")
     sources = stored(_with_weight(sources, recipe.weights).withColumn("ceiling", ceiling), "sources")

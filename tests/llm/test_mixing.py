@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from aerolag.llm import queries, queries_sql
 from aerolag.llm.mixing import Recipe, mix_sources, plan_mix
+from aerolag.sources.inputs import read_input
 from tests.llm.corpora import odd_corpus, table
+from tests.support import physical_plan
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -61,5 +63,13 @@ def test_a_sample_ends_among_the_rows_of_a_much_repeated_document(spark):
     assert Counter(copies.values()) == {1: 180, 2: 120}
 
 
+def test_texts_are_mixed_without_a_shuffle(spark, data_dir):
+    docs = read_input(spark, data_dir, "documents")
+    mixed = mix_sources(docs)
+    planned = {row.doc_id: row.copies for row in plan_mix(docs).collect() if row.copies}
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
+    assert "partitioning" not in physical_plan(mixed)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(table(spark, [], SCHEMA)).count() == 0
