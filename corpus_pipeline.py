@@ -3,14 +3,18 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder with the other tables.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolag.llm.decontamination import decontaminate
 from aerolag.llm.mixing import mix_sources
 from aerolag.llm.near_dedup import drop_near_duplicates
 from aerolag.llm.scratch import stored
-from aerolag.llm.sharding import assign_shards
+from aerolag.llm.sharding import assign_shards, write_shards
 from aerolag.llm.toxicity import ToxicityModel, drop_toxic, held_out
+from aerolag.session import build_session
 from aerolag.sources.inputs import read_input
 
 
@@ -54,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder, which gets a subfolder for each shard")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    write_shards(run(spark, options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
