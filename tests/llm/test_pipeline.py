@@ -25,3 +25,10 @@ def test_each_stage_removes_what_was_planted_for_it_and_keeps_clean_documents(sp
     assert filtered[-1].count() > 0.7 * given.count()
     assert sharded.count() == mixed.count() == plan_mix(filtered[-1]).agg(F.sum("copies")).first()[0]
     assert sharded.select("shard").distinct().count() == 16
+
+
+def test_the_command_writes_sixteen_shards_without_gaps(spark, small_dir, tmp_path):
+    corpus_pipeline.main([small_dir, str(tmp_path / "shards")])
+    shards = spark.read.parquet(str(tmp_path / "shards")).groupBy("shard").agg(F.collect_list("position")).collect()
+    assert sorted(shard for shard, _ in shards) == list(range(16))
+    assert all(sorted(positions) == list(range(len(positions))) for _, positions in shards)
