@@ -19,7 +19,7 @@ _PLACE = [*KEY, "index"]
 _PAST_THE_END = -1
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Delete each line in a run of ``min_lines`` or more that also starts earlier, by id and then by line.
 
     Returns, for every row, ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and ``longest_run``, the

@@ -39,8 +39,8 @@ def repeated_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without its later copies of runs of two or more lines."""
-    return remove_repeated_lines(read_input(spark, data_dir, "documents"), min_lines=2)
+    """Every document without its later copies of non-blank lines, whether they repeat alone or in runs."""
+    return remove_repeated_lines(read_input(spark, data_dir, "documents"), min_lines=1)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

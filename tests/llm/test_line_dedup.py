@@ -38,7 +38,27 @@ def test_tangled_runs_equal_brute_force(spark, min_lines):
     assert Counter(found.collect()) == Counter(brute_force(rows, min_lines))
 
 
-def test_odd_rows_equal_brute_force(spark, as_if_huge):
+def test_a_line_that_repeats_alone_is_deleted(spark):
+    # The texts are made up for the test.
+    rows = [(1, "first\nfooter\nlast"), (2, "second\n footer\r\n\nend"), (3, "echo\nthird\necho")]
+    assert sorted(remove_repeated_lines(table(spark, rows)).collect()) == [
+        (1, "first\nfooter\nlast", 3, 0, 0),
+        (2, "second\n\nend", 4, 1, 1),
+        (3, "echo\nthird", 3, 1, 1),
+    ]
+
+
+def test_a_copied_one_line_document_is_emptied(spark):
+    rows = [(1, "only line"), (2, "only line"), (3, "other line")]
+    assert sorted(remove_repeated_lines(table(spark, rows)).collect()) == [
+        (1, "only line", 1, 0, 0),
+        (2, "", 1, 1, 1),
+        (3, "other line", 1, 0, 0),
+    ]
+
+
+@pytest.mark.parametrize("min_lines", [1, 2])
+def test_odd_rows_equal_brute_force(spark, as_if_huge, min_lines):
     long = "\n".join(f"line {number}" for number in range(100))
     rows = [
         *[(1, long), (1, long), (2, f"intro\n{long}\nend"), (3, long.replace("line 77", "other"))],
@@ -46,12 +66,13 @@ def test_odd_rows_equal_brute_force(spark, as_if_huge):
         *[(9, "x" * 300_000 + "\ny"), (10, "x" * 300_000 + "\n\ny\nz"), (11, "one\nalone\ntwo")],
         *((100 + number, f"body {number}\nfooter\ncontact") for number in range(50)),
     ]
-    assert Counter(remove_repeated_lines(table(spark, rows)).collect()) == Counter(brute_force(rows, 2))
+    found = remove_repeated_lines(table(spark, rows), min_lines)
+    assert Counter(found.collect()) == Counter(brute_force(rows, min_lines))
 
 
 def test_the_documents_table_equals_brute_force(spark, small_dir):
     rows = read_input(spark, small_dir, "documents").select("doc_id", "text").collect()
-    assert Counter(queries.repeated_lines_removed(spark, small_dir).collect()) == Counter(brute_force(rows, 2))
+    assert Counter(queries.repeated_lines_removed(spark, small_dir).collect()) == Counter(brute_force(rows, 1))
 
 
 def test_an_empty_table_gives_no_rows(spark):
