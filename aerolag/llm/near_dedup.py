@@ -5,12 +5,15 @@ distance over the longer length. Classes are the connected components of these l
 pairs of a bucket:
 
 1. Texts of the same words become one node.
-2. Each node is aligned with the hub of each of its buckets, and joins the team of the most central one it matches.
+2. Each node is aligned with the hub of each of its buckets. All nodes that these links connect form a team.
 3. Only a bucket that holds several teams can hide further links. Two similar texts must share one of their rarest
    shingles, so joining on those finds every such link and passes over crowds that merely share a passage.
+4. One link is enough to merge two teams. Where that join would be large, trials merge teams first, and it then
+   covers all pairs of the teams that are still apart.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +32,7 @@ from aerolag.llm.scratch import stored
 
 _BLOCK_BYTES = 2**19
 _ROUNDING = 1e-9
+_TRIAL_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -84,9 +88,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     candidates = _candidates(nodes, texts)
     hub_links = stored(_aligned(_hub_pairs(candidates, similarity), candidates, similarity), "hub-links")
-    contested = _contested(candidates, hub_links)
-    other_links = stored(_aligned(_rare_shingle_pairs(contested, similarity), contested, similarity), "team-links")
-    roots = component_roots(hub_links.union(other_links))
+    teams = component_roots(hub_links)
+    roots = _merged(teams, _contested(candidates, teams), similarity)
 
     rooted = nodes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     return sketched.join(rooted, "digest").select(*KEY, "root")
@@ -129,20 +132,42 @@ def _hub_pairs(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     return spokes.where(fitting).select(F.col("node").alias("left"), F.col("hub.node").alias("right")).distinct()
 
 
-def _contested(candidates: DataFrame, hub_links: DataFrame) -> DataFrame:
+def _with_team(rows: DataFrame, teams: DataFrame) -> DataFrame:
+    return rows.join(teams, "node", "left").withColumn("team", F.coalesce("root", "node")).drop("root")
+
+
+def _contested(candidates: DataFrame, teams: DataFrame) -> DataFrame:
     """The candidates, with their ``team``, in buckets of several teams where some pair has not been aligned."""
-    hubs = candidates.select(F.col("node").alias("right"), F.struct("centrality", "node").alias("team"))
-    joined = hub_links.join(hubs, "right").groupBy(F.col("left").alias("node")).agg(F.max("team").alias("team"))
-    team = F.coalesce("team", F.struct("centrality", "node"))
-    members = _in_buckets(candidates.join(joined, "node", "left").withColumn("team", team), "team")
-    mixed = ((F.count("*") > 2) & (F.min("team.node") != F.max("team.node"))).alias("mixed")
+    members = _in_buckets(_with_team(candidates, teams), "team")
+    mixed = ((F.count("*") > 2) & (F.min("team") != F.max("team"))).alias("mixed")
     buckets = stored(members.groupBy("bucket").agg(mixed).where("mixed"), "mixed-buckets")
     contested = members.join(buckets, "bucket", "left_semi").select("node", "team").distinct()
     return stored(candidates.join(contested, "node"), "contested")
 
 
-def _rare_shingle_pairs(contested: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs from different teams that can still overlap enough after the rarest shingle that they share."""
+def _merged(teams: DataFrame, contested: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``root`` of each ``node`` once all teams with a link between them are one.
+
+    A trial takes one node in ``stride`` as a partner, so that the first costs about as much as reading the rare
+    shingles. The last pass has a stride of one and leaves nothing out.
+    """
+    rare = _rare_shingles(contested, similarity)
+    affordable = max(rare.count(), 1)
+    while True:
+        disputed = _disputed_shingles(rare)
+        stride = math.ceil((disputed.agg(F.sum("pairs")).first()[0] or 0) / affordable)
+        if stride:
+            pairs = _rare_shingle_pairs(rare, disputed, stride, similarity)
+            links = stored(_aligned(pairs, contested, similarity), "team-links")
+            teams = teams if links.isEmpty() else component_roots(links.union(teams))
+        if stride <= 1:
+            return teams
+        rare = stored(_with_team(rare, teams), "rare-shingles")
+        affordable *= _TRIAL_GROWTH
+
+
+def _rare_shingles(contested: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node's shingles after which it can still ``overlap`` enough with a text that shares no rarer one."""
 
     def list_shingles(batches: Batches) -> Batches:
         for block in blocks(batches, "text", _BLOCK_BYTES):
@@ -155,17 +180,29 @@ def _rare_shingle_pairs(contested: DataFrame, similarity: Similarity) -> DataFra
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     ranked = held.join(shared, "shingle").withColumn("overlap", F.row_number().over(commonest_first))
     rare = ranked.join(contested.select("node", "length", "team"), "node").drop("count")
-    rare = stored(rare.where(F.col("overlap") >= similarity.needed_overlap(F.col("length"))), "rare-shingles")
+    return stored(rare.where(F.col("overlap") >= similarity.needed_overlap(F.col("length"))), "rare-shingles")
 
-    # A shingle's most central team is never paired with itself, so a crowd of near copies costs only its size.
-    leaders = rare.groupBy("shingle").agg(F.max("team").alias("leader"), F.min("team").alias("last"))
-    leaders = stored(leaders.where(F.col("leader") != F.col("last")), "disputed-shingles")
+
+def _disputed_shingles(rare: DataFrame) -> DataFrame:
+    """The shingles of several teams, with the ``leader`` that has most of their holders and the ``pairs`` to try."""
+    holders, leading = F.sum("count"), F.max(F.struct("count", "team"))
+    shingles = rare.groupBy("shingle", "team").count().groupBy("shingle")
+    shingles = shingles.agg(leading["team"].alias("leader"), ((holders - leading["count"]) * holders).alias("pairs"))
+    return stored(shingles.where(F.col("pairs") > 0), "disputed-shingles")
+
+
+def _rare_shingle_pairs(rare: DataFrame, disputed: DataFrame, stride: int, similarity: Similarity) -> DataFrame:
+    """The pairs from different teams that can still overlap enough after the rarest shingle that they share."""
+    # A shingle's leader is never paired with itself, so a crowd of near copies costs only its size.
+    outsiders = rare.join(disputed.drop("pairs"), "shingle").where(F.col("team") != F.col("leader"))
+    partners = rare.where(F.xxhash64("node") % stride == 0)
     # Adaptive execution splits a hot shingle only in a join of two fresh shuffles, so each join is its own step.
-    outsiders = stored(rare.join(leaders, "shingle").where(F.col("team") != F.col("leader")), "outsiders")
-    pairs = outsiders.alias("one").join(rare.alias("other"), "shingle").where(F.col("one.team") < F.col("other.team"))
+    pairs = stored(outsiders, "outsiders").alias("one").join(partners.alias("other"), "shingle")
+    pairs = pairs.where((F.col("one.team") < F.col("other.team")) | (F.col("other.team") == F.col("leader")))
     needed = similarity.needed_overlap(F.greatest("one.length", "other.length"))
     pairs = pairs.where(F.least("one.overlap", "other.overlap") >= needed)
-    return pairs.select(F.col("one.node").alias("left"), F.col("other.node").alias("right")).distinct()
+    ends = ("one.node", "other.node")
+    return pairs.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct()
 
 
 def _aligned(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:

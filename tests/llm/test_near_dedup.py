@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from aerolag.llm import near_dedup
 from aerolag.llm.alignment import banded_distance, within_edits
 from aerolag.llm.components import component_roots
 from aerolag.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -107,6 +108,38 @@ def test_no_link_is_lost_inside_crowded_buckets(spark, borderline):
     assert dict(classes.collect()) == smallest_reachable(range(len(borderline)), links)
 
 
+@pytest.fixture
+def alignments(monkeypatch):
+    """The number of pairs that each pass aligns."""
+    counts, aligned = [], near_dedup._aligned
+
+    def counting(pairs, nodes, similarity):
+        counts.append(pairs.count())
+        return aligned(pairs, nodes, similarity)
+
+    monkeypatch.setattr(near_dedup, "_aligned", counting)
+    return counts
+
+
+def test_a_crowd_that_no_single_hub_covers_is_not_paired_with_itself(spark, alignments):
+    words = prose(5, 400).split()
+    excerpts = [" ".join([*words[number % 60 :][:100], f"note{number}"]) for number in range(600)]
+    classes = near_duplicate_classes(table(spark, list(enumerate(excerpts)))).collect()
+    assert set(classes) == {(doc_id, 0, 600) for doc_id in range(600)}
+    assert sum(alignments[1:]) < len(excerpts)
+
+
+def test_linked_crowds_merge_without_all_their_pairs_and_a_lone_link_is_kept(spark, alignments):
+    crowd = [(node, node // 150 * 150, prose(6, 50)) for node in range(300)]
+    lone = [(node, node, prose(7 + node // 2, 50)) for node in range(300, 320)]
+    rows = [(node, team, 47, [1], f"{text} note{node}") for node, team, text in crowd + lone]
+    contested = spark.createDataFrame(rows, "node long, team long, length long, sketch array<long>, text string")
+    teams = contested.where("node != team").selectExpr("node", "team AS root")
+    roots = dict(near_dedup._merged(teams, contested, Similarity()).collect())
+    assert roots == dict.fromkeys(range(1, 300), 0) | {node: node - 1 for node in range(301, 320, 2)}
+    assert sum(alignments) < 150 * 150 / 10
+
+
 def test_one_unchanged_row_of_each_class_of_odd_rows_stays(spark):
     docs = table(spark, [row for row in odd_corpus() if not 100 <= (row[0] or 0) < 300] + [(None, prose(77, 9))] * 2)
     kept = drop_near_duplicates(docs)
