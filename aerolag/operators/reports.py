@@ -6,11 +6,31 @@ from pyspark.sql import functions as F
 from aerolag.functions.flights import LEG_KEY, ROUTE_KEY
 from aerolag.functions.times import is_valid_clock, iso_date
 from aerolag.functions.values import all_present
+from aerolag.session import max_task_rows, tasks_for
+
+_SAMPLES_PER_TASK = 100
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Remove exact copies. Corrections have a new report number, so they stay."""
-    return rows.distinct()
+    """Remove exact copies. Corrections have a new report number, so they stay.
+
+    Ahead of a shuffle, Spark would hold all distinct rows of a compressed split in memory. A large table is therefore
+    dealt out first, to as many tasks as its size needs. Only rows with very many copies are reduced where they are read.
+    """
+    spark = rows.sparkSession
+    if rows.isStreaming or (count := rows.count()) <= max_task_rows(spark):
+        return rows.distinct()
+    much_repeated = F.xxhash64("*").isin(_much_repeated_hashes(rows))
+    dealt = rows.where(~much_repeated).repartition(tasks_for(spark, count), *rows.columns)
+    return dealt.distinct().union(rows.where(much_repeated).distinct())
+
+
+def _much_repeated_hashes(rows: DataFrame) -> list[int]:
+    """The hashes of rows whose copies would fill about half a task. The sample affects only the tasks' balance."""
+    limit = max_task_rows(rows.sparkSession)
+    share = min(_SAMPLES_PER_TASK / limit, 1.0)
+    copies = rows.sample(fraction=share, seed=0).select(F.xxhash64("*").alias("hash")).groupBy("hash").count()
+    return [row["hash"] for row in copies.where(F.col("count") > share * limit / 2).collect()]
 
 
 def names_a_leg() -> Column:

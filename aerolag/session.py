@@ -1,6 +1,7 @@
 """Spark sessions, the settings that the library reads from them, and shared scratch storage."""
 
 import functools
+import math
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = "spark.aerolag.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.aerolag.maxGroupRows"
+MAX_TASK_ROWS = "spark.aerolag.maxTaskRows"
 
 
 def build_session(
@@ -38,6 +40,16 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))
 
 
+def max_task_rows(spark: SparkSession) -> int:
+    """About how many rows go to a task that keeps all its rows in memory."""
+    return int(spark.conf.get(MAX_TASK_ROWS, "500000"))
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to keep every core busy and to give none more rows than one should sort or group."""
+    return max(math.ceil(row_count / max_task_rows(spark)), spark.sparkContext.defaultParallelism)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -1,16 +1,35 @@
 import itertools
 
+from pyspark.sql import functions as F
+
 from aerolag import Workspace
 from aerolag.jobs import legs
 from aerolag.operators import delays, fleets, rotations
-from aerolag.operators.reports import split_deliveries
+from aerolag.operators.reports import distinct_rows, split_deliveries
 from aerolag.plans.flights import approx_airport_airplanes
 from aerolag.plans.flights_sql import EXACT_AIRPORT_AIRPLANES
-from tests.support import flights, rows_of, sql_rows, values_of
+from aerolag.session import MAX_TASK_ROWS
+from tests.support import flights, physical_plan, rows_of, sql_rows, values_of
 
 LEG = {"carrier": "Q7", "flight_date": "2024-01-01", "flight_num": "12", "origin": "QAV", "dest": "ZEK"}
 
 
+def test_many_reports_are_dealt_to_small_tasks_before_they_are_grouped(spark, configure):
+    configure({MAX_TASK_ROWS: 100})
+    distinct = distinct_rows(flights(spark, [{**LEG, "flight_id": number % 3_000} for number in range(3_100)]))
+    plan = physical_plan(distinct)
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.partition("Exchange")[2]
+    task_rows = values_of(distinct.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(task_rows) == 3_000 and max(task_rows) < 150
+
+
+def test_dealt_and_much_repeated_reports_each_stay_once(spark, configure):
+    configure({MAX_TASK_ROWS: 20})
+    odd = [{"flight_id": n, "dep_delay": delay} for n in (1, None) for delay in (0.0, -0.0, float("nan"), None)]
+    reports = flights(spark, odd * 2 + [{**LEG, "flight_id": 2}] * 200)
+    assert sorted(map(repr, distinct_rows(reports).collect())) == sorted(map(repr, reports.distinct().collect()))
+
+
 def test_deliveries_may_come_in_any_order_and_twice(spark):
     original = flights(spark, [{**LEG, "flight_id": 1, "arr_delay": 5.0}, {**LEG, "flight_id": 3, "dest": None}])
     correction = flights(spark, [{**LEG, "flight_id": 2}])
