@@ -7,6 +7,8 @@ flight can hit only one query of each shape. Hits therefore come from an equi-jo
 A first pass only counts hits per query and date. Pages are ordered by date first, so the counts tell on
 which dates each page lies, and a second pass ranks only the hits of those dates. Pages that lie deep within one
 date get a pass of their own, so that they cannot slow the others.
+
+A task keeps the counts or the hits of all its flights in memory, so many flights are first dealt out in short runs.
 """
 
 import functools
@@ -19,7 +21,7 @@ from aerolag.functions.values import all_of
 from aerolag.operators.joins import attach, broadcast_if_small, row_bytes
 from aerolag.operators.ranking import first_positions, max_top_rows, sum_before
 from aerolag.operators.search import FLIGHT_ORDER, FLIGHT_PAGE_SIZE, FLIGHT_TERMS, ascending
-from aerolag.session import materialize, max_broadcast_bytes
+from aerolag.session import materialize, max_broadcast_bytes, max_task_rows, tasks_for
 
 # The lower-cased terms of a query, with empty text for a field that it does not use.
 _TERMS = [f"term_{field}" for field in FLIGHT_TERMS]
@@ -37,7 +39,7 @@ def answer_searches(searches: DataFrame, flights: DataFrame, size: int = FLIGHT_
         F.greatest("start_at", F.lit(0)).cast("long").alias("start"),
     )
     queries = materialize(_queries(asked))
-    searchable = _searchable(flights, queries)
+    searchable = _searchable(_in_short_runs(flights), queries)
     counts = materialize(_counts(_hits(searchable, queries)))
 
     pages = asked.select(*_TERMS, "start").distinct().join(queries.select(*_TERMS, "query_id"), _TERMS)
@@ -75,6 +77,19 @@ def _join_key(shape: str, hashes: Sequence[Column]) -> Column:
     return F.shiftleft(functools.reduce(lambda a, b: a.bitwiseXOR(b), used), len(hashes)).bitwiseOR(F.col(shape))
 
 
+def _in_short_runs(flights: DataFrame) -> DataFrame:
+    """Give each task a bounded number of flights that follow each other on the pages.
+
+    The hits of a date then meet in one task or a few, which reduce them before the next shuffle.
+    """
+    spark, count = flights.sparkSession, flights.count()
+    if count <= max_task_rows(spark):
+        return flights
+    # No cut can fall between equal rows, so the split that they come from sets copies apart.
+    rows = flights.select(*dict.fromkeys([*FLIGHT_ORDER, *FLIGHT_TERMS]), F.spark_partition_id().alias("split"))
+    return materialize(rows.repartitionByRange(tasks_for(spark, count), *FLIGHT_ORDER, "split").drop("split"))
+
+
 def _searchable(flights: DataFrame, queries: DataFrame) -> DataFrame:
     """Add each field's lower-cased value and hash, and for selective fields a bit per shape that asks for it."""
     rows = flights.withColumns({f"value_{field}": F.lower(field) for field in FLIGHT_TERMS})

@@ -2,13 +2,14 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerolag.jobs.site import SiteSummaries
 from aerolag.operators import delays, fleets, listings, search_log
 from aerolag.operators.ranking import first_positions
 from aerolag.operators.search import AIRPLANE_TERMS, FLIGHT_ORDER, FLIGHT_TERMS, search_airplanes, search_flights
 from aerolag.operators.search_log import answer_searches
-from aerolag.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from aerolag.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, MAX_TASK_ROWS
 from tests.support import flights, rows_of, table, values_of
 
 LEG = {"carrier": "Q7", "flight_date": "2024-01-01", "flight_num": "12", "origin": "QAV", "dest": "ZEK"}
@@ -98,6 +99,21 @@ def test_only_the_dates_of_pages_are_ranked_and_deep_pages_apart(spark, configur
     assert sorted(ranked) == branches
 
 
+def test_no_task_ranks_a_whole_split_or_a_whole_busy_date(spark, configure, monkeypatch):
+    def recording(rows, group, order, depth, sizes):
+        task_rows.extend(values_of(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return first_positions(rows, group, order, depth, sizes)
+
+    task_rows = []
+    configure({MAX_TASK_ROWS: 50})
+    monkeypatch.setattr(search_log, "first_positions", recording)
+    legs = flights(spark, [LEG] * 997 + [{**LEG, "flight_id": 1}] + [{**LEG, "flight_date": None}] * 2).coalesce(1)
+    searches = table(spark, SEARCH_SCHEMA, [{"search_id": 1}, {"search_id": 2, "start_at": 990}])
+    pages = [(1, 1_000, (1, *range(1, 15))), (2, 1_000, (*range(990, 998), 999, 1_000))]
+    assert rows_of(answer_searches(searches, legs)) == pages
+    assert sum(task_rows) == 1_000 and max(task_rows) <= 75
+
+
 def test_a_fleet_of_many_pages_is_joined_up_in_order(spark):
     tails = tuple(f"Q{number}" for number in range(7))
     rows = [{"carrier": "Q7", "tail_num": tail} for tail in (*reversed(tails), *tails, "", None)]
