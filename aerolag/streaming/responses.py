@@ -1,16 +1,13 @@
 """Streams that read the response topic."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from aerolag import layouts
 from aerolag.functions.times import utc_date
 from aerolag.operators import messages
-from aerolag.session import materialize
+from aerolag.operators.keys import latest_per_key
+from aerolag.session import cached, materialize
 from aerolag.sources.tables import literal_rows
 from aerolag.streaming.job import StreamJob
 from aerolag.workspace import Workspace
@@ -71,9 +68,9 @@ class ResponseTableBuilder(StreamJob):
 class PredictionMix(StreamJob):
     """Counts request ids per day and predicted class, each id by its last response.
 
-    A replay can move an id to another cell, which a streaming aggregate cannot take back. Spark's state store
-    therefore remembers each id's cell, and a batch adds its ids to their new cells and subtracts them from their
-    old. Ids never expire, so a large deployment should choose the RocksDB state store.
+    A replay can move an id to another cell, which a streaming aggregate cannot take back. A table by id therefore
+    remembers each id's cell, and a batch adds its ids to their new cells and subtracts them from their old. Ids
+    never expire, and take room on storage only.
     """
 
     name = "prediction-mix"
@@ -85,37 +82,23 @@ class PredictionMix(StreamJob):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         self._cells = self.totals_table("counts", f"{self._CELL_SCHEMA}, response_count bigint", self._CELL)
+        self._ids = self.table_by_id("ids", f"uuid string, msg_id bigint, {self._CELL_SCHEMA}", version="msg_id")
 
     def transform(self, response_messages: DataFrame) -> DataFrame:
         fields = layouts.RESPONSE_MESSAGE.only("requested_at", "prediction")
-        cell = F.to_json(F.struct(utc_date(F.col("requested_at")).alias("request_day"), "prediction")).alias("cell")
-        moves = _cell_moves(messages.identified_responses(response_messages, fields).select("uuid", "msg_id", cell))
-        return moves.withColumn("cell", F.from_json("cell", self._CELL_SCHEMA)).select("cell.*", "response_count")
+        responses = messages.identified_responses(response_messages, fields)
+        return responses.select("uuid", "msg_id", utc_date(F.col("requested_at")).alias("request_day"), "prediction")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        counts = self._cells.read().unionByName(batch).groupBy(*self._CELL)
-        self._cells.upsert(counts.agg(F.sum("response_count").alias("response_count")), batch_id)
+        known = self._ids.fetch_all(batch).select("uuid", F.struct("msg_id", *self._CELL).alias("old"))
+        latest = latest_per_key(batch, ["uuid"], "msg_id").join(known, "uuid", "left")
+        with cached(latest.where(F.col("old").isNull() | (F.col("msg_id") > F.col("old.msg_id")))) as moves:
+            entered = moves.select(*self._CELL, F.lit(1).alias("response_count"))
+            left = moves.where(F.col("old").isNotNull()).select(*(f"old.{key}" for key in self._CELL), F.lit(-1))
+            counts = self._cells.read().unionByName(entered.union(left)).groupBy(*self._CELL)
+            # The counts go first: until they are stored, a batch that comes again must still find the old cells.
+            self._cells.upsert(counts.agg(F.sum("response_count").alias("response_count")), batch_id)
+            self._ids.upsert(moves, batch_id)
 
     def counts(self) -> DataFrame:
         return self._cells.read().where(F.col("response_count") > 0)
-
-
-def _cell_moves(responses: DataFrame) -> DataFrame:
-    """A ``response_count`` of 1 for the ``cell`` that an id enters and of -1 for the one that it leaves."""
-
-    def latest_of_each_task(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Spark does not reduce rows ahead of a stateful function, and one id may hold very many of them.
-        for chunk in chunks:
-            yield chunk.sort_values("msg_id").drop_duplicates("uuid", keep="last")
-
-    def move(key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        msg_id, cell = max(max(zip(chunk["msg_id"], chunk["cell"])) for chunk in chunks)
-        if not state.exists or msg_id > state.get[0]:
-            left = [(state.get[1], -1)] if state.exists else []
-            state.update((msg_id, cell))
-            yield pd.DataFrame([(cell, 1), *left], columns=["cell", "response_count"])
-
-    by_id = responses.mapInPandas(latest_of_each_task, responses.schema).groupBy("uuid")
-    return by_id.applyInPandasWithState(
-        move, "cell string, response_count bigint", "msg_id bigint, cell string", "update", GroupStateTimeout.NoTimeout
-    )

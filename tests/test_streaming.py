@@ -188,6 +188,27 @@ def test_a_replay_moves_its_id_to_another_class(spark, workspace, deliver, faili
     assert rows_of(job.counts()) == [(FIRST_DAY, 2.0, 2), (FIRST_DAY, None, 1)]
 
 
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_a_stop_between_the_counts_and_their_ids_counts_nothing_twice(
+    spark, workspace, deliver, failing_output, after_writing
+):
+    def answers(*rows):
+        return deliver(messages(spark, *(message(n, request(uuid, Prediction=p)) for n, uuid, p in rows)))
+
+    PredictionMix(workspace).catch_up(answers((2, "a", None), (3, "b", 2)))
+    with failing_output("ids", after_writing):
+        PredictionMix(workspace).catch_up(answers((6, "a", 3), (7, "c", 1), (7, "c", 1)))
+    job = PredictionMix(workspace)
+    job.catch_up(answers((5, "a", 0), (8, "c", 2), (3, "b", 2)))
+    assert rows_of(job.counts()) == [(FIRST_DAY, 2.0, 2), (FIRST_DAY, 3.0, 1)]
+
+
+def test_the_mix_makes_no_python_call_per_request_id(spark, workspace, deliver, capsys):
+    PredictionMix(workspace).transform(deliver(messages(spark, message(1, request("a", Prediction=1))))).explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def test_late_requests_join_their_old_hour_once(spark, workspace, deliver, failing_output):
     job = HourlyDemand(workspace)
     much_later = request("b", Timestamp="2024-12-09T05:59:59+05:30", DepDelay=None)
